@@ -457,12 +457,14 @@ def ledger_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the finance extract as CSV with a header and read it back typed."""
     extract = accounting.ledger_extract(build.fact(_tables(spark, source_dir)))
     path = f"{warehouse_root(spark, source_dir)}/extracts/ledger_extract"
-    extract.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    # Ids are kept exactly as stored, so white space must survive the file.
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    extract.write.mode("overwrite").options(header=True, dateFormat="yyyy-MM-dd", **keep_spaces).csv(path)
     schema = (
         "brand_id string, country_id string, gl_month date, "
         "gl_gross_revenue decimal(38,2), gl_net_revenue decimal(38,2)"
     )
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(header=True, mode="FAILFAST", **keep_spaces).schema(schema).csv(path)
 
 
 # Incremental and streaming -----------------------------------------------------

@@ -25,6 +25,8 @@ def load_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
             spark.read.option("header", True)
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .schema(schema)
             .csv(path)
         )
