@@ -2,8 +2,9 @@
 
 An input folder holds the raw tables as ``<name>.parquet``. Every query
 reads whole tables and returns a DataFrame; queries that store tables write
-under :func:`revgov.plans.storage.warehouse_root` and return what they read
-back. Dashboard queries that take a brand selection use the brands of the
+in their own folder under :func:`revgov.plans.storage.warehouse_root` and
+return what they read back; incremental and streaming demonstrations start
+from a fresh state folder on every call. Dashboard queries that take a brand selection use the brands of the
 first therapeutic class in name order, computed from the brand master.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from revgov.operators import accounting, aggregates, checks, dimensions, divergence, governed, joins, metrics
 from revgov.operators import reports, staging
 from revgov.plans import build, refresh
-from revgov.plans.storage import store, warehouse_root
+from revgov.plans.storage import job_dir, store
 from revgov.sources import catalog
 from revgov.sources.ledger import load_ledger as read_ledger
 from revgov.sources.tables import RawTables, scan_raw_table as scan_table, table_path
@@ -62,7 +63,7 @@ def scan_raw_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger typed and stored as the seed table, read back."""
-    path = f"{warehouse_root(spark, source_dir)}/seeds/seed_finance_gl"
+    path = f"{job_dir(spark, source_dir, 'load_ledger')}/seeds/seed_finance_gl"
     return store(_ledger(spark, source_dir), path)
 
 
@@ -73,7 +74,7 @@ def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and store every layer; stored row counts per table."""
-    return build.publish_marts(spark, source_dir, f"{warehouse_root(spark, source_dir)}/marts")
+    return build.publish_marts(spark, source_dir, job_dir(spark, source_dir, "publish_marts"))
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,21 +247,21 @@ def net_revenue_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the governed fact, store it fully replaced, and read it back."""
-    path = f"{warehouse_root(spark, source_dir)}/facts/fct_brand_revenue"
+    path = f"{job_dir(spark, source_dir, 'fct_brand_revenue')}/facts/fct_brand_revenue"
     return store(build.fact(_tables(spark, source_dir)), path)
 
 
 def rpt_governed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the governed report, store it sorted and fully replaced, read it back."""
     t = _tables(spark, source_dir)
-    path = f"{warehouse_root(spark, source_dir)}/reports/rpt_governed_revenue"
+    path = f"{job_dir(spark, source_dir, 'rpt_governed_revenue')}/reports/rpt_governed_revenue"
     return store(reports.sort_report(_report(t)), path)
 
 
 def rpt_metric_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the divergence report from a stored fact, store it, read it back."""
     t = _tables(spark, source_dir)
-    root = warehouse_root(spark, source_dir)
+    root = job_dir(spark, source_dir, "rpt_metric_divergence")
     stored_fact = store(build.fact(t), f"{root}/facts/fct_brand_revenue")
     return store(build.divergence_report(stored_fact, t), f"{root}/reports/rpt_metric_divergence")
 
@@ -417,7 +418,7 @@ def reconcile_with_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the fact first, then run the twelve checks on it."""
     t = _tables(spark, source_dir)
-    stored_fact = store(build.fact(t), f"{warehouse_root(spark, source_dir)}/facts/fct_brand_revenue")
+    stored_fact = store(build.fact(t), f"{job_dir(spark, source_dir, 'check_suite')}/facts/fct_brand_revenue")
     return checks.check_suite(
         stored_fact,
         t.brand_lookup.select("brand_id"),
@@ -456,7 +457,7 @@ def inventory_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the finance extract as CSV with a header and read it back typed."""
     extract = accounting.ledger_extract(build.fact(_tables(spark, source_dir)))
-    path = f"{warehouse_root(spark, source_dir)}/extracts/ledger_extract"
+    path = f"{job_dir(spark, source_dir, 'ledger_extract')}/extracts/ledger_extract"
     # Ids are kept exactly as stored, so white space must survive the file.
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     extract.write.mode("overwrite").options(header=True, dateFormat="yyyy-MM-dd", **keep_spaces).csv(path)
@@ -481,7 +482,7 @@ def _cutoffs(events: DataFrame) -> list[dt.datetime]:
 def refresh_fact_late_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the late-returns refresh at growing cut-offs up to the latest load."""
     t = _tables(spark, source_dir)
-    store_dir = f"{warehouse_root(spark, source_dir)}/refresh/fct_brand_revenue"
+    store_dir = job_dir(spark, source_dir, "refresh_fact_late_returns", fresh=True)
     result = None
     for cutoff in _cutoffs(t.returns) or [dt.datetime(1970, 1, 1)]:
         result = refresh.refresh_fact_late_returns(spark, source_dir, store_dir, cutoff)
@@ -491,7 +492,7 @@ def refresh_fact_late_returns(spark: SparkSession, source_dir: str) -> DataFrame
 def refresh_chargeback_timing_late_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the late-claims refresh at growing cut-offs up to the latest load."""
     t = _tables(spark, source_dir)
-    store_dir = f"{warehouse_root(spark, source_dir)}/refresh/chargeback_timing"
+    store_dir = job_dir(spark, source_dir, "refresh_chargeback_timing_late_receipts", fresh=True)
     result = None
     for cutoff in _cutoffs(t.chargebacks_actual) or [dt.datetime(1970, 1, 1)]:
         result = refresh.refresh_chargeback_timing_late_receipts(spark, source_dir, store_dir, cutoff)
@@ -499,10 +500,10 @@ def refresh_chargeback_timing_late_receipts(spark: SparkSession, source_dir: str
 
 
 def stream_chargebacks_by_receipt_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = f"{warehouse_root(spark, source_dir)}/streams/chargebacks_by_receipt_month"
+    root = job_dir(spark, source_dir, "stream_chargebacks_by_receipt_month", fresh=True)
     return streaming.stream_chargebacks_by_receipt_month(spark, source_dir, f"{root}/totals", f"{root}/checkpoint")
 
 
 def stream_returns_by_return_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = f"{warehouse_root(spark, source_dir)}/streams/returns_by_return_month"
+    root = job_dir(spark, source_dir, "stream_returns_by_return_month", fresh=True)
     return streaming.stream_returns_by_return_month(spark, source_dir, f"{root}/totals", f"{root}/checkpoint")

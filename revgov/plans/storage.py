@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +36,13 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def job_dir(spark: SparkSession, source_dir: str, job: str, fresh: bool = False) -> str:
+    """A job's own folder under the warehouse root.
+
+    Jobs never share a folder, so they can run side by side. ``fresh`` adds a
+    new unique sub-folder, for runs whose saved progress must start empty.
+    """
+    path = f"{warehouse_root(spark, source_dir)}/{job}"
+    return f"{path}/{uuid.uuid4().hex}" if fresh else path
