@@ -69,9 +69,11 @@ def with_event_period(rows: DataFrame, t: RawTables, receipts: DataFrame | None
 
 def divergence_rows(fact_df: DataFrame, t: RawTables) -> DataFrame:
     """Fact rows as components with event-period, class and governed columns."""
-    rows = with_event_period(fact_as_components(fact_df), t)
-    rows = attach_market_denominators(rows, class_totals=market_class_totals(t.market_units))
-    return join_governed_values(rows, fact_df)
+    # Pair with the governed values first, while both sides are still
+    # partitioned by sale_id; the cell-level joins come after.
+    rows = join_governed_values(fact_as_components(fact_df), fact_df)
+    rows = with_event_period(rows, t)
+    return attach_market_denominators(rows, class_totals=market_class_totals(t.market_units))
 
 
 def divergence_report(fact_df: DataFrame, t: RawTables) -> DataFrame:
