@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revgov.functions import pct, round_money, to_double
 from revgov.operators.joins import attach_brand_attributes, attach_market_denominators
 from revgov.operators.sizing import broadcast_if_small
-from revgov.schemas import MONEY_SUM
+from revgov.schemas import MONEY, MONEY_SUM
 
 FACT_COLUMNS = [
     "sale_id", "brand_id", "country_id", "sale_month", "units_sold", "free_sample_units",
@@ -25,6 +26,17 @@ FACT_COLUMNS = [
     "market_share_pct_branded_only", "net_revenue_margin_pct",
 ]
 
+_TYPES = {
+    "units_sold": T.LongType(), "free_sample_units": T.LongType(), "units_sellthrough": T.LongType(),
+    "return_units": T.LongType(), "sub_class_total_units": T.LongType(), "branded_only_total_units": T.LongType(),
+    "sale_month": T.DateType(), "gross_revenue": MONEY, "net_price_per_unit": MONEY, "govt_rebate_amount": MONEY,
+    "commercial_rebate_amount": MONEY, "chargeback_accrued": MONEY, "returns_on_booking_month": MONEY_SUM,
+    "net_revenue": MONEY_SUM, "total_deductions": MONEY_SUM, "market_share_pct_sub_class": T.DoubleType(),
+    "market_share_pct_branded_only": T.DoubleType(), "net_revenue_margin_pct": T.DoubleType(),
+}
+# The stored fact's schema, as build_fact produces it.
+FACT_SCHEMA = T.StructType([T.StructField(c, _TYPES.get(c, T.StringType()), True) for c in FACT_COLUMNS])
+
 REPORT_COLUMNS = [
     "sale_id", "brand_id", "brand_name", "therapeutic_class", "sub_class", "country_id",
     "country_name", "region", "sale_month", "gross_revenue", "govt_rebate_deduction",

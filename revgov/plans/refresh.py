@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from revgov.functions import pct, to_double, z
 from revgov.operators.aggregates import chargebacks_by_receipt_month, returns_by_booking_month
 from revgov.operators.divergence import IDENTITY, chargeback_timing_figures
-from revgov.operators.governed import FACT_COLUMNS
+from revgov.operators.governed import FACT_COLUMNS, FACT_SCHEMA
 from revgov.operators.sizing import broadcast_if_small
 from revgov.plans import build
 from revgov.schemas import MONEY_SUM
@@ -135,7 +135,7 @@ def refresh_fact_late_returns(spark: SparkSession, source_dir: str, store_dir: s
     """
     t = RawTables(spark, source_dir)
     loaded = F.col("loaded_at")
-    schema = build.fact(t).schema
+    schema = FACT_SCHEMA
 
     def full_build(until: dt.datetime) -> DataFrame:
         return build.fact(t, t.returns.where(loaded <= F.lit(until)))

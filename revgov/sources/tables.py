@@ -10,9 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revgov.schemas import RAW_SCHEMAS
 
+# File schemas already read, per Spark application and path: reading a
+# Parquet footer costs a round trip per table and job, the declared read does not.
+_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def _file_schema(spark: SparkSession, path: str) -> T.StructType:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
 
 class MissingColumnError(ValueError):
     """A raw table lacks a column its declared schema requires."""
@@ -28,12 +40,13 @@ def scan_raw_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Extra columns are dropped, declared columns are cast to their declared
     types, and a missing declared column raises :class:`MissingColumnError`.
+    The file schema of a path is read once per Spark application.
     """
     try:
         schema = RAW_SCHEMAS[name]
     except KeyError:
         raise ValueError(f"unknown raw table {name!r}; known: {sorted(RAW_SCHEMAS)}") from None
-    found = spark.read.parquet(path)
+    found = spark.read.schema(_file_schema(spark, path)).parquet(path)
     missing = [field.name for field in schema if field.name not in found.columns]
     if missing:
         raise MissingColumnError(f"{name} at {path} lacks columns {missing}")

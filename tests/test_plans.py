@@ -81,3 +81,10 @@ def test_queries_stay_in_the_jvm_and_never_pair_all_rows(spark, query):
         df = getattr(jobs, query)(spark, folder)
     plan = plan_text(df)
     assert not any(node in plan for node in PYTHON_NODES + PAIRWISE_NODES), plan
+
+
+def test_declared_fact_schema_matches_the_build(spark):
+    from revgov.operators.governed import FACT_SCHEMA
+
+    fact = build.fact(RawTables(spark, data_dir("odd")))
+    assert [(f.name, f.dataType) for f in fact.schema] == [(f.name, f.dataType) for f in FACT_SCHEMA]
