@@ -39,8 +39,15 @@ def filter_brands(rows: DataFrame, brands: BrandSelection) -> DataFrame:
 
 
 def report_order() -> list[Column]:
-    """Month, brand, country ascending, NULLs last, as dashboards read."""
-    return [F.asc_nulls_last("sale_month"), F.asc_nulls_last("brand_id"), F.asc_nulls_last("country_id")]
+    """Month, brand, country ascending, NULLs last, as dashboards read.
+
+    ``sale_id`` breaks ties, so the range partitioning of a global sort can
+    split one very large month-brand-country group across tasks.
+    """
+    return [
+        F.asc_nulls_last("sale_month"), F.asc_nulls_last("brand_id"), F.asc_nulls_last("country_id"),
+        F.asc_nulls_last("sale_id"),
+    ]
 
 
 def sort_report(report: DataFrame) -> DataFrame:
@@ -49,8 +56,12 @@ def sort_report(report: DataFrame) -> DataFrame:
 
 
 def _detail_order() -> list[Column]:
-    # Details sort on the brand name; country breaks ties between markets.
-    return [F.asc_nulls_last("sale_month"), F.asc_nulls_last("brand_name"), F.asc_nulls_last("country_id")]
+    # Details sort on the brand name; country breaks ties between markets and
+    # the sale id lets a global sort split a hot group.
+    return [
+        F.asc_nulls_last("sale_month"), F.asc_nulls_last("brand_name"), F.asc_nulls_last("country_id"),
+        F.asc_nulls_last("sale_id"),
+    ]
 
 
 def _detail(rows: DataFrame, brands: BrandSelection, columns: list[Column]) -> DataFrame:

@@ -26,7 +26,7 @@ from revgov.operators.joins import (
     join_governed_values,
     sale_components,
 )
-from revgov.operators.reports import report_order
+from revgov.operators.reports import BrandSelection, filter_brands, report_order
 from revgov.plans.storage import store
 from revgov.sources.catalog import publish_views
 from revgov.sources.ledger import load_ledger
@@ -67,18 +67,29 @@ def with_event_period(rows: DataFrame, t: RawTables, receipts: DataFrame | None
     )
 
 
-def divergence_rows(fact_df: DataFrame, t: RawTables) -> DataFrame:
-    """Fact rows as components with event-period, class and governed columns."""
+def divergence_rows(fact_df: DataFrame, t: RawTables, brands: BrandSelection | None = None) -> DataFrame:
+    """Fact rows as components with event-period, class and governed columns.
+
+    With ``brands``, only the rows of those brand names are built: the
+    selection is applied before the pairing and the cell joins, and the
+    governed side is cut to the sale ids of the selected rows, so a dashboard
+    request for a few brands shuffles only their rows.
+    """
+    rows = fact_as_components(fact_df)
+    governed = fact_df
+    if brands is not None:
+        rows = filter_brands(rows, brands)
+        governed = fact_df.join(rows.select("sale_id").distinct(), "sale_id", "left_semi")
     # Pair with the governed values first, while both sides are still
     # partitioned by sale_id; the cell-level joins come after.
-    rows = join_governed_values(fact_as_components(fact_df), fact_df)
+    rows = join_governed_values(rows, governed)
     rows = with_event_period(rows, t)
     return attach_market_denominators(rows, class_totals=market_class_totals(t.market_units))
 
 
-def divergence_report(fact_df: DataFrame, t: RawTables) -> DataFrame:
+def divergence_report(fact_df: DataFrame, t: RawTables, brands: BrandSelection | None = None) -> DataFrame:
     """The 41-column divergence report derived from a (stored) fact."""
-    return metric_divergence(divergence_rows(fact_df, t))
+    return metric_divergence(divergence_rows(fact_df, t, brands))
 
 
 def publish_marts(spark: SparkSession, source_dir: str, target_root: str) -> DataFrame:

@@ -49,8 +49,8 @@ def _report(t: RawTables) -> DataFrame:
     return governed.governed_report(build.fact(t), t.country_lookup)
 
 
-def _divergence(t: RawTables) -> DataFrame:
-    return build.divergence_report(build.fact(t), t)
+def _divergence(t: RawTables, brands: reports.BrandSelection | None = None) -> DataFrame:
+    return build.divergence_report(build.fact(t), t, brands)
 
 
 # Scans, sources and sinks ------------------------------------------------
@@ -169,7 +169,8 @@ def distinct_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def divergence_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.divergence_kpis(_divergence(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.divergence_kpis(_divergence(t, picked), picked)
 
 
 def brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,27 +359,32 @@ def sort_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def detail_rebate_netting(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.detail_rebate_netting(_divergence(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.detail_rebate_netting(_divergence(t, picked), picked)
 
 
 def detail_chargeback_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.detail_chargeback_timing(_divergence(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.detail_chargeback_timing(_divergence(t, picked), picked)
 
 
 def detail_sellthrough(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.detail_sellthrough(_divergence(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.detail_sellthrough(_divergence(t, picked), picked)
 
 
 def detail_returns_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.detail_returns_allocation(_divergence(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.detail_returns_allocation(_divergence(t, picked), picked)
 
 
 def detail_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return reports.detail_market_share(_divergence(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.detail_market_share(_divergence(t, picked), picked)
 
 
 def governed_share_detail(spark: SparkSession, source_dir: str) -> DataFrame:
