@@ -145,3 +145,23 @@ def ledger_extract(fact: DataFrame) -> DataFrame:
         F.sum("gross_revenue").cast(MONEY_SUM).alias("gl_gross_revenue"),
         F.sum("net_revenue").cast(MONEY_SUM).alias("gl_net_revenue"),
     )
+
+
+def _month_index(column: F.Column) -> F.Column:
+    return F.year(column) * 12 + F.month(column)
+
+
+def chargeback_claim_lag(receipts: DataFrame) -> DataFrame:
+    """Claims per country by months from sale to receipt and receipt to load.
+
+    ``lag_months`` counts whole months from the original sale month to the
+    receipt month; ``load_delay_months`` from the receipt month to the month
+    the claim was loaded (in the session time zone). The profile sizes how
+    far back an incremental refresh must look.
+    """
+    lag = (_month_index(F.col("receipt_month")) - _month_index(F.col("original_sale_month"))).alias("lag_months")
+    delay = (_month_index(F.col("loaded_at")) - _month_index(F.col("receipt_month"))).alias("load_delay_months")
+    return receipts.groupBy("country_id", lag, delay).agg(
+        F.count(F.lit(1)).alias("n_claims"),
+        F.sum("chargeback_actual").cast(MONEY_SUM).alias("claim_value"),
+    )

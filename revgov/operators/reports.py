@@ -206,3 +206,72 @@ def divergence_kpis(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
         "brand_count",
         "country_count",
     )
+
+
+# Waterfall steps: (order, name, fact column, sign of the step).
+WATERFALL_STEPS = (
+    (1, "gross_revenue", "gross_revenue", 1),
+    (2, "government_rebates", "govt_rebate_amount", -1),
+    (3, "commercial_rebates", "commercial_rebate_amount", -1),
+    (4, "chargebacks", "chargeback_accrued", -1),
+    (5, "returns", "returns_on_booking_month", -1),
+)
+
+
+def gross_to_net_waterfall(fact: DataFrame) -> DataFrame:
+    """Gross-to-net bridge per brand and month, one row per step.
+
+    Steps run from gross revenue through each deduction (negative amounts) to
+    net revenue; ``running_total`` is what remains after the step, so the
+    last two steps agree. Sales with unknown gross revenue have no governed
+    net revenue and are left out, which keeps every bridge balanced.
+    """
+    known = fact.where(F.col("gross_revenue").isNotNull())
+    sums = known.groupBy("brand_id", "sale_month").agg(
+        *[F.sum(column).cast("decimal(38,2)").alias(f"_s{order}") for order, _, column, _ in WATERFALL_STEPS],
+        F.sum("net_revenue").cast("decimal(38,2)").alias("_net"),
+    )
+    steps, running = [], None
+    for order, name, _, sign in WATERFALL_STEPS:
+        amount = F.col(f"_s{order}") if sign > 0 else -F.col(f"_s{order}")
+        running = amount if running is None else running + amount
+        steps.append(F.struct(
+            F.lit(order).alias("step_order"), F.lit(name).alias("step"),
+            amount.cast("decimal(38,2)").alias("amount"), running.cast("decimal(38,2)").alias("running_total"),
+        ))
+    steps.append(F.struct(
+        F.lit(len(WATERFALL_STEPS) + 1).alias("step_order"), F.lit("net_revenue").alias("step"),
+        F.col("_net").alias("amount"), F.col("_net").alias("running_total"),
+    ))
+    return sums.select("brand_id", "sale_month", F.explode(F.array(*steps)).alias("w")).select(
+        "brand_id", "sale_month", "w.step_order", "w.step", "w.amount", "w.running_total"
+    )
+
+
+def divergence_by_brand(divergence: DataFrame) -> DataFrame:
+    """Per brand and scenario: mean and largest spread, and sales with a spread.
+
+    Means are exact means of the known spreads, rounded half away from zero
+    to 1 place; NULL when a brand has no known spread for the scenario.
+    """
+    aggs = []
+    for i, column in enumerate(SCENARIO_SPREADS.values()):
+        exact = F.col(column).cast("decimal(20,1)")
+        aggs += [
+            div_round(F.sum(exact), F.count(exact), 1).alias(f"_avg{i}"),
+            F.max(exact).alias(f"_max{i}"),
+            F.count(exact).alias(f"_n{i}"),
+        ]
+    per_brand = divergence.groupBy("brand_id").agg(F.max("brand_name").alias("brand_name"), *aggs)
+    scenarios = F.explode(F.array(*[
+        F.struct(
+            F.lit(name).alias("scenario"), F.col(f"_avg{i}").alias("avg"), F.col(f"_max{i}").alias("max"),
+            F.col(f"_n{i}").alias("n"),
+        )
+        for i, name in enumerate(SCENARIO_SPREADS)
+    ])).alias("s")
+    return per_brand.select("brand_id", "brand_name", scenarios).select(
+        "brand_id", "brand_name", F.col("s.scenario").alias("scenario"),
+        to_double("s.avg").alias("avg_variance"), to_double("s.max").alias("max_variance"),
+        F.col("s.n").alias("sales_with_spread"),
+    )

@@ -178,6 +178,21 @@ def brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.brand_summary(_report(t), first_class_brands(t.brand_lookup))
 
 
+def gross_to_net_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross-to-net bridge steps per brand and month."""
+    return reports.gross_to_net_waterfall(build.fact(_tables(spark, source_dir)))
+
+
+def divergence_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and largest spread of every scenario, per brand."""
+    return reports.divergence_by_brand(_divergence(_tables(spark, source_dir)))
+
+
+def chargeback_claim_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims per country by sale-to-receipt lag and receipt-to-load delay."""
+    return accounting.chargeback_claim_lag(_tables(spark, source_dir).chargebacks_actual)
+
+
 # Joins -----------------------------------------------------------------------
 
 

@@ -39,6 +39,7 @@ def spark_type_of(duck_type: str) -> str:
     return {
         "VARCHAR": "string",
         "BIGINT": "bigint",
+        "INTEGER": "int",
         "DOUBLE": "double",
         "DATE": "date",
         "BOOLEAN": "boolean",
