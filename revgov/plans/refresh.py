@@ -6,13 +6,12 @@ the sales (or cells) they touch, recomputes those sales' figures from every
 row loaded up to T, and rewrites only the month partitions that hold them.
 Unaffected sales are copied unchanged; unaffected months are not touched.
 
-Restart safety. A run (1) stages the new content of the affected months,
-(2) records a pending marker naming the stage, (3) replaces those partitions
-from the stage with a dynamic partition overwrite and (4) appends T to the
-commit log. Recomputing from absolute totals makes (1) repeatable; a run that
-finds a pending marker newer than the last commit finishes (3) and (4) from
-the recorded stage before doing anything else. No row is counted twice or
-lost, whatever step a run stops at.
+Restart safety. The partitions are replaced through
+:class:`revgov.sources.partitioned.PartitionedTable` (stage, mark, replace),
+then T is appended to the commit log. Recomputing from absolute totals makes
+staging repeatable; a run that finds staged content newer than the last
+commit finishes that update before anything else. No row is counted twice
+or lost, whatever step a run stops at.
 """
 
 from __future__ import annotations
@@ -30,58 +29,33 @@ from revgov.operators.governed import FACT_COLUMNS, FACT_SCHEMA
 from revgov.operators.sizing import broadcast_if_small
 from revgov.plans import build
 from revgov.schemas import MONEY_SUM
+from revgov.sources.partitioned import PartitionedTable
 from revgov.sources.tables import RawTables
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("cutoff", T.TimestampType()),
-    T.StructField("stage", T.StringType()),
-])
+_LOG_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampType())])
 
 
 class CutoffLog:
-    """Committed cut-offs and the pending update of one stored table."""
+    """The committed cut-offs of one stored table."""
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.commits = f"{store_dir}/_commits"
-        self.pending_path = f"{store_dir}/_pending"
 
-    def _read(self, path: str) -> list:
+    def last_cutoff(self) -> dt.datetime | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(path).collect()
+            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.commits).collect()
         except Exception:
-            return []
-
-    def last_cutoff(self) -> dt.datetime | None:
-        rows = [r.cutoff for r in self._read(self.commits) if r.cutoff is not None]
-        return max(rows) if rows else None
-
-    def pending(self) -> tuple[dt.datetime, str] | None:
-        rows = self._read(self.pending_path)
-        return (rows[0].cutoff, rows[0].stage) if rows else None
-
-    def _write(self, path: str, cutoff: dt.datetime, stage: str, mode: str) -> None:
-        self.spark.createDataFrame([(cutoff, stage)], _LOG_SCHEMA).coalesce(1).write.mode(mode).json(path)
+            return None
+        cutoffs = [r.cutoff for r in rows if r.cutoff is not None]
+        return max(cutoffs) if cutoffs else None
 
-    def mark_pending(self, cutoff: dt.datetime, stage: str) -> None:
-        self._write(self.pending_path, cutoff, stage, "overwrite")
+    def commit(self, cutoff: dt.datetime) -> None:
+        self.spark.createDataFrame([(cutoff,)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.commits)
 
-    def commit(self, cutoff: dt.datetime, stage: str) -> None:
-        self._write(self.commits, cutoff, stage, "append")
 
-
-def _stage_token(cutoff: dt.datetime) -> str:
-    return cutoff.strftime("%Y%m%dT%H%M%S%f")
-
-
-def _replace_partitions(spark: SparkSession, stage: str, table: str, schema: T.StructType) -> None:
-    staged = spark.read.schema(schema).parquet(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("sale_month").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _token(cutoff: dt.datetime) -> str:
+    return cutoff.isoformat()
 
 
 def _run(
@@ -93,30 +67,22 @@ def _run(
     affected_update,
 ) -> None:
     """The commit protocol shared by both refreshes."""
-    table = f"{store_dir}/table"
+    table = PartitionedTable(spark, f"{store_dir}/table", schema, "sale_month")
     log = CutoffLog(spark, store_dir)
     last = log.last_cutoff()
-    pending = log.pending()
-    if pending is not None and (last is None or pending[0] > last):
+    staged = table.staged_token()
+    if staged is not None and (last is None or dt.datetime.fromisoformat(staged) > last):
         # A previous run stopped after staging: finish it first.
-        _replace_partitions(spark, pending[1], table, schema)
-        log.commit(pending[0], pending[1])
-        last = pending[0]
+        table.replace(staged)
+        last = dt.datetime.fromisoformat(staged)
+        log.commit(last)
     if last is not None and cutoff <= last:
         return
-    stage = f"{store_dir}/_staging/{_stage_token(cutoff)}"
-    if last is None:
-        rows = full_build(cutoff)
-    else:
-        current = spark.read.schema(schema).parquet(table)
-        rows = affected_update(current, last, cutoff)
-    rows.write.mode("overwrite").partitionBy("sale_month").parquet(stage)
-    log.mark_pending(cutoff, stage)
     if last is None:
-        spark.read.schema(schema).parquet(stage).write.mode("overwrite").partitionBy("sale_month").parquet(table)
+        table.replace(_token(cutoff), lambda: full_build(cutoff))
     else:
-        _replace_partitions(spark, stage, table, schema)
-    log.commit(cutoff, stage)
+        table.replace(_token(cutoff), lambda: affected_update(table.read(), last, cutoff))
+    log.commit(cutoff)
 
 
 def _months_holding(current: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
@@ -167,7 +133,7 @@ def refresh_fact_late_returns(spark: SparkSession, source_dir: str, store_dir: s
         return updated.select(FACT_COLUMNS)
 
     _run(spark, store_dir, cutoff, schema, full_build, affected_update)
-    return spark.read.schema(schema).parquet(f"{store_dir}/table").select(FACT_COLUMNS)
+    return PartitionedTable(spark, f"{store_dir}/table", schema, "sale_month").read().select(FACT_COLUMNS)
 
 
 TIMING_COLUMNS = [*IDENTITY, "s2_accrual_basis", "s2_cash_basis", "s2_variance_pct"]
@@ -239,4 +205,4 @@ def refresh_chargeback_timing_late_receipts(
         return updated.select(*IDENTITY, "s2_accrual_basis", "s2_cash_basis", "s2_variance_pct", "cash_base")
 
     _run(spark, store_dir, cutoff, schema, full_build, affected_update)
-    return spark.read.schema(schema).parquet(f"{store_dir}/table").select(TIMING_COLUMNS)
+    return PartitionedTable(spark, f"{store_dir}/table", schema, "sale_month").read().select(TIMING_COLUMNS)

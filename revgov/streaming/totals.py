@@ -3,9 +3,11 @@
 Claims and returns land out of order, sometimes months after the month they
 belong to. No watermark is set, so a late row still updates its month's
 total; the running sums live in Spark's state store under the checkpoint
-folder. Each micro-batch writes the complete, current result table, so a
-batch that is replayed after a failure rewrites the same table: restarting
-from the checkpoint neither loses nor double-counts a row.
+folder. Each micro-batch emits only the groups whose totals changed (update
+mode) and merges them into a table partitioned by month, rewriting just the
+months touched. A batch replayed after a failure carries the same absolute
+totals and rewrites the same partitions: restarting from the checkpoint
+neither loses nor double-counts a row.
 
 Deployments with many cells should use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so state stays off-heap.
@@ -13,13 +15,16 @@ Deployments with many cells should use the RocksDB state store
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import types as T
 
+from revgov.operators.sizing import broadcast_if_small
 from revgov.schemas import MONEY_SUM, RAW_SCHEMAS
+from revgov.sources.partitioned import PartitionedTable
 from revgov.sources.tables import scan_raw_table, table_path
 
 
@@ -45,62 +50,103 @@ def running_totals(events: DataFrame, keys: list, value: str, total_name: str) -
     return events.groupBy(*keys).agg(F.sum(value).cast(MONEY_SUM).alias(total_name))
 
 
-def _overwrite_each_batch(writer: DataStreamWriter, output_path: str) -> DataStreamWriter:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+def _merge_changed_groups(table: PartitionedTable, keys: list[str], run_id: str):
+    """foreachBatch sink: merge each batch's changed groups into ``table``.
 
-    return writer.outputMode("complete").foreachBatch(write)
-
-
-def run_totals(
-    totals: DataFrame, output_path: str, checkpoint_path: str, query_name: str
-) -> None:
+    Update mode hands each batch only the groups whose totals changed, with
+    their new absolute totals from the state store. Their month partitions
+    are rebuilt from the stored rows of other groups plus the changed rows,
+    so replaying a batch after a failure writes the same partitions again.
+    """
+    month = table.partition_column
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            def content() -> DataFrame:
+                stored = table.read()
+                months = broadcast_if_small(batch.select(F.col(month).alias("_m")).distinct())
+                in_months = stored.join(months, stored[month].eqNullSafe(months["_m"]), "left_semi")
+                changed = batch.select([F.col(k).alias(f"_k_{k}") for k in keys])
+                same_group = None
+                for k in keys:
+                    cond = in_months[k].eqNullSafe(changed[f"_k_{k}"])
+                    same_group = cond if same_group is None else same_group & cond
+                kept = in_months.join(changed, same_group, "left_anti")
+                return kept.unionByName(batch.select(*in_months.columns))
+
+            if not batch.isEmpty():
+                table.replace(f"{run_id}:{batch_id}", content)
+        finally:
+            batch.unpersist()
+
+    return merge
+
+
+def run_totals(totals: DataFrame, table: PartitionedTable, keys: list[str], checkpoint_path: str, query_name: str) -> None:
     """Process everything available now, then stop; resumable from the checkpoint."""
-    writer = totals.writeStream.queryName(query_name).option("checkpointLocation", checkpoint_path)
-    query = _overwrite_each_batch(writer, output_path).trigger(availableNow=True).start()
+    run_id = hashlib.sha1(checkpoint_path.encode()).hexdigest()[:16]
+    query = (
+        totals.writeStream.queryName(query_name)
+        .option("checkpointLocation", checkpoint_path)
+        .outputMode("update")
+        .foreachBatch(_merge_changed_groups(table, keys, run_id))
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {query_name} failed: {query.exception()}")
 
 
-def _read_totals(spark: SparkSession, output_path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(output_path)
-    except Exception:
-        # No batch has written yet because the source had no rows.
-        return spark.createDataFrame([], schema)
+CHARGEBACK_TOTALS_SCHEMA = T.StructType([
+    T.StructField("brand_id", T.StringType()),
+    T.StructField("country_id", T.StringType()),
+    T.StructField("cash_month", T.DateType()),
+    T.StructField("chargeback_cash_this_month", MONEY_SUM),
+])
+RETURN_TOTALS_SCHEMA = T.StructType([
+    T.StructField("brand_id", T.StringType()),
+    T.StructField("country_id", T.StringType()),
+    T.StructField("return_month", T.DateType()),
+    T.StructField("return_value_received_this_month", MONEY_SUM),
+])
 
 
 def stream_chargebacks_by_receipt_month(
     spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep claims per brand, country and receipt month up to date; return the table."""
+    """Keep claims per brand, country and receipt month up to date; return the table.
+
+    The table is partitioned by ``cash_month``; each batch rewrites only the
+    months whose totals changed.
+    """
     claims = stream_source(spark, source_dir, "raw_chargebacks_actual", max_files_per_trigger)
+    keys = ["brand_id", "country_id", "cash_month"]
     totals = running_totals(
         claims,
         ["brand_id", "country_id", F.col("receipt_month").alias("cash_month")],
         "chargeback_actual",
         "chargeback_cash_this_month",
     )
-    run_totals(totals, output_path, checkpoint_path, "chargebacks_by_receipt_month")
-    return _read_totals(
-        spark, output_path,
-        "brand_id string, country_id string, cash_month date, chargeback_cash_this_month decimal(38,2)",
-    )
+    table = PartitionedTable(spark, output_path, CHARGEBACK_TOTALS_SCHEMA, "cash_month")
+    run_totals(totals, table, keys, checkpoint_path, "chargebacks_by_receipt_month")
+    return table.read().select([f.name for f in CHARGEBACK_TOTALS_SCHEMA])
 
 
 def stream_returns_by_return_month(
     spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep return value per brand, country and return month up to date; return the table."""
+    """Keep return value per brand, country and return month up to date; return the table.
+
+    The table is partitioned by ``return_month``; each batch rewrites only the
+    months whose totals changed.
+    """
     returns = stream_source(spark, source_dir, "raw_returns", max_files_per_trigger)
-    totals = running_totals(
-        returns, ["brand_id", "country_id", "return_month"], "return_value", "return_value_received_this_month"
-    )
-    run_totals(totals, output_path, checkpoint_path, "returns_by_return_month")
-    return _read_totals(
-        spark, output_path,
-        "brand_id string, country_id string, return_month date, return_value_received_this_month decimal(38,2)",
-    )
+    keys = ["brand_id", "country_id", "return_month"]
+    totals = running_totals(returns, keys, "return_value", "return_value_received_this_month")
+    table = PartitionedTable(spark, output_path, RETURN_TOTALS_SCHEMA, "return_month")
+    run_totals(totals, table, keys, checkpoint_path, "returns_by_return_month")
+    return table.read().select([f.name for f in RETURN_TOTALS_SCHEMA])

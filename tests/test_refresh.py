@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from revgov.operators.divergence import divergence_chargeback_timing
 from revgov.plans import build, refresh
+from revgov.sources.partitioned import PartitionedTable
 from revgov.sources.tables import RawTables
 
 CUTOFFS = [dt.datetime(2024, 9, 1), dt.datetime(2025, 6, 1), dt.datetime(2026, 3, 1), dt.datetime(2027, 1, 1)]
@@ -46,7 +47,7 @@ def test_fact_refresh_resumes_after_a_stop(spark, scratch, monkeypatch, stop_at)
     folder = data_dir("odd")
     refresh.refresh_fact_late_returns(spark, folder, scratch, CUTOFFS[0])
     if stop_at == "replace":
-        monkeypatch.setattr(refresh, "_replace_partitions", lambda *a, **k: (_ for _ in ()).throw(Stop()))
+        monkeypatch.setattr(PartitionedTable, "publish", lambda *a, **k: (_ for _ in ()).throw(Stop()))
     else:
         monkeypatch.setattr(refresh.CutoffLog, "commit", lambda *a, **k: (_ for _ in ()).throw(Stop()))
     with pytest.raises(Stop):
@@ -62,7 +63,7 @@ def test_fact_refresh_resumes_after_a_stop(spark, scratch, monkeypatch, stop_at)
 def test_stop_then_larger_cutoff_finishes_pending_run_first(spark, scratch, monkeypatch):
     folder = data_dir("odd")
     refresh.refresh_chargeback_timing_late_receipts(spark, folder, scratch, CUTOFFS[0])
-    monkeypatch.setattr(refresh, "_replace_partitions", lambda *a, **k: (_ for _ in ()).throw(Stop()))
+    monkeypatch.setattr(PartitionedTable, "publish", lambda *a, **k: (_ for _ in ()).throw(Stop()))
     with pytest.raises(Stop):
         refresh.refresh_chargeback_timing_late_receipts(spark, folder, scratch, CUTOFFS[1])
     monkeypatch.undo()

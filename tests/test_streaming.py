@@ -7,7 +7,10 @@ import collections
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+import pytest
+
 from revgov.operators.aggregates import chargebacks_by_receipt_month, returns_by_return_month
+from revgov.sources.partitioned import PartitionedTable
 from revgov.sources.tables import scan_raw_table, table_path
 from revgov.streaming import stream_chargebacks_by_receipt_month, stream_returns_by_return_month
 
@@ -58,3 +61,32 @@ def test_stream_reads_a_single_file_table(spark, scratch):
     got = stream_returns_by_return_month(spark, data_dir("odd"), f"{scratch}/out", f"{scratch}/ckpt")
     expected = returns_by_return_month(scan_raw_table(spark, table_path(data_dir("odd"), "raw_returns"), "raw_returns"))
     assert rows(got) == rows(expected)
+
+
+class Stop(Exception):
+    """Raised to simulate a sink stopped part way through a batch."""
+
+
+@pytest.mark.parametrize("stop_in", ["stage", "publish"])
+def test_stream_restart_after_a_failed_batch(spark, scratch, monkeypatch, stop_in):
+    name = "raw_returns"
+    returns = scan_raw_table(spark, table_path(data_dir("odd"), name), name)
+    source = f"{scratch}/in"
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    first = returns.where(F.col("loaded_at") < F.lit("2025-01-01"))
+    land(first, source, name)
+    stream_returns_by_return_month(spark, source, out, ckpt)
+    land(returns.where(~(F.col("loaded_at") < F.lit("2025-01-01"))), source, name)
+    original = getattr(PartitionedTable, stop_in)
+
+    def stop(self, *args, **kwargs):
+        if stop_in == "stage":
+            original(self, *args, **kwargs)
+        raise Stop()
+
+    monkeypatch.setattr(PartitionedTable, stop_in, stop)
+    with pytest.raises(Exception):
+        stream_returns_by_return_month(spark, source, out, ckpt)
+    monkeypatch.undo()
+    got = stream_returns_by_return_month(spark, source, out, ckpt)
+    assert rows(got) == rows(returns_by_return_month(returns))
