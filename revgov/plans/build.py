@@ -92,23 +92,48 @@ def divergence_report(fact_df: DataFrame, t: RawTables, brands: BrandSelection |
     return metric_divergence(divergence_rows(fact_df, t, brands))
 
 
-def publish_marts(spark: SparkSession, source_dir: str, target_root: str) -> DataFrame:
+def publish_marts(
+    spark: SparkSession,
+    source_dir: str,
+    target_root: str,
+    database: str | None = None,
+    fact_buckets: int | None = None,
+) -> DataFrame:
     """Fully rebuild and store every layer; return stored row counts.
 
     Stores ``seeds/seed_finance_gl``, ``dimensions/{dim_brands, dim_countries,
     dim_market_class}``, ``facts/fct_brand_revenue``,
     ``reports/{rpt_governed_revenue, rpt_metric_divergence}`` and
-    ``metrics/time_spine`` under ``target_root``, each fully replaced, and
-    registers the staging views. Rerunning after a stop rewrites every table,
-    so it leaves the same tables as one uninterrupted run. Returns
-    ``layer, table_name, row_count`` counted from the stored tables.
+    ``metrics/time_spine`` under ``target_root``, one folder per layer, each
+    fully replaced, and registers the staging views. Rerunning after a stop
+    rewrites every table, so it leaves the same tables as one uninterrupted
+    run. Returns ``layer, table_name, row_count`` counted from the stored
+    tables.
+
+    With ``database``, every table is also registered in that catalog
+    database, and the fact is bucketed and sorted by ``sale_id`` into
+    ``fact_buckets`` buckets (default: the session's shuffle partitions), so
+    the divergence report pairs fact rows without shuffling the fact.
     """
     t = RawTables(spark, source_dir)
     root = target_root.rstrip("/")
     stored: list[tuple[str, str, DataFrame]] = []
-
-    def put(layer: str, name: str, df: DataFrame) -> DataFrame:
-        back = store(df, f"{root}/{layer}/{name}")
+    if database is not None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+
+    def put(layer: str, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        path = f"{root}/{layer}/{name}"
+        if database is None:
+            back = store(df, path)
+        else:
+            writer = df.write.mode("overwrite").option("path", path)
+            if bucket_by is not None:
+                buckets = fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+                # One file per bucket: rows are hashed on the bucket key first.
+                writer = df.repartition(buckets, bucket_by).write.mode("overwrite").option("path", path)
+                writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+            writer.saveAsTable(f"{database}.{name}")
+            back = spark.table(f"{database}.{name}")
         stored.append((layer, name, back))
         return back
 
@@ -117,7 +142,7 @@ def publish_marts(spark: SparkSession, source_dir: str, target_root: str) -> Dat
     put("dimensions", "dim_brands", dim_brands(t.sales, t.brand_lookup))
     put("dimensions", "dim_countries", dim_countries(t.sales, t.country_lookup))
     put("dimensions", "dim_market_class", dim_market_class(t.market_units))
-    stored_fact = put("facts", "fct_brand_revenue", fact(t))
+    stored_fact = put("facts", "fct_brand_revenue", fact(t), bucket_by="sale_id")
     put("reports", "rpt_governed_revenue", governed_report(stored_fact, t.country_lookup).orderBy(*report_order()))
     put("reports", "rpt_metric_divergence", divergence_report(stored_fact, t))
     put("metrics", "time_spine", time_spine(spark, SPINE_START, SPINE_END))

@@ -73,8 +73,11 @@ def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and store every layer; stored row counts per table."""
-    return build.publish_marts(spark, source_dir, job_dir(spark, source_dir, "publish_marts"))
+    """Rebuild and store every layer, registered in a catalog database with a
+    bucketed fact; stored row counts per table."""
+    root = job_dir(spark, source_dir, "publish_marts")
+    database = "revgov_marts_" + root.rstrip("/").split("/")[-2]
+    return build.publish_marts(spark, source_dir, root, database=database)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

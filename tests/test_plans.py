@@ -88,3 +88,21 @@ def test_declared_fact_schema_matches_the_build(spark):
 
     fact = build.fact(RawTables(spark, data_dir("odd")))
     assert [(f.name, f.dataType) for f in fact.schema] == [(f.name, f.dataType) for f in FACT_SCHEMA]
+
+
+def test_published_fact_pairs_rows_without_shuffling(spark, scratch):
+    t = RawTables(spark, data_dir("odd"))
+    counts = {r.table_name: r.row_count for r in build.publish_marts(spark, data_dir("odd"), scratch, database="marts_plan_test").collect()}
+    stored = spark.table("marts_plan_test.fct_brand_revenue")
+    assert counts["fct_brand_revenue"] == stored.count()
+    from revgov.operators.divergence import fact_as_components
+    from revgov.operators.joins import join_governed_values
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(join_governed_values(fact_as_components(stored), stored))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin Inner" in plan
+    assert "Exchange" not in plan.split("== Physical Plan ==")[1].split("\n\n")[0]
