@@ -8,6 +8,7 @@ schedulers that stop on failure.
 
 from __future__ import annotations
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ REQUIRED_FACT_COLUMNS = (
 
 DEFAULT_TOLERANCE = Decimal("0.02")
 
+log = logging.getLogger("revgov.checks")
+
 
 class CheckSuiteFailed(AssertionError):
     """At least one data check found violations."""
@@ -146,3 +149,20 @@ def assert_suite_passed(suite: DataFrame) -> None:
     if failed:
         detail = ", ".join(f"{r['check']}({r['column']})={r['failures']}" for r in failed)
         raise CheckSuiteFailed(f"data checks failed: {detail}")
+
+
+def run_check_suite(suite: DataFrame) -> tuple[DataFrame, bool]:
+    """Evaluate a suite once and report its overall result.
+
+    Returns the twelve result rows as a small DataFrame and whether every
+    check passed; a failing suite is logged at WARNING with each failing
+    check, a passing one at INFO.
+    """
+    rows = suite.collect()
+    failed = [r for r in rows if not r["passed"]]
+    if failed:
+        detail = ", ".join(f"{r['check']}({r['column']})={r['failures']}" for r in failed)
+        log.warning("data checks failed: %d of %d: %s", len(failed), len(rows), detail)
+    else:
+        log.info("all %d data checks passed", len(rows))
+    return suite.sparkSession.createDataFrame(rows, suite.schema), not failed

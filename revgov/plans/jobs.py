@@ -440,16 +440,19 @@ def reconcile_with_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the fact first, then run the twelve checks on it."""
+    """Build and store the fact first, run the twelve checks on it, and log
+    the overall result (a warning naming each failing check)."""
     t = _tables(spark, source_dir)
     stored_fact = store(build.fact(t), f"{job_dir(spark, source_dir, 'check_suite')}/facts/fct_brand_revenue")
-    return checks.check_suite(
+    suite = checks.check_suite(
         stored_fact,
         t.brand_lookup.select("brand_id"),
         t.country_lookup.select("country_id"),
         _ledger(spark, source_dir),
         RECONCILE_TOLERANCE,
     )
+    result, _passed = checks.run_check_suite(suite)
+    return result
 
 
 # Accounting rules --------------------------------------------------------------

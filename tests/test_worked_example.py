@@ -182,3 +182,21 @@ def test_empty_brand_selection(spark, folder):
     assert {(r["avg_variance"], r["max_variance"], r["brand_count"], r["country_count"]) for r in kpis} == {
         (None, None, 0, 0)
     }
+
+
+def test_check_suite_reports_overall_failure(spark, folder, caplog):
+    import logging
+
+    from revgov.operators import checks
+
+    with caplog.at_level(logging.WARNING, logger="revgov.checks"):
+        result = jobs.check_suite(spark, folder)
+    rows = {(r["check"], r["column"]): (r["failures"], r["passed"]) for r in result.collect()}
+    assert len(rows) == 12
+    assert rows[("not_null", "market_share_pct_sub_class")] == (1, False)
+    assert rows[("accepted_values", "brand_id")] == (1, False)
+    assert rows[("reconcile_with_ledger", "net_revenue")] == (1, False)
+    assert rows[("unique", "sale_id")] == (0, True)
+    assert "data checks failed: 3 of 12" in caplog.text
+    with pytest.raises(checks.CheckSuiteFailed):
+        checks.assert_suite_passed(result)
