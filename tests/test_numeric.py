@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,13 +12,9 @@ from revgov.functions import div_round, pct
 
 
 def expected_pct(n: Decimal, d: Decimal, places: int):
+    """100 n / d rounded half away from zero, in a context wide enough to be exact."""
     if d == 0:
         return None
-    q = Decimal(100) * n / d
-    exact = (Decimal(100) * n) / d
-    # Python's context precision is 28 digits; use a wide context for exactness.
-    from decimal import localcontext
-
     with localcontext() as ctx:
         ctx.prec = 80
         exact = (Decimal(100) * n) / d
