@@ -165,3 +165,40 @@ def chargeback_claim_lag(receipts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_claims"),
         F.sum("chargeback_actual").cast(MONEY_SUM).alias("claim_value"),
     )
+
+
+def rebate_rate_drift(fact: DataFrame, contract_terms: DataFrame) -> DataFrame:
+    """Deduction rates actually booked against the brand's contract rates.
+
+    Per brand and month, over sales with positive gross revenue: each
+    deduction's effective rate is 100 x its sum / gross revenue (a ratio of
+    sums, unrounded), beside the contract rate as a percentage. Brands without
+    contract terms get NULL contract rates.
+    """
+    sold = fact.where(F.col("gross_revenue") > 0)
+    sums = sold.groupBy("brand_id", "sale_month").agg(
+        F.sum("gross_revenue").cast(MONEY_SUM).alias("gross_revenue"),
+        F.sum("govt_rebate_amount").alias("_govt"),
+        F.sum("commercial_rebate_amount").alias("_comm"),
+        F.sum("chargeback_accrued").alias("_cback"),
+    )
+    terms = broadcast_if_small(contract_terms.select("brand_id", "govt_pct", "comm_pct", "cback_pct"))
+    rows = sums.join(terms, "brand_id", "left")
+
+    def effective(column: str) -> F.Column:
+        return (F.col(column) * 100).cast("double") / F.col("gross_revenue").cast("double")
+
+    def contract(column: str) -> F.Column:
+        return (F.col(column) * 100).cast("double")
+
+    return rows.select(
+        "brand_id",
+        "sale_month",
+        "gross_revenue",
+        effective("_govt").alias("effective_govt_pct"),
+        contract("govt_pct").alias("contract_govt_pct"),
+        effective("_comm").alias("effective_commercial_pct"),
+        contract("comm_pct").alias("contract_commercial_pct"),
+        effective("_cback").alias("effective_chargeback_pct"),
+        contract("cback_pct").alias("contract_chargeback_pct"),
+    )

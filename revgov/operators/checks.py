@@ -166,3 +166,37 @@ def run_check_suite(suite: DataFrame) -> tuple[DataFrame, bool]:
     else:
         log.info("all %d data checks passed", len(rows))
     return suite.sparkSession.createDataFrame(rows, suite.schema), not failed
+
+
+def ledger_coverage_gaps(fact: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Cells on only one side of the reconciliation, which it cannot check.
+
+    A full outer join of governed net revenue per cell with the ledger rows:
+    ``side`` is 'ledger_only' for ledger rows without governed revenue and
+    'governed_only' for governed cells the ledger lacks. Together with
+    :func:`reconcile_with_ledger` every cell is either compared or listed.
+    """
+    governed = net_revenue_by_ledger_grain(fact).select(
+        F.col("brand_id").alias("_g_brand"), F.col("country_id").alias("_g_country"),
+        F.col("sale_month").alias("_g_month"), "governed_net_revenue",
+    )
+    booked = ledger.select(
+        F.col("brand_id").alias("_l_brand"), F.col("country_id").alias("_l_country"),
+        F.col("gl_month").alias("_l_month"), "gl_net_revenue",
+    )
+    same_cell = (
+        (governed["_g_brand"] == booked["_l_brand"])
+        & (governed["_g_country"] == booked["_l_country"])
+        & (governed["_g_month"] == booked["_l_month"])
+    )
+    joined = governed.join(booked, same_cell, "full_outer")
+    ledger_only = F.col("_g_brand").isNull() & F.col("_g_country").isNull() & F.col("_g_month").isNull()
+    governed_only = F.col("_l_brand").isNull() & F.col("_l_country").isNull() & F.col("_l_month").isNull()
+    return joined.where(ledger_only | governed_only).select(
+        F.coalesce("_g_brand", "_l_brand").alias("brand_id"),
+        F.coalesce("_g_country", "_l_country").alias("country_id"),
+        F.coalesce("_g_month", "_l_month").alias("month"),
+        F.when(ledger_only, F.lit("ledger_only")).otherwise(F.lit("governed_only")).alias("side"),
+        "governed_net_revenue",
+        "gl_net_revenue",
+    )

@@ -439,6 +439,11 @@ def reconcile_with_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.reconcile_with_ledger(build.fact(t), _ledger(spark, source_dir), RECONCILE_TOLERANCE)
 
 
+def ledger_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells present on only one side of the ledger reconciliation."""
+    return checks.ledger_coverage_gaps(build.fact(_tables(spark, source_dir)), _ledger(spark, source_dir))
+
+
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the fact first, run the twelve checks on it, and log
     the overall result (a warning naming each failing check)."""
@@ -481,6 +486,12 @@ def inventory_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounting.inventory_rollforward(_tables(spark, source_dir).sellthrough)
 
 
+def rebate_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked deduction rates against contract rates, per brand and month."""
+    t = _tables(spark, source_dir)
+    return accounting.rebate_rate_drift(build.fact(t), t.contract_terms)
+
+
 def ledger_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the finance extract as CSV with a header and read it back typed."""
     extract = accounting.ledger_extract(build.fact(_tables(spark, source_dir)))

@@ -68,3 +68,14 @@ def test_splitting_inputs_into_many_files_changes_nothing(spark, scratch):
         spark.read.parquet(table_path(data_dir("odd"), name)).repartition(7).write.parquet(table_path(scratch, name))
     for query in ("fct_brand_revenue", "divergence_kpis", "inventory_rollforward", "check_suite"):
         assert rows(getattr(jobs, query)(spark, scratch)) == rows(getattr(jobs, query)(spark, data_dir("odd"))), query
+
+
+def test_every_ledger_row_is_compared_or_listed_as_a_gap(spark):
+    folder = data_dir("odd")
+    ledger_rows = spark.read.parquet(table_path(folder, "finance_gl")).count()
+    compared = jobs.join_ledger(spark, folder).count()
+    gaps = jobs.ledger_coverage_gaps(spark, folder)
+    assert compared + gaps.where("side = 'ledger_only'").count() == ledger_rows
+    governed_cells = jobs.net_revenue_by_ledger_grain(spark, folder).count()
+    compared_cells = jobs.join_ledger(spark, folder).select("brand_id", "country_id", "sale_month").distinct().count()
+    assert compared_cells + gaps.where("side = 'governed_only'").count() == governed_cells

@@ -200,3 +200,17 @@ def test_check_suite_reports_overall_failure(spark, folder, caplog):
     assert "data checks failed: 3 of 12" in caplog.text
     with pytest.raises(checks.CheckSuiteFailed):
         checks.assert_suite_passed(result)
+
+
+def test_ledger_coverage_gaps(spark, folder):
+    gaps = {(r["brand_id"], r["month"], r["side"]) for r in jobs.ledger_coverage_gaps(spark, folder).collect()}
+    assert gaps == {("B", month(1), "governed_only")}
+
+
+def test_rebate_rate_drift(spark, folder):
+    rows = {(r["brand_id"], r["sale_month"]): r for r in jobs.rebate_rate_drift(spark, folder).collect()}
+    jan = rows[("A", month(1))]
+    assert (jan["effective_govt_pct"], jan["contract_govt_pct"]) == (18.0, 18.0)
+    assert jan["effective_chargeback_pct"] == 3.0
+    assert rows[("B", month(1))]["contract_govt_pct"] is None
+    assert ("Z", month(1)) not in rows  # no positive gross revenue
