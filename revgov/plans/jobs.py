@@ -95,30 +95,37 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stg_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged sales with total units shipped (paid + free), one row per raw row."""
     return staging.stg_sales(_tables(spark, source_dir).sales)
 
 
 def stg_rebates_govt(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged government rebates: amount and contract rate per rebate row."""
     return staging.stg_rebates_govt(_tables(spark, source_dir).rebates_govt)
 
 
 def stg_rebates_commercial(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged commercial rebates: amount and contract rate per rebate row."""
     return staging.stg_rebates_commercial(_tables(spark, source_dir).rebates_commercial)
 
 
 def stg_chargebacks_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged chargeback accruals, estimated in each sale's month."""
     return staging.stg_chargebacks_accrual(_tables(spark, source_dir).chargebacks_accrual)
 
 
 def stg_chargebacks_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged distributor claims with sale month, receipt month and reported variance."""
     return staging.stg_chargebacks_actual(_tables(spark, source_dir).chargebacks_actual)
 
 
 def stg_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged returns with booking (original sale) month and return month."""
     return staging.stg_returns(_tables(spark, source_dir).returns)
 
 
 def stg_sellthrough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged distributor movements with the sell-through rate (sold / shipped)."""
     return staging.stg_sellthrough(_tables(spark, source_dir).sellthrough)
 
 
@@ -126,16 +133,19 @@ def stg_sellthrough(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brands seen in sales, decoded from the brand master (unknown brands keep NULL attributes)."""
     t = _tables(spark, source_dir)
     return dimensions.dim_brands(t.sales, t.brand_lookup)
 
 
 def dim_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries seen in sales, with name, currency and region (ids compared exactly)."""
     t = _tables(spark, source_dir)
     return dimensions.dim_countries(t.sales, t.country_lookup)
 
 
 def dim_market_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The market panel with its total-class and branded-class denominator flags."""
     return dimensions.dim_market_class(_tables(spark, source_dir).market_units)
 
 
@@ -143,40 +153,49 @@ def dim_market_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def returns_by_booking_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return value and units per sale id: the governed booking-month allocation."""
     return aggregates.returns_by_booking_month(_tables(spark, source_dir).returns)
 
 
 def returns_by_return_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return value per brand, country and return month: the rival allocation."""
     return aggregates.returns_by_return_month(_tables(spark, source_dir).returns)
 
 
 def chargebacks_by_receipt_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims per brand, country and receipt month: the cash-basis timing."""
     return aggregates.chargebacks_by_receipt_month(_tables(spark, source_dir).chargebacks_actual)
 
 
 def market_sub_class_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All and branded market units per class, sub-class, country and month."""
     return aggregates.market_sub_class_totals(_tables(spark, source_dir).market_units)
 
 
 def market_class_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All and branded market units per class, country and month, across sub-classes."""
     return aggregates.market_class_totals(_tables(spark, source_dir).market_units)
 
 
 def net_revenue_by_ledger_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Governed net revenue per brand, country and month, the ledger's grain."""
     return aggregates.net_revenue_by_ledger_grain(build.fact(_tables(spark, source_dir)))
 
 
 def distinct_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct brand names of the fact, sorted, NULL last, for brand pickers."""
     return reports.distinct_brands(build.fact(_tables(spark, source_dir)))
 
 
 def divergence_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per scenario, mean and largest spread and brands and countries involved, for the picked brands."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
     return reports.divergence_kpis(_divergence(t, picked), picked)
 
 
 def brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per picked brand: gross and net in millions, mean margin, units and mean share."""
     t = _tables(spark, source_dir)
     return reports.brand_summary(_report(t), first_class_brands(t.brand_lookup))
 
@@ -200,6 +219,7 @@ def chargeback_claim_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_sale_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with its rebates, accrual, booking-month returns and sell-through."""
     t = _tables(spark, source_dir)
     return joins.join_sale_components(
         t.sales, t.rebates_govt, t.rebates_commercial, t.chargebacks_accrual, t.returns, t.sellthrough
@@ -207,11 +227,13 @@ def join_sale_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with brand and country attributes; unknown ids keep their sale."""
     t = _tables(spark, source_dir)
     return joins.join_dimensions(t.sales, t.brand_lookup, t.country_lookup)
 
 
 def join_event_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with the claims received and returns come back in its cell's month."""
     t = _tables(spark, source_dir)
     return joins.join_event_period(
         t.sales,
@@ -221,6 +243,7 @@ def join_event_period(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_market_denominators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with sub-class and whole-class market denominators."""
     t = _tables(spark, source_dir)
     return joins.join_market_denominators(
         t.sales,
@@ -231,11 +254,13 @@ def join_market_denominators(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_governed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale paired with every fact row of its sale id, with the governed figures."""
     t = _tables(spark, source_dir)
     return joins.join_governed_values(t.sales.select("sale_id"), build.fact(t))
 
 
 def join_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Governed net revenue beside the ledger per cell, with the relative variance."""
     t = _tables(spark, source_dir)
     return joins.join_ledger(aggregates.net_revenue_by_ledger_grain(build.fact(t)), _ledger(spark, source_dir))
 
@@ -244,14 +269,17 @@ def join_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gross_to_net(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total deductions and net revenue per sale-component row."""
     return governed.gross_to_net(build.components(_tables(spark, source_dir)))
 
 
 def governed_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid units, free samples, sell-through (falls back to paid) and returned units per sale."""
     return governed.governed_units(build.components(_tables(spark, source_dir)))
 
 
 def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid units as a share of the sub-class and branded sub-class market, per sale."""
     t = _tables(spark, source_dir)
     rows = joins.attach_market_denominators(
         joins.attach_brand_attributes(t.sales, t.brand_lookup),
@@ -261,6 +289,7 @@ def market_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def net_revenue_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue as a percentage of gross, to 2 places, per sale."""
     return governed.net_revenue_margin(governed.gross_to_net(build.components(_tables(spark, source_dir))))
 
 
@@ -289,24 +318,29 @@ def rpt_metric_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def divergence_rebate_netting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario 1: net revenue as four teams deduct it, and the spread."""
     return divergence.divergence_rebate_netting(build.components(_tables(spark, source_dir)))
 
 
 def divergence_chargeback_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario 2: accrual-basis against cash-basis net revenue, and the spread."""
     t = _tables(spark, source_dir)
     return divergence.divergence_chargeback_timing(build.with_event_period(build.components(t), t))
 
 
 def divergence_sellthrough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario 3: units shipped in against units sold through, and the spread."""
     return divergence.divergence_sellthrough(build.components(_tables(spark, source_dir)))
 
 
 def divergence_returns_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario 4: returns on the booking month against the return month."""
     t = _tables(spark, source_dir)
     return divergence.divergence_returns_allocation(build.with_event_period(build.components(t), t))
 
 
 def divergence_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario 5: shares over three market denominators, and the spread in points."""
     t = _tables(spark, source_dir)
     rows = joins.attach_market_denominators(
         joins.attach_brand_attributes(t.sales, t.brand_lookup),
@@ -332,34 +366,42 @@ def query_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_revenue_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named metric revenue_gross by country and year."""
     return _metric(spark, source_dir, ["revenue_gross"], ["country_id"], "year")
 
 
 def metric_net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named metric net_revenue by brand and month, the headline governed metric."""
     return _metric(spark, source_dir, ["net_revenue"], ["brand_id"], "month")
 
 
 def metric_total_deductions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named metric total_deductions by therapeutic class and quarter."""
     return _metric(spark, source_dir, ["total_deductions"], ["therapeutic_class"], "quarter")
 
 
 def metric_units_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named metric units_sold by brand name and month."""
     return _metric(spark, source_dir, ["units_sold"], ["brand_name"], "month")
 
 
 def metric_market_denominator_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named metric market_denominator_units by brand and month."""
     return _metric(spark, source_dir, ["market_denominator_units"], ["brand_id"], "month")
 
 
 def metric_return_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named metric return_units by sub-class and year."""
     return _metric(spark, source_dir, ["return_units"], ["sub_class"], "year")
 
 
 def metric_free_sample_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named metric free_sample_units over all sales and months (one row)."""
     return _metric(spark, source_dir, ["free_sample_units"], [], None)
 
 
 def metric_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratio metrics market_share_pct and net_revenue_per_unit by brand and month."""
     return _metric(spark, source_dir, ["market_share_pct", "net_revenue_per_unit"], ["brand_id"], "month")
 
 
@@ -367,50 +409,59 @@ def metric_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filter_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Governed report rows of the picked brand names, all columns unchanged."""
     t = _tables(spark, source_dir)
     return reports.filter_brands(_report(t), first_class_brands(t.brand_lookup))
 
 
 def sort_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The governed report ordered by month, brand id and country, NULLs last."""
     return reports.sort_report(_report(_tables(spark, source_dir)))
 
 
 def detail_rebate_netting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-sale rebate-netting detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
     return reports.detail_rebate_netting(_divergence(t, picked), picked)
 
 
 def detail_chargeback_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-sale chargeback-timing detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
     return reports.detail_chargeback_timing(_divergence(t, picked), picked)
 
 
 def detail_sellthrough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-sale ship-in against sell-through detail for the picked brands."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
     return reports.detail_sellthrough(_divergence(t, picked), picked)
 
 
 def detail_returns_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-sale return-dating detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
     return reports.detail_returns_allocation(_divergence(t, picked), picked)
 
 
 def detail_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-sale market-share detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
     return reports.detail_market_share(_divergence(t, picked), picked)
 
 
 def governed_share_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, sub-class denominator and governed share per sale of the picked brands."""
     t = _tables(spark, source_dir)
     return reports.governed_share_detail(_report(t), first_class_brands(t.brand_lookup))
 
 
 def governed_revenue_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross, deductions, net and margin per sale of the picked brands, as reported."""
     t = _tables(spark, source_dir)
     return reports.governed_revenue_detail(_report(t), first_class_brands(t.brand_lookup))
 
@@ -419,14 +470,17 @@ def governed_revenue_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with a NULL in any of the eight required columns, one row per NULL."""
     return checks.check_not_null(build.fact(_tables(spark, source_dir)))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale ids found on more than one fact row, with their row counts."""
     return checks.check_unique(build.fact(_tables(spark, source_dir)))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact brand and country ids missing from their masters, with row counts."""
     t = _tables(spark, source_dir)
     return checks.check_accepted_values(
         build.fact(t),
@@ -435,6 +489,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_with_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells whose governed net revenue is more than 2% off a positive ledger figure."""
     t = _tables(spark, source_dir)
     return checks.reconcile_with_ledger(build.fact(t), _ledger(spark, source_dir), RECONCILE_TOLERANCE)
 
@@ -464,25 +519,30 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def value_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and returns valued at the brand's list price, with their sale key."""
     t = _tables(spark, source_dir)
     return accounting.value_units(t.sales, t.returns, t.contract_terms)
 
 
 def accrue_deductions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Government, commercial and chargeback accruals from gross and contract rates."""
     t = _tables(spark, source_dir)
     return accounting.accrue_deductions(t.sales, t.contract_terms)
 
 
 def post_with_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each accrual posted two months after its sale month."""
     return accounting.post_with_lag(_tables(spark, source_dir).chargebacks_accrual, CHARGEBACK_LAG_MONTHS)
 
 
 def accrual_true_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims received per accrued sale against the amount accrued."""
     t = _tables(spark, source_dir)
     return accounting.accrual_true_up(t.chargebacks_accrual, t.chargebacks_actual)
 
 
 def inventory_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distributor stock rolled forward per brand and country from an opening of zero."""
     return accounting.inventory_rollforward(_tables(spark, source_dir).sellthrough)
 
 
@@ -538,10 +598,12 @@ def refresh_chargeback_timing_late_receipts(spark: SparkSession, source_dir: str
 
 
 def stream_chargebacks_by_receipt_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the claims table into cash-basis totals per receipt month; read them back."""
     root = job_dir(spark, source_dir, "stream_chargebacks_by_receipt_month", fresh=True)
     return streaming.stream_chargebacks_by_receipt_month(spark, source_dir, f"{root}/totals", f"{root}/checkpoint")
 
 
 def stream_returns_by_return_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the returns table into totals per return month; read them back."""
     root = job_dir(spark, source_dir, "stream_returns_by_return_month", fresh=True)
     return streaming.stream_returns_by_return_month(spark, source_dir, f"{root}/totals", f"{root}/checkpoint")
