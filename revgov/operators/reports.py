@@ -181,14 +181,21 @@ def divergence_kpis(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
     NULL, NULL, 0, 0 for every scenario.
     """
     kept = filter_brands(divergence, brands)
-    aggs = []
+    # First one row per brand and country with each scenario's sum, count and
+    # maximum (partial aggregation keeps a hot brand cheap); the exact distinct
+    # counts then expand only this small table, not every kept row.
+    partial = []
     for i, column in enumerate(SCENARIO_SPREADS.values()):
         exact = F.col(column).cast("decimal(20,1)")
-        aggs.append(div_round(F.sum(exact), F.count(exact), 1).alias(f"_avg{i}"))
-        aggs.append(F.max(exact).alias(f"_max{i}"))
+        partial += [F.sum(exact).alias(f"_sum{i}"), F.count(exact).alias(f"_n{i}"), F.max(exact).alias(f"_max{i}")]
+    per_cell = kept.groupBy("brand_id", "country_id").agg(*partial)
+    aggs = []
+    for i in range(len(SCENARIO_SPREADS)):
+        aggs.append(div_round(F.sum(f"_sum{i}"), F.sum(f"_n{i}"), 1).alias(f"_avg{i}"))
+        aggs.append(F.max(f"_max{i}").alias(f"_max{i}"))
     aggs.append(F.count_distinct("brand_id").alias("brand_count"))
     aggs.append(F.count_distinct("country_id").alias("country_count"))
-    totals = kept.agg(*aggs)
+    totals = per_cell.agg(*aggs)
     per_scenario = F.explode(
         F.array(*[
             F.struct(
