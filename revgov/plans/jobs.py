@@ -1,11 +1,12 @@
 """Named queries: each takes a Spark session and an input folder.
 
 An input folder holds the raw tables as ``<name>.parquet``. Every query
-reads whole tables and returns a DataFrame; queries that store tables write
-in their own folder under :func:`revgov.plans.storage.warehouse_root` and
-return what they read back; incremental and streaming demonstrations start
-from a fresh state folder on every call. Dashboard queries that take a brand selection use the brands of the
-first therapeutic class in name order, computed from the brand master.
+reads whole tables and returns a DataFrame. Queries that store tables write
+to their own folder under :func:`revgov.plans.storage.warehouse_root` and
+return what they read back; incremental and streaming runs start from a
+fresh state folder on every call. Dashboard queries that take a brand
+selection use the brands of the first therapeutic class in name order,
+computed from the brand master.
 """
 
 from __future__ import annotations
