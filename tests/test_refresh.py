@@ -82,3 +82,11 @@ def test_older_cutoff_changes_nothing(spark, scratch):
     first = rows(refresh.refresh_chargeback_timing_late_receipts(spark, folder, scratch, CUTOFFS[2]))
     again = rows(refresh.refresh_chargeback_timing_late_receipts(spark, folder, scratch, CUTOFFS[1]))
     assert first == again
+
+
+def test_cutoff_without_new_rows_keeps_the_table(spark, scratch):
+    folder = data_dir("odd")
+    late = [dt.datetime(2027, 1, 1), dt.datetime(2027, 6, 1)]  # nothing is loaded between them
+    first = rows(refresh.refresh_fact_late_returns(spark, folder, scratch, late[0]))
+    again = rows(refresh.refresh_fact_late_returns(spark, folder, scratch, late[1]))
+    assert first == again == expected_fact(spark, late[1])
