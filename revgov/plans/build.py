@@ -27,7 +27,7 @@ from revgov.operators.joins import (
     sale_components,
 )
 from revgov.operators.reports import BrandSelection, filter_brands, report_order
-from revgov.plans.storage import store
+from revgov.plans.storage import store_table
 from revgov.sources.catalog import publish_views
 from revgov.sources.ledger import load_ledger
 from revgov.sources.tables import RawTables, table_path
@@ -122,18 +122,7 @@ def publish_marts(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
 
     def put(layer: str, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
-        path = f"{root}/{layer}/{name}"
-        if database is None:
-            back = store(df, path)
-        else:
-            writer = df.write.mode("overwrite").option("path", path)
-            if bucket_by is not None:
-                buckets = fact_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-                # One file per bucket: rows are hashed on the bucket key first.
-                writer = df.repartition(buckets, bucket_by).write.mode("overwrite").option("path", path)
-                writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
-            writer.saveAsTable(f"{database}.{name}")
-            back = spark.table(f"{database}.{name}")
+        back = store_table(df, f"{root}/{layer}/{name}", database, name, bucket_by, fact_buckets)
         stored.append((layer, name, back))
         return back
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revgov.operators import accounting, aggregates, checks, dimensions, divergence, governed, joins, metrics
 from revgov.operators import reports, staging
 from revgov.plans import build, refresh
-from revgov.plans.storage import job_dir, store
+from revgov.plans.storage import job_database, job_dir, store, store_table
 from revgov.sources import catalog
 from revgov.sources.ledger import load_ledger as read_ledger
 from revgov.sources.tables import RawTables, scan_raw_table as scan_table, table_path
@@ -308,10 +308,14 @@ def rpt_governed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rpt_metric_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the divergence report from a stored fact, store it, read it back."""
+    """Build the divergence report from a stored, bucketed fact; store it and read it back."""
     t = _tables(spark, source_dir)
     root = job_dir(spark, source_dir, "rpt_metric_divergence")
-    stored_fact = store(build.fact(t), f"{root}/facts/fct_brand_revenue")
+    database = job_database(spark, source_dir, "rpt_metric_divergence")
+    # The fact is stored bucketed by sale id, so pairing its rows needs no shuffle.
+    stored_fact = store_table(
+        build.fact(t), f"{root}/facts/fct_brand_revenue", database, "fct_brand_revenue", bucket_by="sale_id"
+    )
     return store(build.divergence_report(stored_fact, t), f"{root}/reports/rpt_metric_divergence")
 
 
@@ -504,7 +508,13 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the fact first, run the twelve checks on it, and log
     the overall result (a warning naming each failing check)."""
     t = _tables(spark, source_dir)
-    stored_fact = store(build.fact(t), f"{job_dir(spark, source_dir, 'check_suite')}/facts/fct_brand_revenue")
+    stored_fact = store_table(
+        build.fact(t),
+        f"{job_dir(spark, source_dir, 'check_suite')}/facts/fct_brand_revenue",
+        job_database(spark, source_dir, "check_suite"),
+        "fct_brand_revenue",
+        bucket_by="sale_id",
+    )
     suite = checks.check_suite(
         stored_fact,
         t.brand_lookup.select("brand_id"),
