@@ -135,6 +135,41 @@ def attach_cell_totals(rows: DataFrame, totals: DataFrame, month_column: str, va
     )
 
 
+def event_period_totals(chargebacks_by_month: DataFrame, returns_by_month: DataFrame) -> DataFrame:
+    """Claims received and returns come back per cell, in one table.
+
+    A full outer join of the two per-cell aggregates on brand, country and
+    month, so sales need a single cell-level join (which AQE can split when
+    one cell is very large) instead of two chained ones.
+    """
+    claims = chargebacks_by_month.select(
+        F.col("brand_id").alias("_c_brand"), F.col("country_id").alias("_c_country"),
+        F.col("cash_month").alias("_c_month"), "chargeback_cash_this_month",
+    )
+    returned = returns_by_month.select(
+        F.col("brand_id").alias("_r_brand"), F.col("country_id").alias("_r_country"),
+        F.col("return_month").alias("_r_month"), "return_value_received_this_month",
+    )
+    same_cell = (
+        (claims["_c_brand"] == returned["_r_brand"])
+        & (claims["_c_country"] == returned["_r_country"])
+        & (claims["_c_month"] == returned["_r_month"])
+    )
+    return claims.join(returned, same_cell, "full_outer").select(
+        F.coalesce("_c_brand", "_r_brand").alias("brand_id"),
+        F.coalesce("_c_country", "_r_country").alias("country_id"),
+        F.coalesce("_c_month", "_r_month").alias("month"),
+        "chargeback_cash_this_month",
+        "return_value_received_this_month",
+    )
+
+
+EVENT_PERIOD_COLUMNS = {
+    "chargeback_cash_this_month": "chargeback_cash",
+    "return_value_received_this_month": "returns_on_return_month",
+}
+
+
 def join_event_period(sales: DataFrame, chargebacks_by_month: DataFrame, returns_by_month: DataFrame) -> DataFrame:
     """Each sale with the claims received and returns that came back in its cell.
 
@@ -142,10 +177,8 @@ def join_event_period(sales: DataFrame, chargebacks_by_month: DataFrame, returns
     output row; the aggregates themselves still show it.
     """
     rows = sales.select("sale_id", "brand_id", "country_id", "sale_month")
-    rows = attach_cell_totals(rows, chargebacks_by_month, "cash_month", {"chargeback_cash_this_month": "chargeback_cash"})
-    return attach_cell_totals(
-        rows, returns_by_month, "return_month", {"return_value_received_this_month": "returns_on_return_month"}
-    )
+    totals = event_period_totals(chargebacks_by_month, returns_by_month)
+    return attach_cell_totals(rows, totals, "month", EVENT_PERIOD_COLUMNS)
 
 
 def attach_market_denominators(

@@ -21,7 +21,9 @@ from revgov.operators.dimensions import dim_brands, dim_countries, dim_market_cl
 from revgov.operators.divergence import fact_as_components, metric_divergence
 from revgov.operators.governed import build_fact, governed_report
 from revgov.operators.joins import (
+    EVENT_PERIOD_COLUMNS,
     attach_cell_totals,
+    event_period_totals,
     attach_market_denominators,
     join_governed_values,
     sale_components,
@@ -56,15 +58,8 @@ def fact(t: RawTables, returns: DataFrame | None = None) -> DataFrame:
 def with_event_period(rows: DataFrame, t: RawTables, receipts: DataFrame | None = None) -> DataFrame:
     """Add ``chargeback_cash`` and ``returns_on_return_month`` to rows by cell."""
     claims = t.chargebacks_actual if receipts is None else receipts
-    rows = attach_cell_totals(
-        rows, chargebacks_by_receipt_month(claims), "cash_month", {"chargeback_cash_this_month": "chargeback_cash"}
-    )
-    return attach_cell_totals(
-        rows,
-        returns_by_return_month(t.returns),
-        "return_month",
-        {"return_value_received_this_month": "returns_on_return_month"},
-    )
+    totals = event_period_totals(chargebacks_by_receipt_month(claims), returns_by_return_month(t.returns))
+    return attach_cell_totals(rows, totals, "month", EVENT_PERIOD_COLUMNS)
 
 
 def divergence_rows(fact_df: DataFrame, t: RawTables, brands: BrandSelection | None = None) -> DataFrame:
