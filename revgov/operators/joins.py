@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revgov.functions import z
 from revgov.operators.aggregates import returns_by_booking_month
 from revgov.operators.sizing import broadcast_if_small
+from revgov.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, replicate, spread
 from revgov.schemas import MONEY, MONEY_SUM
 
 SALE_COMPONENT_COLUMNS = [
@@ -40,6 +41,8 @@ def sale_components(
     accruals: DataFrame,
     returns: DataFrame,
     sellthrough: DataFrame,
+    hot_sale_rows: int | None = DEFAULT_HOT_ROWS,
+    salt_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Each sale with its deductions and sell-through, one row per match.
 
@@ -48,14 +51,26 @@ def sale_components(
     uniqueness check instead of being silently dropped. Returns are summed per
     sale first. Missing deductions become 0; missing sell-through falls back
     to the paid units. Keeps ``net_price_per_unit`` for the fact.
+
+    A sale id with more than ``hot_sale_rows`` sales rows is split over
+    ``salt_buckets`` tasks in every join of the chain (see
+    :mod:`revgov.operators.skew`); ``None`` turns the split off.
     """
-    joined = (
-        sales.join(rebates_govt.select("sale_id", "govt_rebate_amount"), "sale_id", "left")
-        .join(rebates_commercial.select("sale_id", "commercial_rebate_amount"), "sale_id", "left")
-        .join(accruals.select("sale_id", "chargeback_accrued"), "sale_id", "left")
-        .join(sellthrough.select("sale_id", "units_sold_to_pharmacy"), "sale_id", "left")
-        .join(returns_by_booking_month(returns), "sale_id", "left")
-    )
+    children = [
+        rebates_govt.select("sale_id", "govt_rebate_amount"),
+        rebates_commercial.select("sale_id", "commercial_rebate_amount"),
+        accruals.select("sale_id", "chargeback_accrued"),
+        sellthrough.select("sale_id", "units_sold_to_pharmacy"),
+        returns_by_booking_month(returns),
+    ]
+    if hot_sale_rows is None:
+        joined, keys = sales, ["sale_id"]
+    else:
+        hot = hot_keys(sales, "sale_id", hot_sale_rows)
+        joined, keys = spread(sales, "sale_id", hot, salt_buckets), ["sale_id", SALT]
+        children = [replicate(child, "sale_id", hot, salt_buckets) for child in children]
+    for child in children:
+        joined = joined.join(child, keys, "left")
     return joined.select(
         "sale_id",
         "brand_id",

@@ -38,12 +38,13 @@ def large_input_planning(spark):
 
 def test_fact_shuffles_each_feed_once_on_sale_id(spark, large_input_planning):
     plan = plan_text(build.fact(RawTables(spark, data_dir("sf0.001"))))
-    sale_id_shuffles = re.findall(r"Arguments: hashpartitioning\(sale_id#\d+, \d+\)", plan)
+    sale_id_shuffles = re.findall(r"Arguments: hashpartitioning\(sale_id#\d+, _salt#\d+, \d+\)", plan)
     # Sales, two rebate feeds, accruals, sell-through and the per-sale returns.
     assert len(sale_id_shuffles) == 6
     assert plan.count("SortMergeJoin LeftOuter") == 5
-    # Brand master and sub-class totals are broadcast after their size check.
-    assert plan.count("BroadcastHashJoin LeftOuter") == 2
+    # The hot-key set (joined to all six inputs), brand master and sub-class
+    # totals are broadcast after their size checks.
+    assert plan.count("BroadcastHashJoin LeftOuter") == 8
     assert not any(node in plan for node in PYTHON_NODES + PAIRWISE_NODES)
 
 
