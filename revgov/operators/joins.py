@@ -63,10 +63,10 @@ def sale_components(
         sellthrough.select("sale_id", "units_sold_to_pharmacy"),
         returns_by_booking_month(returns),
     ]
-    if hot_sale_rows is None:
+    hot = None if hot_sale_rows is None else hot_keys(sales, "sale_id", hot_sale_rows)
+    if hot is None:
         joined, keys = sales, ["sale_id"]
     else:
-        hot = hot_keys(sales, "sale_id", hot_sale_rows)
         joined, keys = spread(sales, "sale_id", hot, salt_buckets), ["sale_id", SALT]
         children = [replicate(child, "sale_id", hot, salt_buckets) for child in children]
     for child in children:

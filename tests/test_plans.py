@@ -38,13 +38,28 @@ def large_input_planning(spark):
 
 def test_fact_shuffles_each_feed_once_on_sale_id(spark, large_input_planning):
     plan = plan_text(build.fact(RawTables(spark, data_dir("sf0.001"))))
-    sale_id_shuffles = re.findall(r"Arguments: hashpartitioning\(sale_id#\d+, _salt#\d+, \d+\)", plan)
+    sale_id_shuffles = re.findall(r"Arguments: hashpartitioning\(sale_id#\d+, \d+\)", plan)
     # Sales, two rebate feeds, accruals, sell-through and the per-sale returns.
     assert len(sale_id_shuffles) == 6
     assert plan.count("SortMergeJoin LeftOuter") == 5
-    # The hot-key set (joined to all six inputs), brand master and sub-class
-    # totals are broadcast after their size checks.
-    assert plan.count("BroadcastHashJoin LeftOuter") == 8
+    # Brand master and sub-class totals are broadcast after their size checks.
+    assert plan.count("BroadcastHashJoin LeftOuter") == 2
+    assert not any(node in plan for node in PYTHON_NODES + PAIRWISE_NODES)
+
+
+def test_split_hot_sales_keep_one_shuffle_per_feed(spark, large_input_planning):
+    from revgov.operators.joins import sale_components
+
+    t = RawTables(spark, data_dir("odd"))
+    plan = plan_text(sale_components(
+        t.sales, t.rebates_govt, t.rebates_commercial, t.chargebacks_accrual, t.returns, t.sellthrough,
+        hot_sale_rows=1, salt_buckets=4,
+    ))
+    salted_shuffles = re.findall(r"Arguments: hashpartitioning\(sale_id#\d+, _salt#\d+, \d+\)", plan)
+    assert len(salted_shuffles) == 6
+    assert plan.count("SortMergeJoin LeftOuter") == 5
+    # The hot-key set is broadcast to all six inputs.
+    assert plan.count("BroadcastHashJoin LeftOuter") == 6
     assert not any(node in plan for node in PYTHON_NODES + PAIRWISE_NODES)
 
 

@@ -38,3 +38,15 @@ def test_a_sale_copied_many_times_is_split(spark, scratch):
     split = components(t, hot_sale_rows=10, salt_buckets=8)
     assert rows(split) == rows(plain)
     assert split.where("sale_id = 'w1'").count() == 120
+
+
+def test_hot_keys_are_exactly_the_ids_over_the_threshold(spark):
+    from pyspark.sql import functions as F
+
+    from revgov.operators.skew import hot_keys
+
+    sales = RawTables(spark, data_dir("odd")).sales
+    assert hot_keys(sales, "sale_id", sales.count()) is None
+    found = {r.sale_id for r in hot_keys(sales, "sale_id", 1).collect()}
+    repeated = {r.sale_id for r in sales.groupBy("sale_id").count().where(F.col("count") > 1).collect()}
+    assert found == repeated and found
