@@ -9,6 +9,7 @@ list or a one-column DataFrame of names, which is joined, not collected.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,16 +22,29 @@ from revgov.operators.sizing import broadcast_if_small
 BrandSelection = Sequence[str] | DataFrame
 
 
+# Selections already size-checked, for as long as the selection object lives,
+# so a job that filters twice by one selection counts it once.
+_CHECKED_SELECTIONS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
+def _picked_names(brands: DataFrame) -> DataFrame:
+    picked = _CHECKED_SELECTIONS.get(brands)
+    if picked is None:
+        names = brands.select(F.col(brands.columns[0]).alias("_picked_brand")).where(
+            F.col("_picked_brand").isNotNull()
+        ).distinct()
+        picked = broadcast_if_small(names)
+        _CHECKED_SELECTIONS[brands] = picked
+    return picked
+
+
 def filter_brands(rows: DataFrame, brands: BrandSelection) -> DataFrame:
     """Rows whose ``brand_name`` is in the selection; an empty one keeps nothing.
 
     NULL names never match. Repeated rows are kept.
     """
     if isinstance(brands, DataFrame):
-        names = brands.select(F.col(brands.columns[0]).alias("_picked_brand")).where(
-            F.col("_picked_brand").isNotNull()
-        ).distinct()
-        picked = broadcast_if_small(names)
+        picked = _picked_names(brands)
         return rows.join(picked, rows["brand_name"] == picked["_picked_brand"], "left_semi")
     names = [str(n) for n in brands]
     if not names:
