@@ -10,16 +10,24 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; it must be set."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A cluster must name one. A local session without it gets a new temporary
+    folder, which it keeps for later calls.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored tables")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored tables")
+        base = tempfile.mkdtemp(prefix="revgov-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
