@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revgov.llm import language_id, line_dedup, mixing, near_dedup, packing
 from revgov.llm.queries import first_half, vocabulary
-from revgov.llm.storage import stored
+from revgov.llm.storage import per_document, stored
 
 #: Columns of a table of documents.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -35,13 +35,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     """Keep one document of each group of near-duplicates."""
     groups = stored(near_dedup.near_duplicates(docs), "groups")
     gone = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(COLUMNS)
+    return docs.join(per_document(gone), "doc_id", "left_anti").select(COLUMNS)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents so that sources reach their weights; one taken twice comes twice."""
     copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.select(COLUMNS).join(stored(copies.where("copies > 0"), "copies"), F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    taken = docs.select(COLUMNS).join(per_document(stored(copies.where("copies > 0"), "copies")), F.col("doc_id").eqNullSafe(F.col("taken_id")))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(COLUMNS)
 
 

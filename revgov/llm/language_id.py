@@ -153,8 +153,8 @@ def _fit(
         for low, size in zip(starts.tolist(), sizes.tolist(), strict=True):
             bucket, count = np.unique(grams[:, low : low + size], return_counts=True)
             # The last entry is the constant term.
-            value = np.append(100 * count / (LONGEST * size) * idf[bucket], 1.0)
-            examples.append((np.append(bucket.astype(np.int64), BUCKETS), value))
+            value = np.append(100 * count / (LONGEST * size) * idf[bucket], 1.0).astype(np.float32)
+            examples.append((np.append(bucket.astype(np.int32), BUCKETS), value))
     for _ in range(rounds):
         for k, (bucket, value) in enumerate(examples):
             if k % 5 == 0:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revgov.llm.cuckoo import CuckooFilter
-from revgov.llm.storage import stored
+from revgov.llm.storage import per_document, stored
 from revgov.llm.text import WHITE_SPACE
 
 #: Number of shards; each update rewrites those that it touches.
@@ -103,7 +103,7 @@ def drop_repeated_lines(docs: DataFrame, known: Column, least: int = 40, documen
     drops = held.join(last, "line").where("doc_id < last").groupBy("doc_id").agg(F.collect_set("line").alias("dropped_lines"))
     drops = stored(drops.withColumnRenamed("doc_id", "dropped_id"), "drops")
     names = docs.columns
-    found = docs.join(drops, docs["doc_id"].cast("long") == drops["dropped_id"], "left").drop("dropped_id")
+    found = docs.join(per_document(drops), docs["doc_id"].cast("long") == drops["dropped_id"], "left").drop("dropped_id")
     schema = docs.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
     text_at = names.index("text")
 

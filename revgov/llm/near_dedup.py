@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revgov.llm.graph import components
-from revgov.llm.storage import stored
+from revgov.llm.storage import per_document, stored
 from revgov.llm.text import constants, mix, shingle_sets, slices
 
 #: Minhashes in a band. A table's key joins two bands.
@@ -165,7 +165,7 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
                     names=["node", "cluster", "blocks", "shingles"],
                 )
 
-    members = docs.withColumnRenamed("doc_id", "node").join(clusters, "node").select("node", "cluster", "blocks", "text")
+    members = docs.withColumnRenamed("doc_id", "node").join(per_document(clusters), "node").select("node", "cluster", "blocks", "text")
     members = members.mapInArrow(sets, "node long, cluster long, blocks long, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     members = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

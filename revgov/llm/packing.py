@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revgov.llm.checksums import with_ids_crc32
-from revgov.llm.storage import stored
+from revgov.llm.storage import per_document, stored
 from revgov.llm.text import slices
 from revgov.llm.token_files import id_lists, with_end
 from revgov.llm.tokens import encoder
@@ -40,7 +40,7 @@ def packed_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: in
     """
     pieces = _pieces(docs, vocabulary, end_id, capacity)
     places = pack(pieces.select("piece_id", "length"), capacity)
-    return pieces.join(places, "piece_id").drop("piece_id")
+    return pieces.join(per_document(places), "piece_id").drop("piece_id")
 
 
 def packed_summary(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096) -> DataFrame:

@@ -23,3 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def per_document(decisions: DataFrame) -> DataFrame:
+    """Mark one side of a join with whole documents.
+
+    Decisions about documents grow with them, so they are never broadcast: both
+    sides are shuffled at every size, and Spark can split a frequent key.
+    """
+    return decisions.hint("merge")

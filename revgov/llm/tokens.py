@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from revgov.llm.text import find_words, slices
 
 #: Words whose ids a worker keeps before it starts afresh.
-KEPT_WORDS = 4_000_000
+KEPT_WORDS = 2_000_000
 #: New words that are encoded in one call.
 TOGETHER = 256
 
@@ -38,7 +38,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows in turn, and how many each row has; null has none."""
         ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for _, part in slices(texts, 1 << 22):
+        for _, part in slices(texts, 1 << 21):
             # A text that may hold a special token's string is encoded as it is.
             marked = pc.fill_null(pc.match_substring(part, "<|"), False)
             if not pc.any(marked).as_py():
