@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_EXACT = "decimal(38,4)"
+
+
 def z(column: Column | str) -> Column:
     """The value, or 0 when it is NULL or its row was not matched."""
     return F.coalesce(_col(column), F.lit(0))
@@ -21,20 +24,21 @@ def z(column: Column | str) -> Column:
 def div_round(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """``numerator / denominator`` rounded half away from zero to ``places``.
 
-    The quotient is computed with an integral division and its remainder, so
-    the rounding decision is exact for decimals and integers of any size that
-    Spark can hold; there is no intermediate rounding to a fixed scale. The
+    Operands have up to 4 decimal places. The quotient is computed as a whole
+    number and a remainder, so the rounding decision is exact for scaled
+    quotients of up to 32 digits. The
     result is a DECIMAL(38, places); it is NULL when the denominator is 0 or
     NULL, or when the numerator is NULL.
     """
     if places < 0:
         raise ValueError("places must be 0 or more")
-    n, d = _col(numerator), _col(denominator)
+    n, d = _col(numerator).cast(_EXACT), _col(denominator).cast(_EXACT)
     scaled = F.abs(n) * F.lit(10**places)
     # A zero divisor becomes NULL before dividing, so no branch can raise.
     den = F.abs(F.when(d != 0, d))
-    whole = F.call_function("div", scaled, den)
-    remainder = scaled - whole * den
+    # Without the remainder the quotient is a whole number, so dividing is exact.
+    remainder = scaled % den
+    whole = ((scaled - remainder) / den).cast("decimal(38,0)")
     magnitude = whole + F.when(remainder * 2 >= den, F.lit(1)).otherwise(F.lit(0))
     signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
     value = signed.cast("decimal(38,0)")

@@ -167,20 +167,29 @@ def chargeback_claim_lag(receipts: DataFrame) -> DataFrame:
     )
 
 
-def rebate_rate_drift(fact: DataFrame, contract_terms: DataFrame) -> DataFrame:
+def rebate_rate_drift(
+    sales: DataFrame, rebates_govt: DataFrame, rebates_commercial: DataFrame, accruals: DataFrame, contract_terms: DataFrame
+) -> DataFrame:
     """Deduction rates actually booked against the brand's contract rates.
 
     Per brand and month, over sales with positive gross revenue: each
     deduction's effective rate is 100 x its sum / gross revenue (a ratio of
-    sums, unrounded), beside the contract rate as a percentage. Brands without
+    sums, unrounded), beside the contract rate as a percentage. A sale's gross
+    revenue counts once and all its deductions count, also a second rebate on
+    the same sale; repeated rows with the same id count once. Brands without
     contract terms get NULL contract rates.
     """
-    sold = fact.where(F.col("gross_revenue") > 0)
+
+    def per_sale(feed: DataFrame, row_id: str, amount: str, name: str) -> DataFrame:
+        return feed.groupBy(row_id, "sale_id").agg(F.max(amount).alias(name)).groupBy("sale_id").agg(F.sum(name).alias(name))
+
+    sold = sales.where(F.col("gross_revenue") > 0)
+    sold = sold.groupBy("sale_id", "brand_id", "sale_month").agg(F.max("gross_revenue").alias("gross_revenue"))
+    sold = sold.join(per_sale(rebates_govt, "rebate_id", "govt_rebate_amount", "_govt"), "sale_id", "left")
+    sold = sold.join(per_sale(rebates_commercial, "rebate_id", "commercial_rebate_amount", "_comm"), "sale_id", "left")
+    sold = sold.join(per_sale(accruals, "accrual_id", "chargeback_accrued", "_cback"), "sale_id", "left")
     sums = sold.groupBy("brand_id", "sale_month").agg(
-        F.sum("gross_revenue").cast(MONEY_SUM).alias("gross_revenue"),
-        F.sum("govt_rebate_amount").alias("_govt"),
-        F.sum("commercial_rebate_amount").alias("_comm"),
-        F.sum("chargeback_accrued").alias("_cback"),
+        F.sum("gross_revenue").cast(MONEY_SUM).alias("gross_revenue"), *(F.sum(z(c)).alias(c) for c in ("_govt", "_comm", "_cback"))
     )
     terms = broadcast_if_small(contract_terms.select("brand_id", "govt_pct", "comm_pct", "cback_pct"))
     rows = sums.join(terms, "brand_id", "left")

@@ -169,11 +169,13 @@ def run_check_suite(suite: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def ledger_coverage_gaps(fact: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Cells on only one side of the reconciliation, which it cannot check.
+    """Cells that the reconciliation cannot check.
 
     A full outer join of governed net revenue per cell with the ledger rows:
-    ``side`` is 'ledger_only' for ledger rows without governed revenue and
-    'governed_only' for governed cells the ledger lacks. Together with
+    ``side`` is 'ledger_only' for ledger rows without a governed cell,
+    'governed_only' for governed cells the ledger lacks, and 'no_basis' for cells
+    on both sides whose ledger figure is NULL, zero or negative or whose
+    governed figure is NULL. Together with
     :func:`reconcile_with_ledger` every cell is either compared or listed.
     """
     governed = net_revenue_by_ledger_grain(fact).select(
@@ -192,11 +194,12 @@ def ledger_coverage_gaps(fact: DataFrame, ledger: DataFrame) -> DataFrame:
     joined = governed.join(booked, same_cell, "full_outer")
     ledger_only = F.col("_g_brand").isNull() & F.col("_g_country").isNull() & F.col("_g_month").isNull()
     governed_only = F.col("_l_brand").isNull() & F.col("_l_country").isNull() & F.col("_l_month").isNull()
-    return joined.where(ledger_only | governed_only).select(
+    no_basis = ~F.coalesce(F.col("gl_net_revenue") > 0, F.lit(False)) | F.col("governed_net_revenue").isNull()
+    return joined.where(ledger_only | governed_only | no_basis).select(
         F.coalesce("_g_brand", "_l_brand").alias("brand_id"),
         F.coalesce("_g_country", "_l_country").alias("country_id"),
         F.coalesce("_g_month", "_l_month").alias("month"),
-        F.when(ledger_only, F.lit("ledger_only")).otherwise(F.lit("governed_only")).alias("side"),
+        F.when(ledger_only, F.lit("ledger_only")).when(governed_only, F.lit("governed_only")).otherwise(F.lit("no_basis")).alias("side"),
         "governed_net_revenue",
         "gl_net_revenue",
     )

@@ -244,8 +244,9 @@ def gross_to_net_waterfall(fact: DataFrame) -> DataFrame:
 
     Steps run from gross revenue through each deduction (negative amounts) to
     net revenue; ``running_total`` is what remains after the step, so the
-    last two steps agree. Sales with unknown gross revenue have no governed
-    net revenue and are left out, which keeps every bridge balanced.
+    last two steps agree. Figures are those of the governed fact, in which a sale
+    counts once for each of its rebate rows. Sales with unknown gross revenue
+    have no governed net revenue and are left out, so every bridge balances.
     """
     known = fact.where(F.col("gross_revenue").isNotNull())
     sums = known.groupBy("brand_id", "sale_month").agg(
@@ -272,9 +273,12 @@ def gross_to_net_waterfall(fact: DataFrame) -> DataFrame:
 def divergence_by_brand(divergence: DataFrame) -> DataFrame:
     """Per brand and scenario: mean and largest spread, and sales with a spread.
 
-    Means are exact means of the known spreads, rounded half away from zero
-    to 1 place; NULL when a brand has no known spread for the scenario.
+    A sale counts once, with its largest spread, however many rows it has. Means
+    are exact means of the known spreads, rounded half away from zero to 1
+    place; NULL when a brand has no known spread for the scenario.
     """
+    spreads = [F.max(column).alias(column) for column in SCENARIO_SPREADS.values()]
+    sales = divergence.groupBy("brand_id", "sale_id").agg(F.max("brand_name").alias("brand_name"), *spreads)
     aggs = []
     for i, column in enumerate(SCENARIO_SPREADS.values()):
         exact = F.col(column).cast("decimal(20,1)")
@@ -283,7 +287,7 @@ def divergence_by_brand(divergence: DataFrame) -> DataFrame:
             F.max(exact).alias(f"_max{i}"),
             F.count(exact).alias(f"_n{i}"),
         ]
-    per_brand = divergence.groupBy("brand_id").agg(F.max("brand_name").alias("brand_name"), *aggs)
+    per_brand = sales.groupBy("brand_id").agg(F.max("brand_name").alias("brand_name"), *aggs)
     scenarios = F.explode(F.array(*[
         F.struct(
             F.lit(name).alias("scenario"), F.col(f"_avg{i}").alias("avg"), F.col(f"_max{i}").alias("max"),

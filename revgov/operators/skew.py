@@ -27,10 +27,9 @@ def hot_keys(rows: DataFrame, key: str, threshold: int) -> DataFrame | None:
     """Keys with more than ``threshold`` rows, broadcast when provably few.
 
     There can be at most (row count / threshold) of them. Returns None when
-    the whole input has at most ``threshold`` rows, so no key can be hot; that
-    bounded count reads at most ``threshold + 1`` rows.
+    the whole input has at most ``threshold`` rows, so no key can be hot.
     """
-    if rows.limit(threshold + 1).count() <= threshold:
+    if rows.count() <= threshold:
         return None
     counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold)
     return broadcast_if_small(counted.select(key, F.lit(True).alias("_hot")))

@@ -500,7 +500,7 @@ def reconcile_with_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cells present on only one side of the ledger reconciliation."""
+    """Cells that the ledger reconciliation cannot compare, with the reason."""
     return checks.ledger_coverage_gaps(build.fact(_tables(spark, source_dir)), _ledger(spark, source_dir))
 
 
@@ -560,7 +560,9 @@ def inventory_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
 def rebate_rate_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booked deduction rates against contract rates, per brand and month."""
     t = _tables(spark, source_dir)
-    return accounting.rebate_rate_drift(build.fact(t), t.contract_terms)
+    return accounting.rebate_rate_drift(
+        t.sales, t.rebates_govt, t.rebates_commercial, t.chargebacks_accrual, t.contract_terms
+    )
 
 
 def ledger_extract(spark: SparkSession, source_dir: str) -> DataFrame:

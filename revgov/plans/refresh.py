@@ -29,10 +29,11 @@ from revgov.operators.governed import FACT_COLUMNS, FACT_SCHEMA
 from revgov.operators.sizing import broadcast_if_small
 from revgov.plans import build
 from revgov.schemas import MONEY_SUM
-from revgov.sources.partitioned import PartitionedTable
+from revgov.sources.partitioned import PartitionedTable, path_exists
 from revgov.sources.tables import RawTables
 
-_LOG_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampType())])
+# Cut-offs are kept as ISO text: JSON timestamps lose the microseconds.
+_LOG_SCHEMA = T.StructType([T.StructField("cutoff", T.StringType())])
 
 
 class CutoffLog:
@@ -43,15 +44,13 @@ class CutoffLog:
         self.commits = f"{store_dir}/_commits"
 
     def last_cutoff(self) -> dt.datetime | None:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.commits).collect()
-        except Exception:
+        if not path_exists(self.spark, self.commits):
             return None
-        cutoffs = [r.cutoff for r in rows if r.cutoff is not None]
-        return max(cutoffs) if cutoffs else None
+        rows = self.spark.read.schema(_LOG_SCHEMA).json(self.commits).collect()
+        return max((dt.datetime.fromisoformat(r.cutoff) for r in rows if r.cutoff), default=None)
 
     def commit(self, cutoff: dt.datetime) -> None:
-        self.spark.createDataFrame([(cutoff,)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.commits)
+        self.spark.createDataFrame([(_token(cutoff),)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.commits)
 
 
 def _token(cutoff: dt.datetime) -> str:

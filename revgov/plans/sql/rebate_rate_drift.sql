@@ -1,74 +1,30 @@
 -- rebate rate drift: reference result over the raw input tables.
-WITH ret AS (
-    SELECT sale_id,
-           SUM(return_value) AS total_return_value,
-           CAST(SUM(return_units) AS BIGINT) AS total_return_units
-    FROM raw_returns
-    GROUP BY sale_id
+WITH sold AS (
+    SELECT sale_id, brand_id, sale_month, MAX(gross_revenue) AS gross
+    FROM raw_sales WHERE gross_revenue > 0 GROUP BY sale_id, brand_id, sale_month
 ),
-jsc AS (
-    SELECT s.sale_id, s.brand_id, s.country_id, s.sale_month, s.gross_revenue,
-           s.paid_units_shipped, s.free_sample_units_shipped, s.net_price_per_unit,
-           CAST(COALESCE(g.govt_rebate_amount, 0) AS DECIMAL(18,2)) AS govt_rebate,
-           CAST(COALESCE(c.commercial_rebate_amount, 0) AS DECIMAL(18,2)) AS commercial_rebate,
-           CAST(COALESCE(a.chargeback_accrued, 0) AS DECIMAL(18,2)) AS chargeback_accrual,
-           CAST(COALESCE(r.total_return_value, 0) AS DECIMAL(38,2)) AS returns_on_booking_month,
-           CAST(COALESCE(r.total_return_units, 0) AS BIGINT) AS return_units,
-           COALESCE(st.units_sold_to_pharmacy, s.paid_units_shipped) AS sellthrough_units
-    FROM raw_sales s
-    LEFT JOIN raw_rebates_govt g ON g.sale_id = s.sale_id
-    LEFT JOIN raw_rebates_commercial c ON c.sale_id = s.sale_id
-    LEFT JOIN raw_chargebacks_accrual a ON a.sale_id = s.sale_id
-    LEFT JOIN raw_distributor_sellthrough st ON st.sale_id = s.sale_id
-    LEFT JOIN ret r ON r.sale_id = s.sale_id
+govt AS (
+    SELECT sale_id, SUM(amount) AS amount
+    FROM (SELECT rebate_id, sale_id, MAX(govt_rebate_amount) AS amount FROM raw_rebates_govt GROUP BY rebate_id, sale_id) GROUP BY sale_id
 ),
-sub AS (
-    SELECT therapeutic_class, sub_class AS molecule_sub_class, country_id, month,
-           CAST(SUM(total_units) AS BIGINT) AS sub_class_total_units,
-           CAST(SUM(CASE WHEN is_branded THEN total_units ELSE 0 END) AS BIGINT) AS branded_only_total_units
-    FROM raw_market_units
-    GROUP BY therapeutic_class, sub_class, country_id, month
+comm AS (
+    SELECT sale_id, SUM(amount) AS amount
+    FROM (SELECT rebate_id, sale_id, MAX(commercial_rebate_amount) AS amount FROM raw_rebates_commercial GROUP BY rebate_id, sale_id) GROUP BY sale_id
 ),
-g2n AS (
-    SELECT j.*,
-           CAST(j.govt_rebate + j.commercial_rebate + j.chargeback_accrual + j.returns_on_booking_month
-                AS DECIMAL(38,2)) AS total_deductions,
-           CAST(j.gross_revenue - (j.govt_rebate + j.commercial_rebate + j.chargeback_accrual
-                + j.returns_on_booking_month) AS DECIMAL(38,2)) AS net_revenue
-    FROM jsc j
-),
-fct AS (
-    SELECT x.sale_id, x.brand_id, x.country_id, x.sale_month,
-           x.paid_units_shipped AS units_sold,
-           x.free_sample_units_shipped AS free_sample_units,
-           x.sellthrough_units AS units_sellthrough,
-           x.gross_revenue, x.net_price_per_unit,
-           x.govt_rebate AS govt_rebate_amount,
-           x.commercial_rebate AS commercial_rebate_amount,
-           x.chargeback_accrual AS chargeback_accrued,
-           x.returns_on_booking_month, x.return_units, x.net_revenue, x.total_deductions,
-           b.brand_name, b.therapeutic_class, b.sub_class,
-           CAST(COALESCE(m.sub_class_total_units, 0) AS BIGINT) AS sub_class_total_units,
-           CAST(COALESCE(m.branded_only_total_units, 0) AS BIGINT) AS branded_only_total_units,
-           CAST((CASE WHEN (COALESCE(m.sub_class_total_units, 0)) IS NULL OR (COALESCE(m.sub_class_total_units, 0)) = 0 OR (x.paid_units_shipped) IS NULL THEN NULL ELSE CAST(sign(CAST((x.paid_units_shipped) AS HUGEINT)) * sign(CAST((COALESCE(m.sub_class_total_units, 0)) AS HUGEINT)) * ((2 * abs(CAST((x.paid_units_shipped) AS HUGEINT)) * 10000 + abs(CAST((COALESCE(m.sub_class_total_units, 0)) AS HUGEINT))) // (2 * abs(CAST((COALESCE(m.sub_class_total_units, 0)) AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 END) AS DOUBLE) AS market_share_pct_sub_class,
-           CAST((CASE WHEN (COALESCE(m.branded_only_total_units, 0)) IS NULL OR (COALESCE(m.branded_only_total_units, 0)) = 0 OR (x.paid_units_shipped) IS NULL THEN NULL ELSE CAST(sign(CAST((x.paid_units_shipped) AS HUGEINT)) * sign(CAST((COALESCE(m.branded_only_total_units, 0)) AS HUGEINT)) * ((2 * abs(CAST((x.paid_units_shipped) AS HUGEINT)) * 10000 + abs(CAST((COALESCE(m.branded_only_total_units, 0)) AS HUGEINT))) // (2 * abs(CAST((COALESCE(m.branded_only_total_units, 0)) AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 END) AS DOUBLE) AS market_share_pct_branded_only,
-           CAST((CASE WHEN (x.gross_revenue) IS NULL OR (x.gross_revenue) = 0 OR (x.net_revenue) IS NULL THEN NULL ELSE CAST(sign(CAST((x.net_revenue) * 100 AS HUGEINT)) * sign(CAST((x.gross_revenue) * 100 AS HUGEINT)) * ((2 * abs(CAST((x.net_revenue) * 100 AS HUGEINT)) * 10000 + abs(CAST((x.gross_revenue) * 100 AS HUGEINT))) // (2 * abs(CAST((x.gross_revenue) * 100 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01 END) AS DOUBLE) AS net_revenue_margin_pct
-    FROM g2n x
-    LEFT JOIN brand_lookup b ON b.brand_id = x.brand_id
-    LEFT JOIN sub m
-      ON m.therapeutic_class = b.therapeutic_class AND m.molecule_sub_class = b.sub_class
-     AND m.country_id = x.country_id AND m.month = x.sale_month
-),
-sums AS (
-    SELECT brand_id, sale_month, SUM(gross_revenue) AS gross_revenue, SUM(govt_rebate_amount) AS govt,
-           SUM(commercial_rebate_amount) AS comm, SUM(chargeback_accrued) AS cback
-    FROM fct WHERE gross_revenue > 0 GROUP BY brand_id, sale_month
+cback AS (
+    SELECT sale_id, SUM(amount) AS amount
+    FROM (SELECT accrual_id, sale_id, MAX(chargeback_accrued) AS amount FROM raw_chargebacks_accrual GROUP BY accrual_id, sale_id) GROUP BY sale_id
 )
-SELECT s.brand_id, s.sale_month, s.gross_revenue,
-       CAST(s.govt * 100 AS DOUBLE) / CAST(s.gross_revenue AS DOUBLE) AS effective_govt_pct,
-       CAST(t.govt_pct * 100 AS DOUBLE) AS contract_govt_pct,
-       CAST(s.comm * 100 AS DOUBLE) / CAST(s.gross_revenue AS DOUBLE) AS effective_commercial_pct,
-       CAST(t.comm_pct * 100 AS DOUBLE) AS contract_commercial_pct,
-       CAST(s.cback * 100 AS DOUBLE) / CAST(s.gross_revenue AS DOUBLE) AS effective_chargeback_pct,
-       CAST(t.cback_pct * 100 AS DOUBLE) AS contract_chargeback_pct
-FROM sums s LEFT JOIN contract_terms t ON t.brand_id = s.brand_id
+SELECT s.brand_id, s.sale_month, CAST(SUM(gross) AS DECIMAL(38,2)) AS gross_revenue,
+       CAST(SUM(COALESCE(govt.amount, 0)) * 100 AS DOUBLE) / CAST(SUM(gross) AS DOUBLE) AS effective_govt_pct,
+       CAST(ANY_VALUE(t.govt_pct) * 100 AS DOUBLE) AS contract_govt_pct,
+       CAST(SUM(COALESCE(comm.amount, 0)) * 100 AS DOUBLE) / CAST(SUM(gross) AS DOUBLE) AS effective_commercial_pct,
+       CAST(ANY_VALUE(t.comm_pct) * 100 AS DOUBLE) AS contract_commercial_pct,
+       CAST(SUM(COALESCE(cback.amount, 0)) * 100 AS DOUBLE) / CAST(SUM(gross) AS DOUBLE) AS effective_chargeback_pct,
+       CAST(ANY_VALUE(t.cback_pct) * 100 AS DOUBLE) AS contract_chargeback_pct
+FROM sold s
+LEFT JOIN govt ON govt.sale_id = s.sale_id
+LEFT JOIN comm ON comm.sale_id = s.sale_id
+LEFT JOIN cback ON cback.sale_id = s.sale_id
+LEFT JOIN contract_terms t ON t.brand_id = s.brand_id
+GROUP BY s.brand_id, s.sale_month
