@@ -9,6 +9,8 @@ Spark session comes from the launcher's configuration.
     python -m revgov refresh-chargebacks  --input DIR --store DIR --cutoff 2026-01-31T00:00:00
     python -m revgov stream-chargebacks   --input DIR --output DIR --checkpoint DIR
     python -m revgov stream-returns       --input DIR --output DIR --checkpoint DIR
+    python -m revgov dashboard SCENARIO --store DIR [--brand NAME]... --output DIR
+    python -m revgov metrics METRIC... --store DIR [--by DIMENSION]... [--grain month] [--where SQL] --output DIR
     python -m revgov query NAME --input DIR --output DIR   (writes the result as Parquet)
 """
 
@@ -22,7 +24,10 @@ from pyspark.sql import SparkSession
 
 from revgov import streaming
 from revgov.operators import checks
+from revgov.functions import GRAINS
+from revgov.operators.metrics import DIMENSIONS, METRICS, query_metrics
 from revgov.plans import build, jobs, refresh
+from revgov.plans.dashboard import PAGES, Marts
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,6 +49,18 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--input", required=True)
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint", required=True)
+    p = sub.add_parser("dashboard", help="one scenario's panels from the published tables")
+    p.add_argument("scenario", choices=PAGES)
+    p.add_argument("--store", required=True, help="the folder that build wrote")
+    p.add_argument("--brand", action="append", help="a brand name; all brands without it")
+    p.add_argument("--output", required=True)
+    p = sub.add_parser("metrics", help="named metrics from the published fact")
+    p.add_argument("metric", nargs="+", choices=METRICS)
+    p.add_argument("--store", required=True, help="the folder that build wrote")
+    p.add_argument("--by", action="append", default=[], choices=DIMENSIONS)
+    p.add_argument("--grain", choices=GRAINS)
+    p.add_argument("--where", help="an SQL condition on the fact's columns")
+    p.add_argument("--output", required=True)
     p = sub.add_parser("query", help="run one named query and store its result")
     p.add_argument("name")
     p.add_argument("--input", required=True)
@@ -72,6 +89,13 @@ def main(argv: list[str] | None = None) -> int:
         streaming.stream_chargebacks_by_receipt_month(spark, args.input, args.output, args.checkpoint)
     elif args.command == "stream-returns":
         streaming.stream_returns_by_return_month(spark, args.input, args.output, args.checkpoint)
+    elif args.command == "dashboard":
+        page = Marts(spark, args.store).page(args.scenario, args.brand)
+        for panel, rows in page._asdict().items():
+            rows.write.mode("overwrite").parquet(f"{args.output}/{panel}")
+    elif args.command == "metrics":
+        rows = query_metrics(Marts(spark, args.store).fact, args.metric, args.by, args.grain, args.where)
+        rows.write.mode("overwrite").parquet(args.output)
     elif args.command == "query":
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_") or not callable(job):

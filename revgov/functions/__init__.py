@@ -5,7 +5,7 @@ code generation; none of them is a Python UDF.
 """
 
 from revgov.functions.numeric import div_round, pct, z, to_double, round_money
-from revgov.functions.periods import period_start, month_text, GRAINS
+from revgov.functions.periods import period_start, month_index, month_text, utc_date, GRAINS
 
 __all__ = [
     "div_round",
@@ -14,6 +14,8 @@ __all__ = [
     "to_double",
     "round_money",
     "period_start",
+    "month_index",
     "month_text",
+    "utc_date",
     "GRAINS",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revgov.functions import round_money, z
+from revgov.functions import month_index, round_money, utc_date, z
 from revgov.operators.sizing import broadcast_if_small
 from revgov.schemas import MONEY_SUM
 
@@ -56,25 +56,27 @@ def value_units(sales: DataFrame, returns: DataFrame, contract_terms: DataFrame)
     )
 
 
-def accrue_deductions(sales: DataFrame, contract_terms: DataFrame) -> DataFrame:
-    """Government, commercial and chargeback accruals: gross x contract rate.
+def with_contract_accruals(sales: DataFrame, contract_terms: DataFrame) -> DataFrame:
+    """Sales with their three accruals at contract rates: gross x rate.
 
     Each is rounded half away from zero to 2 places from the exact product;
     all three are NULL when gross is NULL or the brand has no terms.
     """
     terms = broadcast_if_small(contract_terms.select("brand_id", "govt_pct", "comm_pct", "cback_pct"))
-    rows = sales.select("sale_id", "brand_id", "gross_revenue").join(terms, "brand_id", "left")
     gross = F.col("gross_revenue")
-    return rows.select(
-        "sale_id",
-        "brand_id",
-        "gross_revenue",
+    return sales.join(terms, "brand_id", "left").select(
+        *sales.columns,
         round_money(gross * F.col("govt_pct"), 2).alias("govt_rebate_accrued"),
         round_money(gross * F.col("comm_pct"), 2).alias("commercial_rebate_accrued"),
         round_money(gross * F.col("cback_pct"), 2).alias("chargeback_accrued"),
     )
 
 
+def accrue_deductions(sales: DataFrame, contract_terms: DataFrame) -> DataFrame:
+    """Government, commercial and chargeback accruals of each sale."""
+    return with_contract_accruals(sales.select("sale_id", "brand_id", "gross_revenue"), contract_terms)
+
+
 def post_with_lag(accruals: DataFrame, lag_months: int | str) -> DataFrame:
     """Each accrual posted ``lag_months`` whole months after its sale month.
 
@@ -147,20 +149,16 @@ def ledger_extract(fact: DataFrame) -> DataFrame:
     )
 
 
-def _month_index(column: F.Column) -> F.Column:
-    return F.year(column) * 12 + F.month(column)
-
-
 def chargeback_claim_lag(receipts: DataFrame) -> DataFrame:
     """Claims per country by months from sale to receipt and receipt to load.
 
     ``lag_months`` counts whole months from the original sale month to the
     receipt month; ``load_delay_months`` from the receipt month to the month
-    the claim was loaded (in the session time zone). The profile sizes how
+    the claim was loaded (in UTC). The profile sizes how
     far back an incremental refresh must look.
     """
-    lag = (_month_index(F.col("receipt_month")) - _month_index(F.col("original_sale_month"))).alias("lag_months")
-    delay = (_month_index(F.col("loaded_at")) - _month_index(F.col("receipt_month"))).alias("load_delay_months")
+    lag = (month_index("receipt_month") - month_index("original_sale_month")).alias("lag_months")
+    delay = (month_index(utc_date("loaded_at")) - month_index("receipt_month")).alias("load_delay_months")
     return receipts.groupBy("country_id", lag, delay).agg(
         F.count(F.lit(1)).alias("n_claims"),
         F.sum("chargeback_actual").cast(MONEY_SUM).alias("claim_value"),

@@ -153,29 +153,17 @@ def attach_cell_totals(rows: DataFrame, totals: DataFrame, month_column: str, va
 def event_period_totals(chargebacks_by_month: DataFrame, returns_by_month: DataFrame) -> DataFrame:
     """Claims received and returns come back per cell, in one table.
 
-    A full outer join of the two per-cell aggregates on brand, country and
-    month, so sales need a single cell-level join (which AQE can split when
-    one cell is very large) instead of two chained ones.
+    Both per-cell aggregates are stacked and grouped once more by brand, country
+    and month, so sales need a single cell-level join, which AQE can split when
+    one cell is very large. As each cell has one row, Spark leaves out the join,
+    and with it the claims, for requests that use neither total.
     """
-    claims = chargebacks_by_month.select(
-        F.col("brand_id").alias("_c_brand"), F.col("country_id").alias("_c_country"),
-        F.col("cash_month").alias("_c_month"), "chargeback_cash_this_month",
-    )
-    returned = returns_by_month.select(
-        F.col("brand_id").alias("_r_brand"), F.col("country_id").alias("_r_country"),
-        F.col("return_month").alias("_r_month"), "return_value_received_this_month",
-    )
-    same_cell = (
-        (claims["_c_brand"] == returned["_r_brand"])
-        & (claims["_c_country"] == returned["_r_country"])
-        & (claims["_c_month"] == returned["_r_month"])
-    )
-    return claims.join(returned, same_cell, "full_outer").select(
-        F.coalesce("_c_brand", "_r_brand").alias("brand_id"),
-        F.coalesce("_c_country", "_r_country").alias("country_id"),
-        F.coalesce("_c_month", "_r_month").alias("month"),
-        "chargeback_cash_this_month",
-        "return_value_received_this_month",
+    claims = chargebacks_by_month.withColumnRenamed("cash_month", "month")
+    returned = returns_by_month.withColumnRenamed("return_month", "month")
+    both = claims.unionByName(returned, allowMissingColumns=True)
+    return both.groupBy("brand_id", "country_id", "month").agg(
+        F.max("chargeback_cash_this_month").alias("chargeback_cash_this_month"),
+        F.max("return_value_received_this_month").alias("return_value_received_this_month"),
     )
 
 

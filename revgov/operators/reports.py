@@ -46,7 +46,7 @@ def filter_brands(rows: DataFrame, brands: BrandSelection) -> DataFrame:
     if isinstance(brands, DataFrame):
         picked = _picked_names(brands)
         return rows.join(picked, rows["brand_name"] == picked["_picked_brand"], "left_semi")
-    names = [str(n) for n in brands]
+    names = [n for n in brands if n is not None]
     if not names:
         return rows.where(F.lit(False))
     return rows.where(F.col("brand_name").isin(names))

@@ -7,6 +7,8 @@ from the stored copy, so the six per-sale joins run once per build.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +30,16 @@ from revgov.operators.joins import (
     join_governed_values,
     sale_components,
 )
+from revgov.operators.publishing import failed_checks
 from revgov.operators.reports import BrandSelection, filter_brands, report_order
-from revgov.plans.storage import store_table
+from revgov.operators.sizing import broadcast_if_small
+from revgov.plans.storage import store, store_table
 from revgov.sources.catalog import publish_views
 from revgov.sources.ledger import load_ledger
 from revgov.sources.tables import RawTables, table_path
 
+log = logging.getLogger("revgov.build")
+
 SPINE_START = dt.date(2024, 1, 1)
 SPINE_END = dt.date(2025, 12, 31)
 
@@ -55,6 +61,18 @@ def fact(t: RawTables, returns: DataFrame | None = None) -> DataFrame:
     return build_fact(components(t, returns), t.brand_lookup, market_sub_class_totals(t.market_units))
 
 
+def of_brands(t: RawTables, brands: BrandSelection) -> RawTables:
+    """The tables with only the sales that a request for some brand names needs.
+
+    Names become brand ids first, so the choice is made before any sale is
+    joined. Sales of other brands stay when they share a sale id with a chosen
+    one, because the divergence report pairs rows by sale id.
+    """
+    ids = broadcast_if_small(filter_brands(t.brand_lookup, brands).select("brand_id").distinct())
+    chosen = broadcast_if_small(t.sales.join(ids, "brand_id", "left_semi").select("sale_id").distinct())
+    return t.with_sales(t.sales.join(chosen, "sale_id", "left_semi"))
+
+
 def with_event_period(rows: DataFrame, t: RawTables, receipts: DataFrame | None = None) -> DataFrame:
     """Add ``chargeback_cash`` and ``returns_on_return_month`` to rows by cell."""
     claims = t.chargebacks_actual if receipts is None else receipts
@@ -87,6 +105,24 @@ def divergence_report(fact_df: DataFrame, t: RawTables, brands: BrandSelection |
     return metric_divergence(divergence_rows(fact_df, t, brands))
 
 
+def publish_certified(t: RawTables, ledger: DataFrame, root: str, tolerance: Decimal) -> tuple[DataFrame, DataFrame]:
+    """Store the fact's rows that pass every check apart from those that fail one.
+
+    Returns both stored tables, ``certified/fct_brand_revenue`` and
+    ``quarantine/fct_brand_revenue`` under ``root``; the second names the failed
+    checks. Rows in quarantine are logged as a warning. A rerun replaces both.
+    """
+    built = store(fact(t), f"{root}/checked/fact")
+    ids = t.brand_lookup.select("brand_id"), t.country_lookup.select("country_id")
+    checked = store(failed_checks(built, *ids, ledger, tolerance), f"{root}/checked/rows")
+    certified = store(checked.where("failed_checks = ''").drop("failed_checks"), f"{root}/certified/fct_brand_revenue")
+    quarantined = store(checked.where("failed_checks <> ''"), f"{root}/quarantine/fct_brand_revenue")
+    held_back = quarantined.count()
+    if held_back:
+        log.warning("%d fact rows failed a check and are in quarantine", held_back)
+    return certified, quarantined
+
+
 def publish_marts(
     spark: SparkSession,
     source_dir: str,

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revgov.operators import accounting, aggregates, checks, dimensions, divergence, governed, joins, metrics
-from revgov.operators import reports, staging
+from revgov.operators import closing, publishing, reports, staging
 from revgov.plans import build, refresh
+from revgov.plans.dashboard import Marts
 from revgov.plans.storage import job_database, job_dir, store, store_table
 from revgov.sources import catalog
 from revgov.sources.ledger import load_ledger as read_ledger
@@ -50,8 +51,14 @@ def _report(t: RawTables) -> DataFrame:
     return governed.governed_report(build.fact(t), t.country_lookup)
 
 
-def _divergence(t: RawTables, brands: reports.BrandSelection | None = None) -> DataFrame:
-    return build.divergence_report(build.fact(t), t, brands)
+def _brand_report(t: RawTables, brands: reports.BrandSelection) -> DataFrame:
+    return _report(build.of_brands(t, brands))
+
+
+def _brand_divergence(t: RawTables, brands: reports.BrandSelection, job: str) -> DataFrame:
+    # The brands' fact rows are stored once, because the report reads them twice.
+    path = f"{job_dir(t.spark, t.source_dir, job)}/facts/fct_brand_revenue"
+    return build.divergence_report(store(build.fact(build.of_brands(t, brands)), path), t, brands)
 
 
 # Scans, sources and sinks ------------------------------------------------
@@ -192,13 +199,14 @@ def divergence_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per scenario, mean and largest spread and brands and countries involved, for the picked brands."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
-    return reports.divergence_kpis(_divergence(t, picked), picked)
+    return reports.divergence_kpis(_brand_divergence(t, picked, "divergence_kpis"), picked)
 
 
 def brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per picked brand: gross and net in millions, mean margin, units and mean share."""
     t = _tables(spark, source_dir)
-    return reports.brand_summary(_report(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.brand_summary(_brand_report(t, picked), picked)
 
 
 def gross_to_net_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,7 +216,8 @@ def gross_to_net_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def divergence_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and largest spread of every scenario, per brand."""
-    return reports.divergence_by_brand(_divergence(_tables(spark, source_dir)))
+    t = _tables(spark, source_dir)
+    return reports.divergence_by_brand(build.divergence_report(build.fact(t), t))
 
 
 def chargeback_claim_lag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,7 +425,8 @@ def metric_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 def filter_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Governed report rows of the picked brand names, all columns unchanged."""
     t = _tables(spark, source_dir)
-    return reports.filter_brands(_report(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.filter_brands(_brand_report(t, picked), picked)
 
 
 def sort_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -428,47 +438,49 @@ def detail_rebate_netting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-sale rebate-netting detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
-    return reports.detail_rebate_netting(_divergence(t, picked), picked)
+    return reports.detail_rebate_netting(_brand_divergence(t, picked, "detail_rebate_netting"), picked)
 
 
 def detail_chargeback_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-sale chargeback-timing detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
-    return reports.detail_chargeback_timing(_divergence(t, picked), picked)
+    return reports.detail_chargeback_timing(_brand_divergence(t, picked, "detail_chargeback_timing"), picked)
 
 
 def detail_sellthrough(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-sale ship-in against sell-through detail for the picked brands."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
-    return reports.detail_sellthrough(_divergence(t, picked), picked)
+    return reports.detail_sellthrough(_brand_divergence(t, picked, "detail_sellthrough"), picked)
 
 
 def detail_returns_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-sale return-dating detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
-    return reports.detail_returns_allocation(_divergence(t, picked), picked)
+    return reports.detail_returns_allocation(_brand_divergence(t, picked, "detail_returns_allocation"), picked)
 
 
 def detail_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-sale market-share detail for the picked brands, in reading order."""
     t = _tables(spark, source_dir)
     picked = first_class_brands(t.brand_lookup)
-    return reports.detail_market_share(_divergence(t, picked), picked)
+    return reports.detail_market_share(_brand_divergence(t, picked, "detail_market_share"), picked)
 
 
 def governed_share_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, sub-class denominator and governed share per sale of the picked brands."""
     t = _tables(spark, source_dir)
-    return reports.governed_share_detail(_report(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.governed_share_detail(_brand_report(t, picked), picked)
 
 
 def governed_revenue_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross, deductions, net and margin per sale of the picked brands, as reported."""
     t = _tables(spark, source_dir)
-    return reports.governed_revenue_detail(_report(t), first_class_brands(t.brand_lookup))
+    picked = first_class_brands(t.brand_lookup)
+    return reports.governed_revenue_detail(_brand_report(t, picked), picked)
 
 
 # Data checks -------------------------------------------------------------------
@@ -526,6 +538,61 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return result
 
 
+# Published tables and the period close -------------------------------------------
+
+
+def publish_certified_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish fact rows that pass every check and quarantine the others, with the checks they fail."""
+    t = _tables(spark, source_dir)
+    published, quarantined = build.publish_certified(
+        t, _ledger(spark, source_dir), job_dir(spark, source_dir, "publish_certified_revenue"), RECONCILE_TOLERANCE
+    )
+    columns = ["sale_id", "brand_id", "country_id", "sale_month", "net_revenue"]
+    return published.select(*columns, F.lit("").alias("failed_checks"), F.lit(True).alias("certified")).unionByName(
+        quarantined.select(*columns, "failed_checks", F.lit(False).alias("certified"))
+    )
+
+
+def dashboard_from_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the fact and reports once and answer all scenario pages from them, for every brand."""
+    marts = Marts.build(_tables(spark, source_dir), job_dir(spark, source_dir, "dashboard_from_marts"))
+    return marts.overview()
+
+
+def publish_metric_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the governed metrics by product level, country and period, fully replaced."""
+    path = f"{job_dir(spark, source_dir, 'publish_metric_rollups')}/metrics/rollups"
+    return store(publishing.metric_rollups(build.fact(_tables(spark, source_dir))), path)
+
+
+def explain_ledger_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ledger break over 2% with the deductions that the feeds lack, from a stored fact."""
+    t = _tables(spark, source_dir)
+    root = job_dir(spark, source_dir, "explain_ledger_breaks")
+    fact = store(build.fact(t), f"{root}/facts/fct_brand_revenue")
+    breaks = store(checks.reconcile_with_ledger(fact, _ledger(spark, source_dir), RECONCILE_TOLERANCE), f"{root}/breaks")
+    return closing.explain_ledger_breaks(
+        breaks, fact, t.sales, t.rebates_govt, t.rebates_commercial, t.chargebacks_accrual, t.contract_terms, RECONCILE_TOLERANCE
+    )
+
+
+def period_close_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per country and sale month as known at each later month end."""
+    t = _tables(spark, source_dir)
+    return closing.period_close_restatements(build.components(t, t.returns.where(F.lit(False))), t.returns)
+
+
+def chargeback_reserve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accrued chargebacks against claims received and still expected, per country and month."""
+    t = _tables(spark, source_dir)
+    return closing.chargeback_reserve(t.chargebacks_accrual, t.chargebacks_actual)
+
+
+def demand_signal_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which shipments and pharmacy sales of a brand moved in opposite directions."""
+    return closing.demand_signal_conflicts(_tables(spark, source_dir).sellthrough)
+
+
 # Accounting rules --------------------------------------------------------------
 
 

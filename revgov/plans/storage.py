@@ -20,20 +20,22 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster must name one. A local session without it gets a new temporary
-    folder, which it keeps for later calls.
+    folder, which it keeps for later calls as the context's checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not spark.sparkContext.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored tables")
-        base = tempfile.mkdtemp(prefix="revgov-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revgov-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """The folder holding tables built from one input folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/revgov/{tag}"
 
 
