@@ -70,12 +70,17 @@ class Marts:
     def overview(self, brands: reports.BrandSelection | None = None) -> DataFrame:
         """One row per page: its headline figures and the rows of its other panels."""
         picked = self.fact.select("brand_name").distinct() if brands is None else brands
-        rows = None
-        for scenario in PAGES:
-            page = self.page(scenario, picked)
-            line = page.headline
-            for name, panel in (("detail_rows", page.detail), ("governed_rows", page.governed), ("summary_rows", page.summary)):
-                count = panel.agg(F.count("*").alias(name)).select(F.lit(scenario).alias("scenario"), name)
-                line = line.join(F.broadcast(count), "scenario")  # one row
-            rows = line if rows is None else rows.unionByName(line)
-        return rows
+        # Panels that several pages share are counted once.
+        panels = [("summary_rows", list(PAGES), reports.brand_summary(self.governed, picked))]
+        for panel in dict.fromkeys(governed for _, governed in PAGES.values()):
+            pages = [scenario for scenario, (_, governed) in PAGES.items() if governed is panel]
+            panels.append(("governed_rows", pages, panel(self.governed, picked)))
+        for scenario, (detail, _) in PAGES.items():
+            panels.append(("detail_rows", [scenario], detail(self.divergence, picked)))
+        counts = None
+        for name, pages, rows in panels:
+            part = rows.agg(F.count("*").alias(name)).select(F.explode(F.array(*map(F.lit, pages))).alias("scenario"), name)
+            counts = part if counts is None else counts.unionByName(part, allowMissingColumns=True)
+        names = ["detail_rows", "governed_rows", "summary_rows"]
+        counts = counts.groupBy("scenario").agg(*[F.max(n).alias(n) for n in names])
+        return reports.divergence_kpis(self.divergence, picked).join(F.broadcast(counts), "scenario")  # a row per page
