@@ -9,8 +9,9 @@ every table. Here two small collections of bands are computed, and every pair
 of a band from the first and one from the second is the key of one table: with
 ``m`` bands in each, ``2 m`` bands serve ``m * m`` tables. In every table each
 document is tied to the smallest id of its bucket, so a bucket of any size gives
-one tie per document. Ties whose minhashes agree too little are dropped; the
-rest form clusters of documents to compare.
+one tie per document. Where minhashes agree too little for a tie, the bucket's
+other documents are dealt into smaller buckets and tied there. Ties form clusters
+of documents to compare.
 
 Within a cluster all full shingle sets are compared by matrix products over
 blocks of documents. A large cluster is split into pairs of blocks, each a task
@@ -35,6 +36,8 @@ from revgov.llm.text import constants, mix, shingle_sets, slices
 BAND = 2
 #: Chance to miss a pair exactly at the threshold.
 MISS = 0.001
+#: How often buckets are divided before all their ties are kept.
+LEVELS = 4
 #: Documents of one cluster that a task compares with as many others.
 BLOCK = 512
 
@@ -121,25 +124,60 @@ def _clusters(distinct: DataFrame, bands: int) -> DataFrame:
                     names=["key", "node"],
                 )
 
-    keyed = distinct.select("node", "minhashes").mapInArrow(tables, "key long, node long")
-    keyed = stored(keyed, "keyed")
-    buckets = stored(
-        keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-        .where("head < last").select("key", "head"), "buckets",
-    )
-    ties = stored(keyed.join(buckets, "key").where("node > head").select("node", "head").distinct(), "ties")
     marks = distinct.select("node", "minhashes")
-    compared = ties.join(marks, "node").join(
-        marks.select(F.col("node").alias("head"), F.col("minhashes").alias("others")), "head"
-    )
+    keyed = stored(marks.mapInArrow(tables, "key long, node long"), "keyed")
+    near = None
+    for level in range(1, LEVELS + 1):
+        buckets = stored(
+            keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
+            .where("head < last").select("key", "head"), "buckets",
+        )
+        ties = stored(keyed.join(buckets, "key").where("node > head").select("node", "head").distinct(), "ties")
+        compared = ties.join(marks, "node").join(
+            marks.select(F.col("node").alias("head"), F.col("minhashes").alias("others")), "head"
+        ).select("node", "head", "minhashes", "others")
+        divided = stored(compared.mapInArrow(_divider(level), "node long, head long, key long"), "divided")
+        close = divided.where("head is not null").select(F.col("node").alias("a"), F.col("head").alias("b"))
+        near = close if near is None else near.unionByName(close)
+        keyed = divided.where("key is not null").select("key", "node")
+        if keyed.isEmpty():
+            break
+    return components(near).withColumnRenamed("component", "cluster")
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _divider(level: int):
+    """Ties to keep, with a ``head``, and smaller buckets for documents unlike theirs, with a ``key``.
+
+    What documents have in common with many others can put them into one bucket
+    with a head that is like none of them. They are dealt again by that head and
+    ``2 * level`` of their minhashes, in as many ways as there are minhashes.
+    Documents somewhat like the head do both, so that two like documents don't
+    part there. The last level keeps all ties, and full sets decide.
+    """
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = (_matrix(batch.column("minhashes")) == _matrix(batch.column("others"))).mean(axis=1)
-            yield batch.select(["node", "head"]).filter(pa.array(same >= 0.4))
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                own = _matrix(part.column("minhashes"))
+                same = (own == _matrix(part.column("others"))).mean(axis=1)
+                nodes, heads = np.asarray(part.column("node")), np.asarray(part.column("head"))
+                keep, again = (same >= 0.5) | (level == LEVELS), (same < 0.7) & (level < LEVELS)
+                width = own.shape[1]
+                ways = np.random.default_rng(level).permuted(np.tile(np.arange(width), (width, 1)), axis=1)[:, : 2 * level]
+                chosen = (own[again][:, ways] * constants(2 * level, 23)).sum(axis=2, dtype=np.uint64)
+                keys = mix(chosen + mix(heads[again].astype(np.uint64))[:, None] + constants(width, 24))
+                none = lambda count: pa.nulls(count, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([nodes[keep], np.repeat(nodes[again], width)])),
+                        pa.concat_arrays([pa.array(heads[keep]), none(keys.size)]),
+                        pa.concat_arrays([none(int(keep.sum())), pa.array(keys.reshape(-1).view(np.int64))]),
+                    ],
+                    names=["node", "head", "key"],
+                )
 
-    near = compared.select("node", "head", "minhashes", "others").mapInArrow(close, "node long, head long")
-    return components(near.select(F.col("node").alias("a"), F.col("head").alias("b"))).withColumnRenamed("component", "cluster")
+    return divide
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
