@@ -65,7 +65,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("content")
         .agg(F.min("doc_id").alias("node"), F.min("minhashes").alias("minhashes")), "distinct",
     )
-    links = _links(docs, _clusters(distinct, bands), words, percent)
+    links = _links(docs, _clusters(distinct, bands, percent), words, percent)
     groups = components(links)
     owners = stored(
         distinct.select("content", "node").join(groups, "node", "left")
@@ -107,7 +107,7 @@ def _signer(words: int, bands: int):
     return sign
 
 
-def _clusters(distinct: DataFrame, bands: int) -> DataFrame:
+def _clusters(distinct: DataFrame, bands: int, percent: int) -> DataFrame:
     """``node, cluster`` of documents that may have links among them."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def _clusters(distinct: DataFrame, bands: int) -> DataFrame:
         compared = ties.join(marks, "node").join(
             marks.select(F.col("node").alias("head"), F.col("minhashes").alias("others")), "head"
         ).select("node", "head", "minhashes", "others")
-        divided = stored(compared.mapInArrow(_divider(level), "node long, head long, key long"), "divided")
+        divided = stored(compared.mapInArrow(_divider(level, percent), "node long, head long, key long"), "divided")
         close = divided.where("head is not null").select(F.col("node").alias("a"), F.col("head").alias("b"))
         near = close if near is None else near.unionByName(close)
         keyed = divided.where("key is not null").select("key", "node")
@@ -145,16 +145,19 @@ def _clusters(distinct: DataFrame, bands: int) -> DataFrame:
     return components(near).withColumnRenamed("component", "cluster")
 
 
-def _divider(level: int):
+def _divider(level: int, percent: int):
     """Ties to keep, with a ``head``, and smaller buckets for documents unlike theirs, with a ``key``.
 
     What documents have in common with many others can put them into one bucket
     with a head that is like none of them. They are dealt again by that head and
-    ``2 * level`` of their minhashes, in as many ways as there are minhashes.
+    ``2 * level`` of their minhashes, in as many ways as a pair at the threshold
+    needs to meet again.
     Documents somewhat like the head do both, so that two like documents don't
     part there. The last level keeps all ties, and full sets decide.
     """
 
+    count = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** (2 * level)))
+
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
@@ -164,13 +167,13 @@ def _divider(level: int):
                 nodes, heads = np.asarray(part.column("node")), np.asarray(part.column("head"))
                 keep, again = (same >= 0.5) | (level == LEVELS), (same < 0.7) & (level < LEVELS)
                 width = own.shape[1]
-                ways = np.random.default_rng(level).permuted(np.tile(np.arange(width), (width, 1)), axis=1)[:, : 2 * level]
+                ways = np.random.default_rng(level).permuted(np.tile(np.arange(width), (count, 1)), axis=1)[:, : 2 * level]
                 chosen = (own[again][:, ways] * constants(2 * level, 23)).sum(axis=2, dtype=np.uint64)
-                keys = mix(chosen + mix(heads[again].astype(np.uint64))[:, None] + constants(width, 24))
-                none = lambda count: pa.nulls(count, pa.int64())
+                keys = mix(chosen + mix(heads[again].astype(np.uint64))[:, None] + constants(count, 24))
+                none = lambda size: pa.nulls(size, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate([nodes[keep], np.repeat(nodes[again], width)])),
+                        pa.array(np.concatenate([nodes[keep], np.repeat(nodes[again], count)])),
                         pa.concat_arrays([pa.array(heads[keep]), none(keys.size)]),
                         pa.concat_arrays([none(int(keep.sum())), pa.array(keys.reshape(-1).view(np.int64))]),
                     ],

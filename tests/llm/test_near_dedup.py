@@ -21,5 +21,5 @@ def test_unlike_documents_do_not_part_like_ones(spark):
             other[0, i], other[1, j] = first[0, i], first[1, j]
             rows.append((i * bands + j, other))
     distinct = spark.createDataFrame([(node, bytearray(x.tobytes())) for node, x in rows], "node long, minhashes binary")
-    cluster = {row.node: row.cluster for row in _clusters(distinct, bands).collect()}
+    cluster = {row.node: row.cluster for row in _clusters(distinct, bands, 85).collect()}
     assert cluster[1000] == cluster[1001]
