@@ -34,10 +34,14 @@ from revgov.llm.text import constants, mix, shingle_sets, slices
 
 #: Minhashes in a band. A table's key joins two bands.
 BAND = 2
-#: Chance to miss a pair exactly at the threshold.
+#: Chance to miss a pair exactly at the threshold, over all tables and divisions.
 MISS = 0.001
 #: How often buckets are divided before all their ties are kept.
 LEVELS = 4
+#: Share of equal minhashes from which a document stays with its bucket's head,
+#: and from which it is not dealt again. They lie so far apart that of two like
+#: documents one is hardly ever only kept and the other only dealt.
+KEPT, SETTLED = 0.3, 0.75
 #: Documents of one cluster that a task compares with as many others.
 BLOCK = 512
 
@@ -56,9 +60,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if it is the group's smallest. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bands = math.ceil(math.log(MISS / 2) / math.log(1 - (percent / 100) ** BAND))
+    bands = math.ceil(math.log(MISS / 6) / math.log(1 - (percent / 100) ** BAND))  # a third, for two collections
     signed = stored(
-        docs.mapInArrow(_signer(words, bands), "doc_id long, n_shingles long, content binary, minhashes binary"), "signed"
+        docs.mapInArrow(_signer(words, bands, percent), "doc_id long, n_shingles long, content binary, minhashes binary"), "signed"
     )
     # Equal sets need no comparison: one document stands for all of them.
     distinct = stored(
@@ -80,10 +84,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _signer(words: int, bands: int):
-    """Sizes, fingerprints and minhashes of shingle sets."""
-    factors = constants(2 * bands * BAND, 11)
-    offsets = constants(2 * bands * BAND, 12)
+def _ways(percent: int) -> list[int]:
+    """In how many ways each level but the last deals documents again.
+
+    A way of a level joins ``2 * level`` minhashes that nothing else uses. So a
+    pair at the threshold fails to meet at each level independently, with a
+    chance of a sixth of ``MISS``, even if it meets the same heads everywhere.
+    """
+    return [math.ceil(math.log(MISS / 6) / math.log(1 - (percent / 100) ** (2 * level))) for level in range(1, LEVELS)]
+
+
+def _signer(words: int, bands: int, percent: int):
+    """Sizes, fingerprints and minhashes of shingle sets.
+
+    After the minhashes of the bands comes one value for each way of each level.
+    """
+    joined = [1] * (2 * bands * BAND) + [2 * level for level, count in enumerate(_ways(percent), 1) for _ in range(count)]
+    factors, offsets, weights = (constants(sum(joined), seed) for seed in (11, 12, 13))
+    firsts = np.cumsum([0, *joined[:-1]])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,6 +114,7 @@ def _signer(words: int, bands: int):
                     every = np.concatenate([sets[k] for k in full])
                     starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
                     least = np.stack([np.minimum.reduceat((every ^ b) * a, starts) for a, b in zip(factors, offsets, strict=True)], axis=1)
+                    least = np.add.reduceat(least * weights, firsts, axis=1)
                     prints = np.stack([np.add.reduceat(every, starts), np.add.reduceat(mix(every), starts)], axis=1)
                     for k, row, mark in zip(full.tolist(), least, prints, strict=True):
                         content[k], minhashes[k] = mark.tobytes(), row.tobytes()
@@ -110,12 +129,14 @@ def _signer(words: int, bands: int):
 def _clusters(distinct: DataFrame, bands: int, percent: int) -> DataFrame:
     """``node, cluster`` of documents that may have links among them."""
 
+    width = 2 * bands * BAND
+
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = constants(bands * BAND, 21).reshape(bands, BAND), constants(bands * BAND, 22).reshape(bands, BAND)
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
-                least = _matrix(part.column("minhashes")).reshape(part.num_rows, 2, bands, BAND)
+                least = _matrix(part.column("minhashes"))[:, :width].reshape(part.num_rows, 2, bands, BAND)
                 left = mix((least[:, 0] * first).sum(axis=2, dtype=np.uint64))
                 right = mix((least[:, 1] * second).sum(axis=2, dtype=np.uint64) + np.uint64(1))
                 keys = mix(left[:, :, None] * np.uint64(3) + right[:, None, :])
@@ -126,17 +147,19 @@ def _clusters(distinct: DataFrame, bands: int, percent: int) -> DataFrame:
 
     marks = distinct.select("node", "minhashes")
     keyed = stored(marks.mapInArrow(tables, "key long, node long"), "keyed")
-    near = None
-    for level in range(1, LEVELS + 1):
+    near, at = None, width
+    for level, count in enumerate([*_ways(percent), 0], 1):
         buckets = stored(
             keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
             .where("head < last").select("key", "head"), "buckets",
         )
         ties = stored(keyed.join(buckets, "key").where("node > head").select("node", "head").distinct(), "ties")
-        compared = ties.join(marks, "node").join(
-            marks.select(F.col("node").alias("head"), F.col("minhashes").alias("others")), "head"
-        ).select("node", "head", "minhashes", "others")
-        divided = stored(compared.mapInArrow(_divider(level, percent), "node long, head long, key long"), "divided")
+        plain, ways = F.substring("minhashes", 1, 8 * width), F.substring("minhashes", 8 * at + 1, 8 * count)
+        at += count
+        compared = ties.join(marks.select("node", plain.alias("minhashes"), ways.alias("ways")), "node").join(
+            marks.select(F.col("node").alias("head"), plain.alias("others")), "head"
+        ).select("node", "head", "minhashes", "others", "ways")
+        divided = stored(compared.mapInArrow(_divider(count), "node long, head long, key long"), "divided")
         close = divided.where("head is not null").select(F.col("node").alias("a"), F.col("head").alias("b"))
         near = close if near is None else near.unionByName(close)
         keyed = divided.where("key is not null").select("key", "node")
@@ -145,31 +168,25 @@ def _clusters(distinct: DataFrame, bands: int, percent: int) -> DataFrame:
     return components(near).withColumnRenamed("component", "cluster")
 
 
-def _divider(level: int, percent: int):
+def _divider(count: int):
     """Ties to keep, with a ``head``, and smaller buckets for documents unlike theirs, with a ``key``.
 
     What documents have in common with many others can put them into one bucket
     with a head that is like none of them. They are dealt again by that head and
-    ``2 * level`` of their minhashes, in as many ways as a pair at the threshold
-    needs to meet again.
-    Documents somewhat like the head do both, so that two like documents don't
-    part there. The last level keeps all ties, and full sets decide.
+    each of ``count`` ways. Documents somewhat like the head do both, so that two
+    like documents don't part there. The last level has no ways and keeps all
+    ties, and full sets decide.
     """
 
-    count = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** (2 * level)))
-
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
-                own = _matrix(part.column("minhashes"))
-                same = (own == _matrix(part.column("others"))).mean(axis=1)
+                same = (_matrix(part.column("minhashes")) == _matrix(part.column("others"))).mean(axis=1)
                 nodes, heads = np.asarray(part.column("node")), np.asarray(part.column("head"))
-                keep, again = (same >= 0.5) | (level == LEVELS), (same < 0.7) & (level < LEVELS)
-                width = own.shape[1]
-                ways = np.random.default_rng(level).permuted(np.tile(np.arange(width), (count, 1)), axis=1)[:, : 2 * level]
-                chosen = (own[again][:, ways] * constants(2 * level, 23)).sum(axis=2, dtype=np.uint64)
-                keys = mix(chosen + mix(heads[again].astype(np.uint64))[:, None] + constants(count, 24))
+                keep, again = (same >= KEPT) | (not count), (same < SETTLED) & (count > 0)
+                ways = _matrix(part.column("ways")).reshape(len(same), count)[again]
+                keys = mix(ways + mix(heads[again].astype(np.uint64))[:, None] + constants(count, 24))
                 none = lambda size: pa.nulls(size, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [

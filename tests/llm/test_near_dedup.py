@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from revgov.llm.near_dedup import BAND, _clusters
+from revgov.llm.near_dedup import BAND, MISS, _clusters, _signer, _ways
 
 
 def test_unlike_documents_do_not_part_like_ones(spark):
@@ -20,6 +21,26 @@ def test_unlike_documents_do_not_part_like_ones(spark):
             other = values()
             other[0, i], other[1, j] = first[0, i], first[1, j]
             rows.append((i * bands + j, other))
-    distinct = spark.createDataFrame([(node, bytearray(x.tobytes())) for node, x in rows], "node long, minhashes binary")
+    # The two meet again in one way of each level, and the others in none.
+    again = random.integers(1, 1 << 62, (len(rows), sum(_ways(85)))).astype(np.uint64)
+    met = np.cumsum([0, *_ways(85)[:-1]])
+    again[1, met] = again[0, met]
+    distinct = spark.createDataFrame(
+        [(node, bytearray(x.tobytes() + y.tobytes())) for (node, x), y in zip(rows, again, strict=True)], "node long, minhashes binary"
+    )
     cluster = {row.node: row.cluster for row in _clusters(distinct, bands, 85).collect()}
     assert cluster[1000] == cluster[1001]
+
+
+def test_pairs_at_the_threshold_meet_again_at_every_level():
+    percent, pairs, bands = 85, 4000, 7
+    texts = []
+    for k in range(pairs):  # 170 of 200 words are in both texts
+        shared = " ".join(f"s{k}x{i}" for i in range(170))
+        texts += [" ".join([shared, *(f"{own}{k}x{i}" for i in range(15))]) for own in "ab"]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    signed = pa.Table.from_batches(_signer(1, bands, percent)([rows]))["minhashes"].to_pylist()
+    values = np.stack([np.frombuffer(x, np.uint64) for x in signed])[:, 2 * bands * BAND :]
+    equal = values[::2] == values[1::2]
+    met = np.logical_or.reduceat(equal, np.cumsum([0, *_ways(percent)[:-1]]), axis=1)
+    assert (~met.all(axis=1)).sum() <= MISS * pairs
