@@ -19,8 +19,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that can be told; others have no letter or no text."""
-    found = language_id.predict(docs.select(COLUMNS), language_id.train(docs))
+    """Keep documents in a language that can be told; others have no letter or no text.
+
+    Without any label there is no model, and all documents with a letter stay.
+    """
+    model = language_id.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = language_id.predict(docs.select(COLUMNS), model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(COLUMNS)
 
 
