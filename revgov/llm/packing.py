@@ -27,6 +27,8 @@ from revgov.llm.tokens import encoder
 
 #: Pieces that one task packs together.
 GROUP = 2000
+#: Sequences that a group's tokens fill at least, on average. Short pieces form larger groups.
+FILLED = 16
 
 
 def packed_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -81,12 +83,14 @@ def cut(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFra
 def pack(items: DataFrame, capacity: int) -> DataFrame:
     """``piece_id, sequence_id, offset`` for items of ``piece_id, length``.
 
-    Lengths lie between 1 and ``capacity``; ``piece_id`` is unique.
+    Lengths lie between 1 and ``capacity``; ``piece_id`` is unique. At most one
+    sequence of each group is packed again, so each turn leaves at most one in
+    ``FILLED`` of the tokens to the next.
     """
     placed, level = None, 0
     while True:
-        groups = max(1, -(-items.count() // GROUP))
-
+        count, tokens = items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        groups = max(1, min(-(-count // GROUP), tokens // (FILLED * capacity)))
         dealt = items.withColumn("group", F.pmod(F.xxhash64("piece_id", F.lit(level)), F.lit(groups)))
         done = stored(
             dealt.groupBy("group").applyInArrow(_packer(capacity, level, groups == 1), "piece_id long, length long, sequence_id long, offset long, again boolean"),
