@@ -20,6 +20,8 @@ from revgov.llm.text import constants, mix
 
 #: Digests in a shard, on average.
 SHARD = 1000
+#: New digests that are looked up together, on average. A shard that gets more is copied.
+LOOKUP = 10_000
 
 _GROUP = "digest binary, keep_id long, group_size long"
 _FACTORS = constants(64, 31)
@@ -58,13 +60,15 @@ def add_to_index(index: DataFrame, groups: DataFrame) -> DataFrame:
     """All groups after ``groups`` have met the known ones of ``index``.
 
     A known text's group grows and keeps the smaller ``keep_id``; other texts are
-    groups of their own.
+    groups of their own. ``groups`` is read twice. If it is large for the index,
+    each shard is copied, and a copy answers for its part of the digests.
     """
     first = index.select("shards").first()
     if first is None:
         return groups
+    parts = max(1, -(-groups.count() // (first.shards * LOOKUP)))
 
-    def merge(known: pa.Table, new: pa.Table) -> pa.Table:
+    def merge(key: tuple[pa.Scalar, ...], known: pa.Table, new: pa.Table) -> pa.Table:
         new = new.select(["digest", "keep_id", "group_size"])
         if not known.num_rows:
             return new
@@ -81,10 +85,13 @@ def add_to_index(index: DataFrame, groups: DataFrame) -> DataFrame:
             counts[at] += count
         digests = pa.array([x.tobytes() for x in held], pa.binary())
         grown = pa.table({"digest": digests, "keep_id": pa.array(keep, pa.int64()), "group_size": pa.array(counts, pa.int64())})
-        return pa.concat_tables([grown, new.filter(pa.array(~same)).cast(grown.schema)])
+        own = np.frombuffer(row["digests"], ">u4")[::8] % parts == key[1].as_py()
+        return pa.concat_tables([grown.filter(pa.array(own)), new.filter(pa.array(~same)).cast(grown.schema)])
 
-    groups = groups.withColumn("shard", _shard(first.shards))
-    return index.groupBy("shard").cogroup(groups.groupBy("shard")).applyInArrow(merge, _GROUP)
+    part = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long") % parts
+    groups = groups.withColumns({"shard": _shard(first.shards), "part": part})
+    index = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return index.groupBy("shard", "part").cogroup(groups.groupBy("shard", "part")).applyInArrow(merge, _GROUP)
 
 
 def equal_documents(docs: DataFrame, known: Column) -> DataFrame:
@@ -99,7 +106,7 @@ def equal_documents(docs: DataFrame, known: Column) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"), F.coalesce(known, F.lit(False)).alias("known"))
     rows = stored(rows, "digests")
     index = stored(build_index(stored(text_groups(rows.where("known")), "known")), "index")
-    groups = stored(add_to_index(index, text_groups(rows.where("not known"))), "groups")
+    groups = stored(add_to_index(index, stored(text_groups(rows.where("not known")), "new")), "groups")
     return rows.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
