@@ -10,7 +10,7 @@ secret, and an address near both.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,26 +54,30 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if _KEY_RUN[1] in raw.translate(_KEY_RUN[0]):
         keys = [(*m.span(), "key") for m in _KEY.finditer(raw) if re.search(rb"[A-Z]", m[0]) and re.search(rb"[a-z]", m[0]) and re.search(rb"[0-9]", m[0])]
     if found or keys:
-        found += _linked(raw, lower, found, keys)
-    if not raw.isascii():
-        ends = sorted({x for span in found for x in span[:2]})
-        places, at, count = {}, 0, 0
-        for end in ends:
-            count += len(raw[at:end].decode())
-            places[end], at = count, end
-        found = [(places[a], places[b], kind) for a, b, kind in found]
+        placed = _places(raw)
+        found, keys = placed(found), placed(keys)
+        found += _linked(lower, found, keys, placed)
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def _linked(raw: bytes, lower: bytes, strong: list, keys: list) -> list[tuple[int, int, str]]:
-    """Weak parts with their complements in scope."""
+def _places(raw: bytes) -> Callable[[list], list]:
+    """A function that turns spans of bytes into spans of characters."""
+    if raw.isascii():
+        return lambda spans: spans
+    begins = (np.frombuffer(raw, np.uint8) & 0xC0) != 0x80
+    before = np.concatenate([[0], np.cumsum(begins)])
+    return lambda spans: [(int(before[a]), int(before[b]), kind) for a, b, kind in spans]
+
+
+def _linked(lower: bytes, strong: list, keys: list, placed: Callable[[list], list]) -> list[tuple[int, int, str]]:
+    """Weak parts with their complements in scope; ``strong`` and ``keys`` count characters."""
     keys = [k for k in keys if not _near([k], strong, 0)[0]]
     ids = [s for s in strong if s[2] == "access"]
     secrets = [s for s in strong if s[2] != "access"] + keys
-    accounts = [(*m.span(), "account") for m in _ACCOUNT.finditer(lower)] if secrets else []
+    accounts = placed([(*m.span(), "account") for m in _ACCOUNT.finditer(lower)]) if secrets else []
     keys = [k for k, near in zip(keys, _near(keys, ids + accounts), strict=True) if near]
     accounts = [a for a, near in zip(accounts, _near(accounts, secrets), strict=True) if near]
-    endpoints = [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(lower)] if ids or accounts else []
+    endpoints = placed([(*m.span(), "endpoint") for m in _ENDPOINT.finditer(lower)]) if ids or accounts else []
     both = zip(endpoints, _near(endpoints, ids + accounts), _near(endpoints, secrets), strict=True)
     return keys + accounts + [e for e, owned, opened in both if owned and opened]
 
