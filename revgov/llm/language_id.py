@@ -7,11 +7,13 @@ small. A temperature fitted on documents left out of training turns its outputs
 into calibrated probabilities.
 
 Document frequencies count all labelled documents. Training uses a sample of
-them whose expected size per language is a parameter, and runs on the driver.
+their distinct texts whose largest size per language is a parameter, and runs on
+the driver.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revgov.llm.storage import stored
+
 #: Hash buckets for n-grams, and their longest length.
 BUCKETS, LONGEST = 1 << 16, 3
-#: Expected number of documents per language that the classifier is trained on.
+#: Most texts per language that the classifier is trained on.
 SAMPLE = 1500
 UNKNOWN = "und"
 
@@ -78,7 +82,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """A model of the ``text`` and ``lang`` of ``docs``; None if there are no labels.
 
     Rows with a null or empty text or a null label teach nothing. ``sample`` is
-    the expected number of documents per language to train on.
+    the largest number of distinct texts per language to train on.
     """
     docs = docs.where("lang is not null and length(text) > 0").select("lang", "text")
     counts = {row.lang: row.docs for row in docs.groupBy("lang").agg(F.count("*").alias("docs")).collect()}
@@ -89,12 +93,24 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     held = np.zeros(BUCKETS)
     held[found[:, 0]] = found[:, 1]
     idf = np.log((1 + sum(counts.values())) / (1 + held)) + 1
-    rate = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))))
-    draw = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / (1 << 30)
-    chosen = docs.where(draw < rate[F.col("lang")]).orderBy(F.xxhash64("text", F.lit(9)), "lang").toPandas()
+    chosen = _drawn(docs, sample).orderBy(F.xxhash64("text", F.lit(9)), "lang").toPandas()
     return _fit(chosen["text"].tolist(), chosen["lang"].tolist(), sorted(counts), idf)
 
 
+def _drawn(docs: DataFrame, sample: int) -> DataFrame:
+    """``lang, text`` of the ``sample`` distinct texts per language with the smallest hashes."""
+    docs = docs.withColumn("mark", F.xxhash64("text", F.lit(5)))
+    marks = stored(docs.select("lang", "mark").distinct(), "marks")
+    sizes = {row.lang: row.texts for row in marks.groupBy("lang").agg(F.count("*").alias("texts")).collect()}
+    # About twice the sample comes here, and the exact bound is found among it.
+    rate = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (2 * sample + 100) / n))))
+    held = defaultdict(list)
+    for lang, mark in marks.where(F.col("mark") / float(1 << 64) + 0.5 <= rate[F.col("lang")]).collect():
+        held[lang].append(mark)
+    last = F.create_map(*(F.lit(x) for lang, found in held.items() for x in (lang, sorted(found)[:sample][-1])))
+    return docs.where(F.col("mark") <= last[F.col("lang")]).groupBy("lang", "mark").agg(F.min("text").alias("text")).drop("mark")
+
+
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """All columns of ``docs`` and ``lang_pred, score``.
 
