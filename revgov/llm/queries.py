@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgov.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, secret_scan, token_files, vector_search, warc
+from revgov.llm import clustering, exact_dedup, fill_in_middle, language_id, line_dedup, mixing, near_dedup, packing
+from revgov.llm import repeated_passages, secret_scan, token_files, vector_search, warc
 from revgov.llm.checksums import with_ids_crc32
 from revgov.llm.storage import new_folder, stored
 
@@ -95,6 +96,24 @@ def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     return records
 
 
+def documents_with_middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of result and round trip."""
+    framed = stored(fill_in_middle.framed_texts(_table(spark, folder, "documents")), "frames")
+    return fill_in_middle.with_digests(fill_in_middle.fill_in_middle(framed))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, words removed with passages that occur elsewhere too, and a digest of what stays."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings with 64 components."""
+    vectors = clustering.whole_vectors(_table(spark, folder, "embeddings"), "embedding", width=64)
+    return clustering.summary(clustering.cluster_vectors(vectors))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # Python workers of a local session find this package where it was imported from.
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))

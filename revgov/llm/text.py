@@ -1,7 +1,7 @@
 """Words, shingles and hashes of whole batches of text, without a loop per word.
 
 White space is space, tab, line feed, vertical tab, form feed and carriage
-return. Words are the runs of other characters; A-Z count as a-z.
+return. Words are the runs of other characters; A-Z count as a-z unless asked otherwise.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
+_AS_IS = np.arange(256, dtype=np.uint8)
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -72,8 +73,11 @@ class Words:
     counts: np.ndarray
 
 
-def find_words(texts: pa.Array) -> Words:
-    """The words of each row, with a 64-bit hash; a null text has none."""
+def find_words(texts: pa.Array, fold: bool = True) -> Words:
+    """The words of each row, with a 64-bit hash; a null text has none.
+
+    With ``fold``, words that differ in the case of A-Z alone have equal hashes.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     low, high = int(offsets[0]), int(offsets[-1])
@@ -94,13 +98,13 @@ def find_words(texts: pa.Array) -> Words:
     at = 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + _WINDOW, side="right")))
-        hashes[at:to] = _hash(data, starts[at:to], ends[at:to])
+        hashes[at:to] = _hash(data, starts[at:to], ends[at:to], _FOLD if fold else _AS_IS)
         at = to
     counts = np.diff(np.searchsorted(starts, offsets - low))
     return Words(hashes, starts, ends, data, counts)
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray) -> np.ndarray:
     """Polynomial hashes from one running sum over the bytes of all words."""
     low, size = starts[0], int(ends[-1] - starts[0])
     if size > _WINDOW:  # one word longer than a window
@@ -108,10 +112,10 @@ def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         total = np.zeros(1, np.uint64)
         for at, weight in zip(parts, constants(len(parts), 3), strict=True):
             part = data[low + at : low + min(size, at + _WINDOW)]
-            total += (_BYTE[_FOLD[part]] * _UP[: len(part)]).sum(dtype=np.uint64, keepdims=True) * weight
+            total += (_BYTE[fold[part]] * _UP[: len(part)]).sum(dtype=np.uint64, keepdims=True) * weight
         return mix(total + np.uint64(size))
     sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE[_FOLD[data[low : low + size]]] * _UP[:size], out=sums[1:])
+    np.cumsum(_BYTE[fold[data[low : low + size]]] * _UP[:size], out=sums[1:])
     begin = starts - low
     return mix((sums[ends - low] - sums[begin]) * _DOWN[begin] + (ends - starts).astype(np.uint64))
 
