@@ -8,17 +8,22 @@ shorter than the period. So two equal windows share an anchor at the same place
 them, wherever they start. Only around anchors that occur more than once are whole
 windows hashed and compared.
 
+Hashes travel packed: one row holds all of a batch of texts that one shard compares. A
+hash goes there once for a batch, however often the batch has it, so a passage that a
+third of all texts share is no burden for the shard it falls to.
+
 Copies of a whole text are set aside first. One of them stands for all.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,11 @@ from revgov.llm.text import Words, constants, find_words, mix, slices
 
 #: Difference covers by period: each difference modulo the period occurs between two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
+#: Hashes that one shard compares, on average.
+SHARD = 1 << 21
+
+#: Hashes (``keys`` and ``checks``) at words of texts, with whether the batch has them ``again``, and words known to repeat.
+_DEALT = "shard long, keys binary, checks binary, again binary, nodes binary, places binary, known_nodes binary, known_places binary"
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -41,123 +51,153 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     has no words. Other columns are left out.
     """
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _split, "doc_id long, text string, n_words long, content binary"
+        _split, "doc_id long, words binary, n_words long, content binary"
+    )
+    texts = words.where(F.col("n_words") >= length).groupBy("content").agg(
+        F.count("*").alias("copies"), F.first("n_words").alias("n_words"), F.first("words").alias("words")
     )
-    texts = words.where(F.col("n_words") >= length).groupBy("content").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-    found = _repeated_windows(texts.select("node", "text"), length)
-    removed = texts.select("node", "content", "copies").join(found, "node", "left").where("copies > 1 or starts is not null")
-    removed = stored(removed.select("content", F.when(F.col("copies") == 1, F.col("starts")).alias("starts"), F.lit(True).alias("cut")), "removed")
-    rows = words.join(per_document(removed), "content", "left").select("doc_id", "text", "n_words", "cut", "starts")
+    total = texts.agg(F.sum("n_words")).first()[0] or 0
+    period = max(period for period in COVERS if 3 * (period - 1) <= 2 * length)
+    marked = _repeated(texts.select("node", "words"), _anchors(length, period), total * len(COVERS[period]) // period)
+    near = texts.select("node", "words").join(per_document(marked), "node")
+    found = _repeated(near, _windows(length, period), total)
+    removed = texts.select("node", "content", "copies").join(found, "node", "left").where("copies > 1 or places is not null")
+    removed = stored(removed.select("content", F.when(F.col("copies") == 1, F.col("places")).alias("places"), F.lit(True).alias("cut")), "removed")
+    rows = words.join(per_document(removed), "content", "left").select("doc_id", "words", "n_words", "cut", "places")
     return rows.mapInArrow(_remover(length), "doc_id long, text string, n_words long, n_removed long")
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with single spaces between words, their number, and a digest."""
+    """Compressed texts with single spaces between words, the number of words, and a digest."""
+    pack = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
         texts, counts, digests = [], [], []
         for text in batch.column("text").to_pylist():
             words = (text or "").encode().split()  # bytes are split at ASCII white space only
-            texts.append(b" ".join(words))
+            joined = b" ".join(words)
+            texts.append(pack(joined))
             counts.append(len(words))
-            digests.append(hashlib.blake2b(texts[-1], digest_size=16).digest())
+            digests.append(hashlib.blake2b(joined, digest_size=16).digest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
-            names=["doc_id", "text", "n_words", "content"],
+            [batch.column("doc_id"), pa.array(texts, pa.binary()), pa.array(counts, pa.int64()), pa.array(digests, pa.binary())],
+            names=["doc_id", "words", "n_words", "content"],
         )
 
 
-def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """``node, starts``: at which words of each text windows start that occur elsewhere too."""
-    anchors = stored(texts.mapInArrow(_anchors(length), "anchor long, node long, at int"), "anchors")
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    marked = anchors.join(often, "anchor").groupBy("node").agg(F.collect_list("at").alias("places"))
-    near = texts.join(per_document(marked), "node")
-    windows = stored(near.mapInArrow(_windows(length), "one long, two long, node long, at int"), "windows")
-    often = windows.groupBy("one", "two").agg(F.count("*").alias("times")).where("times > 1").select("one", "two")
-    return windows.join(often, ["one", "two"]).groupBy("node").agg(F.collect_list("at").alias("starts"))
+def _repeated(texts: DataFrame, hashed: Callable, expected: int) -> DataFrame:
+    """``node, places``: at which words of each text a hash stands that occurs elsewhere too.
+
+    ``hashed`` finds the hashes of a batch's words, about ``expected`` in all.
+    """
+    shards = expected // SHARD + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for at, packed in slices(batch.column("words")):
+                part = batch.slice(at, len(packed))
+                words = find_words(pa.array([read(text) for text in packed.to_pylist()], pa.large_binary()).cast(pa.large_string()), fold=False)
+                chosen, keys, checks = hashed(words, part)
+                row = np.repeat(np.arange(len(packed)), words.counts)[chosen]
+                nodes, places = np.asarray(part.column("node"))[row], (chosen - _firsts(words)[row]).astype(np.int32)
+                order, first, times = _grouped(keys, checks)
+                once, rest = order[first], np.delete(order, first)
+                shard = keys[once] % np.uint64(shards)
+                dealt = np.argsort(shard, kind="stable")
+                numbers, starts = np.unique(shard[dealt], return_index=True)
+                if not len(numbers):
+                    continue
+                columns = [x[dealt] for x in (keys[once], checks[once], times > 1, nodes[once], places[once])]
+                cut = lambda values: [x.tobytes() for x in np.split(values, starts[1:])]
+                # What a batch itself shows to repeat needs no comparison and is spread over all shards.
+                known = [[x.tobytes() for x in np.array_split(values[rest], len(numbers))] for values in (nodes, places)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers.astype(np.int64)), *(pa.array(x, pa.binary()) for x in (*map(cut, columns), *known))],
+                    names=["shard", "keys", "checks", "again", "nodes", "places", "known_nodes", "known_places"],
+                )
+
+    def compare(table: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        nodes, places = read("nodes", np.int64), read("places", np.int32)
+        order, first, times = _grouped(read("keys", np.uint64), read("checks", np.uint32))
+        again = np.logical_or.reduceat(read("again", bool)[order], first)
+        repeated = order[np.repeat((times > 1) | again, times)]
+        return pa.table({
+            "node": np.concatenate([nodes[repeated], read("known_nodes", np.int64)]),
+            "at": np.concatenate([places[repeated], read("known_places", np.int32)]),
+        })
 
+    found = texts.mapInArrow(deal, _DEALT).groupBy("shard").applyInArrow(compare, "node long, at int")
+    return found.groupBy("node").agg(F.collect_list("at").alias("places"))
 
-def _period(length: int) -> int:
-    """The longest period that leaves anchors of a third of a window or more."""
-    return max(period for period in COVERS if 3 * (period - 1) <= 2 * length)
 
+def _grouped(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that puts equal hashes together, where in it each begins, and how often it occurs."""
+    order = np.lexsort((checks, keys))
+    keys, checks = keys[order], checks[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
+    first = np.flatnonzero(new)
+    return order, first, np.diff(np.append(first, len(order)))
 
-def _anchors(length: int):
-    """``anchor, node, at``: hashes of short runs of words at the cover's positions."""
-    period = _period(length)
+
+def _anchors(length: int, period: int):
+    """Hashes of short runs of words at the cover's positions.
+
+    Unlike runs with the same hash cost a comparison but no error, so no checks are needed.
+    """
     size = length - period + 1
     on_cover = np.isin(np.arange(period), COVERS[period])
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, texts in slices(batch.column("text")):
-                words = find_words(texts, fold=False)
-                place = np.arange(len(words.hashes)) - np.repeat(_firsts(words), words.counts)
-                fits = place + size <= np.repeat(words.counts, words.counts)
-                chosen = np.flatnonzero(on_cover[place % period] & fits)
-                row = np.repeat(np.arange(len(texts)), words.counts)[chosen]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(_runs(words.hashes, chosen, size, 31).view(np.int64)),
-                        batch.column("node").slice(at, len(texts)).take(pa.array(row)), pa.array(place[chosen].astype(np.int32)),
-                    ],
-                    names=["anchor", "node", "at"],
-                )
+    def anchors(words: Words, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        place = np.arange(len(words.hashes)) - np.repeat(_firsts(words), words.counts)
+        chosen = np.flatnonzero(on_cover[place % period] & (place + size <= np.repeat(words.counts, words.counts)))
+        return chosen, _runs(words.hashes, chosen, size, 31), np.zeros(len(chosen), np.uint32)
 
     return anchors
 
 
-def _windows(length: int):
-    """``one, two, node, at``: 128-bit hashes of all windows that hold a marked anchor."""
-    period = _period(length)
+def _windows(length: int, period: int):
+    """Hashes, of 96 bits with their checks, of all windows that hold an anchor marked in ``places``."""
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, texts in slices(batch.column("text")):
-                words = find_words(texts, fold=False)
-                firsts = _firsts(words)
-                places = batch.column("places").slice(at, len(texts))
-                counts = np.diff(np.asarray(places.offsets))
-                marks = np.asarray(places.flatten()) + np.repeat(firsts, counts)
-                holds = np.zeros(len(words.hashes), bool)
-                for shift in range(period):
-                    inside = marks - shift >= np.repeat(firsts, counts)
-                    holds[marks[inside] - shift] = True
-                place = np.arange(len(holds)) - np.repeat(firsts, words.counts)
-                holds &= place + length <= np.repeat(words.counts, words.counts)
-                chosen = np.flatnonzero(holds)
-                row = np.repeat(np.arange(len(texts)), words.counts)[chosen]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(_runs(words.hashes, chosen, length, 32).view(np.int64)), pa.array(_runs(mix(words.hashes), chosen, length, 33).view(np.int64)),
-                        batch.column("node").slice(at, len(texts)).take(pa.array(row)), pa.array(place[chosen].astype(np.int32)),
-                    ],
-                    names=["one", "two", "node", "at"],
-                )
+    def windows(words: Words, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places, firsts = texts.column("places"), _firsts(words)
+        low = np.repeat(firsts, np.diff(np.asarray(places.offsets)))
+        marks = np.asarray(places.flatten()) + low
+        holds = np.zeros(len(words.hashes), bool)
+        for shift in range(period):
+            holds[(marks - shift)[marks - shift >= low]] = True
+        place = np.arange(len(holds)) - np.repeat(firsts, words.counts)
+        chosen = np.flatnonzero(holds & (place + length <= np.repeat(words.counts, words.counts)))
+        return chosen, _runs(words.hashes, chosen, length, 32), _runs(mix(words.hashes), chosen, length, 33).astype(np.uint32)
 
     return windows
 
 
 def _remover(length: int):
-    """Remove windows by their starts, or whole texts that have copies."""
+    """Remove windows by the words they start at, or whole texts that have copies."""
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            texts, removed = batch.column("text").to_pylist(), []
-            columns = zip(batch.column("cut").to_pylist(), batch.column("starts"), batch.column("n_words").to_pylist(), strict=True)
-            for at, (cut, starts, count) in enumerate(columns):
+            texts, removed = [], []
+            for packed, count, cut, places in zip(*(batch.column(name) for name in ("words", "n_words", "cut", "places")), strict=True):
+                count, cut = count.as_py(), cut.is_valid
                 removed.append(0)
-                if cut and not starts.is_valid:
-                    texts[at], removed[-1] = "", count
-                elif cut:
-                    first = np.asarray(starts.values)
+                if cut and not places.is_valid:
+                    removed[-1] = count
+                    texts.append(b"")
+                    continue
+                texts.append(read(packed.as_py()))
+                if cut:
+                    first = np.asarray(places.values)
                     edges = np.bincount(first, minlength=count + 1) - np.bincount(first + length, minlength=count + 1)
                     stays = np.cumsum(edges[:count]) == 0
-                    texts[at] = " ".join(compress(texts[at].split(" "), stays.tolist()))
+                    texts[-1] = b" ".join(compress(texts[-1].split(b" "), stays.tolist()))
                     removed[-1] = count - int(stays.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("n_words"), pa.array(removed, pa.int64())],
+                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), batch.column("n_words"), pa.array(removed, pa.int64())],
                 names=["doc_id", "text", "n_words", "n_removed"],
             )
 
