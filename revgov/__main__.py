@@ -94,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
         for panel, rows in page._asdict().items():
             rows.write.mode("overwrite").parquet(f"{args.output}/{panel}")
     elif args.command == "metrics":
-        rows = query_metrics(Marts(spark, args.store).fact, args.metric, args.by, args.grain, args.where)
+        rows = Marts(spark, args.store).metrics(args.metric, args.by, args.grain, args.where)
         rows.write.mode("overwrite").parquet(args.output)
     elif args.command == "query":
         job = getattr(jobs, args.name, None)

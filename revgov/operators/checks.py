@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revgov.operators.aggregates import net_revenue_by_ledger_grain
-from revgov.operators.joins import join_ledger
+from revgov.operators.joins import REPEATS, join_ledger
 from revgov.operators.sizing import broadcast_if_small
 
 # Fact columns that must never be NULL.
@@ -51,9 +51,13 @@ def check_not_null(fact: DataFrame, columns=REQUIRED_FACT_COLUMNS) -> DataFrame:
 
 
 def check_unique(fact: DataFrame, column: str = "sale_id") -> DataFrame:
-    """Non-NULL values found on more than one row, with their row counts."""
+    """Non-NULL values found on more than one row, with their row counts.
+
+    A stored fact marks the rows of repeated sales, so only those are counted.
+    """
+    marked = column == "sale_id" and REPEATS in fact.columns
     return (
-        fact.where(F.col(column).isNotNull())
+        fact.where(F.col(REPEATS) if marked else F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)

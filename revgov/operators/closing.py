@@ -67,6 +67,13 @@ def explain_ledger_breaks(
     ).withColumn("explained", off <= F.lit(tolerance) * F.col("gl_net_revenue"))
 
 
+def _join(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where a NULL equals a NULL: rows without a country are a group of their own."""
+    other = other.select(*[F.col(c).alias(f"_other_{c}") if c in keys else F.col(c) for c in other.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in keys]
+    return rows.join(other, same, how).drop(*[f"_other_{c}" for c in keys])
+
+
 def period_close_restatements(components: DataFrame, returns: DataFrame) -> DataFrame:
     """Net revenue per country and sale month as known at each later month end.
 
@@ -90,7 +97,7 @@ def period_close_restatements(components: DataFrame, returns: DataFrame) -> Data
     closes = closes.withColumn("close_month", F.explode(F.sequence("sale_month", end, F.expr("interval 1 month"))))
     # At most one row per close of one country and sale month is in a window.
     by_close = Window.partitionBy("country_id", "sale_month").orderBy("close_month")
-    rows = closes.join(charged, ["country_id", "sale_month", "close_month"], "left")
+    rows = _join(closes, charged, ["country_id", "sale_month", "close_month"], "left")
     rows = rows.withColumn("net_revenue", (F.col("net") - F.sum(z("charged")).over(by_close)).cast(MONEY_SUM))
     return rows.select(
         "country_id", "sale_month", "close_month", "net_revenue",
@@ -116,19 +123,19 @@ def chargeback_reserve(accruals: DataFrame, receipts: DataFrame, valuation_month
     claims = receipts.where(F.col("receipt_month") <= valued)
     claims = claims.groupBy("country_id", F.col("original_sale_month").alias("sale_month"), age.alias("age"))
     claims = claims.agg(z(F.sum("chargeback_actual")).cast(MONEY_SUM).alias("claimed"))
-    claims = claims.join(cells.select("country_id", "sale_month"), ["country_id", "sale_month"])
+    claims = _join(claims, cells.select("country_id", "sale_month"), ["country_id", "sale_month"])
     received = claims.groupBy("country_id", "sale_month").agg(F.sum("claimed").cast(MONEY_SUM).alias("received"))
 
     by_age = claims.groupBy("country_id", "age").agg(F.sum("claimed").alias("claimed"))
     reached = cells.select(F.col("country_id").alias("_country"), "open_for", "accrued")
-    rates = by_age.join(reached, (F.col("country_id") == F.col("_country")) & (F.col("open_for") >= F.col("age")))
+    rates = by_age.join(reached, F.col("country_id").eqNullSafe(F.col("_country")) & (F.col("open_for") >= F.col("age")))
     rates = rates.groupBy("country_id", "age").agg(F.first("claimed").alias("claimed"), F.sum("accrued").alias("base"))
     rate = F.col("claimed").cast("double") / F.when(F.col("base") != 0, F.col("base")).cast("double")
     rates = rates.select(F.col("country_id").alias("_country"), "age", z(rate).alias("rate"))
 
-    to_come = cells.join(rates, (F.col("country_id") == F.col("_country")) & (F.col("age") > F.col("open_for")))
+    to_come = cells.join(rates, F.col("country_id").eqNullSafe(F.col("_country")) & (F.col("age") > F.col("open_for")))
     to_come = to_come.groupBy("country_id", "sale_month").agg(F.sum("rate").alias("rate"))
-    rows = cells.join(received, ["country_id", "sale_month"], "left").join(to_come, ["country_id", "sale_month"], "left")
+    rows = _join(_join(cells, received, ["country_id", "sale_month"], "left"), to_come, ["country_id", "sale_month"], "left")
     rows = rows.select(
         "country_id", "sale_month", "accrued", z("received").cast(MONEY_SUM).alias("received"),
         (F.col("accrued").cast("double") * F.coalesce("rate", F.lit(0.0))).alias("expected"),

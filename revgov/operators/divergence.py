@@ -168,8 +168,8 @@ DIVERGENCE_COLUMNS = [
 ]
 
 
-def fact_as_components(fact: DataFrame) -> DataFrame:
-    """Read the fact's columns back under their sale-component names.
+def fact_as_components(fact: DataFrame, *more: Column) -> DataFrame:
+    """Read the fact's columns back under their sale-component names, and ``more`` columns.
 
     Every fact row is one sale-component row plus brand attributes and the
     sub-class denominators, so the divergence report can start from the
@@ -186,6 +186,7 @@ def fact_as_components(fact: DataFrame) -> DataFrame:
         F.col("units_sellthrough").alias("sellthrough_units"),
         "brand_name", "therapeutic_class", "sub_class",
         F.col("sub_class_total_units").alias("sub_class_units"),
+        *more,
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revgov.functions import pct, round_money, to_double
-from revgov.operators.joins import attach_brand_attributes, attach_market_denominators
+from revgov.operators.joins import REPEATS, attach_brand_attributes, attach_market_denominators
 from revgov.operators.sizing import broadcast_if_small
+from revgov.operators.skew import SALT
 from revgov.schemas import MONEY, MONEY_SUM
 
 FACT_COLUMNS = [
@@ -112,7 +113,7 @@ def build_fact(components: DataFrame, brand_lookup: DataFrame, sub_class_totals:
     ``components`` is :func:`revgov.operators.joins.sale_components` output.
     Brand attributes come from the brand master (NULL when absent) and the
     market denominators from the sub-class totals of the brand's class and
-    sub-class in the sale's country and month.
+    sub-class in the sale's country and month. Marks of repeated sales are kept.
     """
     rows = attach_brand_attributes(components, brand_lookup)
     rows = attach_market_denominators(rows, sub_class_totals=sub_class_totals)
@@ -148,6 +149,7 @@ def build_fact(components: DataFrame, brand_lookup: DataFrame, sub_class_totals:
         to_double(pct("paid_units_shipped", "sub_class_units", 2)).alias("market_share_pct_sub_class"),
         to_double(pct("paid_units_shipped", "branded_sub_class_units", 2)).alias("market_share_pct_branded_only"),
         to_double(pct("net_revenue", "gross_revenue", 2)).alias("net_revenue_margin_pct"),
+        *[name for name in (REPEATS, SALT) if name in components.columns],
     )
 
 

@@ -8,7 +8,7 @@ are broadcast after a size check; everything else is left to AQE.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revgov.functions import z
@@ -17,6 +17,16 @@ from revgov.operators.sizing import broadcast_if_small
 from revgov.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, replicate, spread
 from revgov.schemas import MONEY, MONEY_SUM
 
+#: Marks rows whose sale id other rows have too.
+REPEATS = "sale_repeats"
+
+#: Fact column -> its name beside the rival figures.
+GOVERNED_VALUES = {
+    "net_revenue": "governed_net_revenue",
+    "units_sold": "governed_units_sold",
+    "market_share_pct_sub_class": "governed_market_share_pct",
+}
+
 SALE_COMPONENT_COLUMNS = [
     "sale_id",
     "brand_id",
@@ -43,6 +53,7 @@ def sale_components(
     sellthrough: DataFrame,
     hot_sale_rows: int | None = DEFAULT_HOT_ROWS,
     salt_buckets: int = DEFAULT_BUCKETS,
+    mark_repeats: bool = False,
 ) -> DataFrame:
     """Each sale with its deductions and sell-through, one row per match.
 
@@ -55,6 +66,10 @@ def sale_components(
     A sale id with more than ``hot_sale_rows`` sales rows is split over
     ``salt_buckets`` tasks in every join of the chain (see
     :mod:`revgov.operators.skew`); ``None`` turns the split off.
+
+    ``mark_repeats`` adds the boolean ``sale_repeats`` and the number of the part
+    that a split sale's row is in. Rows of one sale are together after the joins,
+    so counting them takes no further shuffle.
     """
     children = [
         rebates_govt.select("sale_id", "govt_rebate_amount"),
@@ -71,6 +86,11 @@ def sale_components(
         children = [replicate(child, "sale_id", hot, salt_buckets) for child in children]
     for child in children:
         joined = joined.join(child, keys, "left")
+    marks = []
+    if mark_repeats:
+        together = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
+        part = F.lit(0) if hot is None else F.col(SALT)
+        marks = [(F.col("sale_id").isNotNull() & (together | (part > 0))).alias(REPEATS), part.alias(SALT)]
     return joined.select(
         "sale_id",
         "brand_id",
@@ -86,6 +106,7 @@ def sale_components(
         z("total_return_units").cast("bigint").alias("return_units"),
         F.coalesce("units_sold_to_pharmacy", "paid_units_shipped").alias("sellthrough_units"),
         "net_price_per_unit",
+        *marks,
     )
 
 
@@ -263,12 +284,7 @@ def join_governed_values(rows: DataFrame, fact: DataFrame) -> DataFrame:
     ``governed_market_share_pct``. A sale that repeats k times in both inputs
     yields k x k pairs, as a plain equi-join does; AQE splits a hot sale id.
     """
-    governed = fact.select(
-        F.col("sale_id").alias("_gov_sale_id"),
-        F.col("net_revenue").alias("governed_net_revenue"),
-        F.col("units_sold").alias("governed_units_sold"),
-        F.col("market_share_pct_sub_class").alias("governed_market_share_pct"),
-    )
+    governed = fact.select(F.col("sale_id").alias("_gov_sale_id"), *[F.col(c).alias(name) for c, name in GOVERNED_VALUES.items()])
     return rows.join(governed, rows["sale_id"] == governed["_gov_sale_id"], "inner").drop("_gov_sale_id")
 
 

@@ -44,15 +44,15 @@ class Metric:
     denominator: str | None = None
     factor: int = 1
 
-    def expression(self) -> Column:
+    def expression(self, columns: dict[str, str] = MEASURES) -> Column:
+        """The metric over rows that have the measures in ``columns``."""
         if self.measure is not None:
-            column = MEASURES[self.measure]
-            total = F.sum(column)
-            if column in ("gross_revenue", "net_revenue", "total_deductions"):
+            total = F.sum(columns[self.measure])
+            if MEASURES[self.measure] in ("gross_revenue", "net_revenue", "total_deductions"):
                 total = total.cast(MONEY_SUM)
             return total.alias(self.name)
-        num = F.sum(MEASURES[self.numerator])
-        den = F.sum(MEASURES[self.denominator])
+        num = F.sum(columns[self.numerator])
+        den = F.sum(columns[self.denominator])
         if self.factor != 1:
             num = num * F.lit(self.factor)
         ratio = num.cast("double") / F.when(den != 0, den).cast("double")
@@ -90,6 +90,16 @@ METRICS = {
 }
 
 
+def check_request(metrics: list[str] | tuple[str, ...], group_by: list[str] | tuple[str, ...]) -> None:
+    """Raise a ValueError for metrics or dimensions that don't exist."""
+    unknown = [m for m in metrics if m not in METRICS]
+    if unknown or not metrics:
+        raise ValueError(f"unknown metrics {unknown}; known: {sorted(METRICS)}")
+    bad_dims = [d for d in group_by if d not in DIMENSIONS]
+    if bad_dims:
+        raise ValueError(f"unknown dimensions {bad_dims}; known: {DIMENSIONS}")
+
+
 def query_metrics(
     fact: DataFrame,
     metrics: list[str] | tuple[str, ...],
@@ -103,14 +113,9 @@ def query_metrics(
     ``metric_time``, the first day of the sale month's month, quarter or year
     (None for no time dimension); ``where`` filters fact rows first, as a
     Column or SQL text. NULL dimension values form their own group. Output
-    columns: the dimensions, ``metric_time``, then the metrics in order.
+columns: the dimensions, ``metric_time``, then the metrics in order.
     """
-    unknown = [m for m in metrics if m not in METRICS]
-    if unknown or not metrics:
-        raise ValueError(f"unknown metrics {unknown}; known: {sorted(METRICS)}")
-    bad_dims = [d for d in group_by if d not in DIMENSIONS]
-    if bad_dims:
-        raise ValueError(f"unknown dimensions {bad_dims}; known: {DIMENSIONS}")
+    check_request(metrics, group_by)
     rows = fact
     if where is not None:
         rows = rows.where(F.expr(where) if isinstance(where, str) else where)

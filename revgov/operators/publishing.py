@@ -15,7 +15,7 @@ from revgov.operators.checks import (
     check_unique,
     reconcile_with_ledger,
 )
-from revgov.operators.metrics import METRICS
+from revgov.operators.metrics import METRICS, check_request
 from revgov.operators.sizing import broadcast_if_small
 
 #: Product levels of the rollups; 'all' takes every product together.
@@ -85,3 +85,26 @@ def metric_rollups(fact: DataFrame) -> DataFrame:
     keys = ["dimension", "dimension_value", "by_country", "country_id", "grain", "metric_time"]
     types = dict(cells.dtypes)
     return rows.groupBy(*keys).agg(*[F.sum(n).cast(types[n]).alias(n) for n in names])
+
+
+def metrics_from_rollups(
+    rollups: DataFrame, metrics: list[str] | tuple[str, ...], group_by: list[str] | tuple[str, ...] = (), grain: str | None = "month"
+) -> DataFrame | None:
+    """What :func:`revgov.operators.metrics.query_metrics` gives, read from stored rollups.
+
+    Rollups hold one product level at a time, with or without country, at every grain.
+    Of those that have what is asked for, the smallest is read; without a grain that is
+    the one by year. None if no rollup has it: two product levels at once, or sales.
+    """
+    check_request(metrics, group_by)
+    levels = [d for d in group_by if d != "country_id"]
+    if len(levels) > 1 or not set(levels) <= set(ROLLUP_LEVELS) or len(set(group_by)) < len(group_by):
+        return None
+    kept = (F.col("dimension") == (levels or ["all"])[0]) & (F.col("by_country") == ("country_id" in group_by))
+    rows = rollups.where(kept & (F.col("grain") == (grain or "year")))
+    if levels:
+        rows = rows.withColumnRenamed("dimension_value", levels[0])
+    times = [] if grain is None else ["metric_time"]
+    # A sum of a summed metric is that metric; ratios are taken of the sums.
+    sums = {m.measure: m.name for m in METRICS.values() if m.measure is not None}
+    return rows.groupBy(*group_by, *times).agg(*[METRICS[m].expression(sums) for m in metrics])

@@ -1,10 +1,10 @@
 """Dashboard queries over the governed and divergence reports.
 
-Each query keeps the rows of a chosen set of brand names and returns a lazy
+Each query keeps the rows of a chosen set of brand names, by default all, and returns a lazy
 DataFrame; the caller decides whether to collect it. Brand names compare
 exactly (case, accents and spaces matter) and are never spliced into SQL
 text, so names with quotes match literally. A selection is either a Python
-list or a one-column DataFrame of names, which is joined, not collected.
+list or a one-column DataFrame of names; one with very many names is joined.
 """
 
 from __future__ import annotations
@@ -19,33 +19,37 @@ from revgov.functions import div_round, month_text, round_money, to_double
 from revgov.operators.divergence import SCENARIO_SPREADS
 from revgov.operators.sizing import broadcast_if_small
 
-BrandSelection = Sequence[str] | DataFrame
+#: Brand names as a list or a one-column table; None stands for all names.
+BrandSelection = Sequence[str] | DataFrame | None
 
+#: Up to this many names of a table become a filter that scans can use to skip data.
+FILTERED_NAMES = 1000
 
-# Selections already size-checked, for as long as the selection object lives,
-# so a job that filters twice by one selection counts it once.
-_CHECKED_SELECTIONS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+# What table selections were turned into, for as long as the selection object
+# lives, so a job that filters twice by one selection reads it once.
+_RESOLVED: "weakref.WeakKeyDictionary[DataFrame, list[str] | DataFrame]" = weakref.WeakKeyDictionary()
 
 
-def _picked_names(brands: DataFrame) -> DataFrame:
-    picked = _CHECKED_SELECTIONS.get(brands)
-    if picked is None:
-        names = brands.select(F.col(brands.columns[0]).alias("_picked_brand")).where(
-            F.col("_picked_brand").isNotNull()
-        ).distinct()
-        picked = broadcast_if_small(names)
-        _CHECKED_SELECTIONS[brands] = picked
-    return picked
+def _resolved(brands: DataFrame) -> list[str] | DataFrame:
+    """A table of names as a list, or if it has too many, as distinct ``_picked_brand``."""
+    if brands not in _RESOLVED:
+        names = brands.select(F.col(brands.columns[0]).alias("_picked_brand")).where(F.col("_picked_brand").isNotNull()).distinct()
+        few = names.limit(FILTERED_NAMES + 1).collect()
+        _RESOLVED[brands] = [row[0] for row in few] if len(few) <= FILTERED_NAMES else broadcast_if_small(names)
+    return _RESOLVED[brands]
 
 
 def filter_brands(rows: DataFrame, brands: BrandSelection) -> DataFrame:
     """Rows whose ``brand_name`` is in the selection; an empty one keeps nothing.
 
-    NULL names never match. Repeated rows are kept.
+    NULL names never match, not even a selection of all names. Repeated rows are kept.
     """
+    if brands is None:
+        return rows.where(F.col("brand_name").isNotNull())
     if isinstance(brands, DataFrame):
-        picked = _picked_names(brands)
-        return rows.join(picked, rows["brand_name"] == picked["_picked_brand"], "left_semi")
+        brands = _resolved(brands)
+    if isinstance(brands, DataFrame):
+        return rows.join(brands, rows["brand_name"] == brands["_picked_brand"], "left_semi")
     names = [n for n in brands if n is not None]
     if not names:
         return rows.where(F.lit(False))
@@ -84,7 +88,7 @@ def _detail(rows: DataFrame, brands: BrandSelection, columns: list[Column]) -> D
     return kept.orderBy(*_detail_order()).select(*lead, *columns)
 
 
-def detail_rebate_netting(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
+def detail_rebate_netting(divergence: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """The four team figures and governed net, whole units, with the spread."""
     return _detail(divergence, brands, [
         round_money("s1_team_a_no_rebates").alias("team_a_no_deductions"),
@@ -96,7 +100,7 @@ def detail_rebate_netting(divergence: DataFrame, brands: BrandSelection) -> Data
     ])
 
 
-def detail_chargeback_timing(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
+def detail_chargeback_timing(divergence: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """Accrual-basis, cash-basis and governed net, whole units, with the spread."""
     return _detail(divergence, brands, [
         round_money("s2_accrual_basis").alias("accrual_basis"),
@@ -106,7 +110,7 @@ def detail_chargeback_timing(divergence: DataFrame, brands: BrandSelection) -> D
     ])
 
 
-def detail_sellthrough(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
+def detail_sellthrough(divergence: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """Ship-in, sell-through and governed units, with the spread."""
     return _detail(divergence, brands, [
         F.col("s3_ship_in_units").alias("ship_in_units"),
@@ -116,7 +120,7 @@ def detail_sellthrough(divergence: DataFrame, brands: BrandSelection) -> DataFra
     ])
 
 
-def detail_returns_allocation(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
+def detail_returns_allocation(divergence: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """Booking-month, return-month and governed net, whole units, with the spread."""
     return _detail(divergence, brands, [
         round_money("s4_returns_on_booking_month").alias("booking_month_net"),
@@ -126,7 +130,7 @@ def detail_returns_allocation(divergence: DataFrame, brands: BrandSelection) ->
     ])
 
 
-def detail_market_share(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
+def detail_market_share(divergence: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """The three rival shares, the governed share and the spread in points."""
     return _detail(divergence, brands, [
         F.col("s5_market_share_sub_class").alias("share_sub_class"),
@@ -137,7 +141,7 @@ def detail_market_share(divergence: DataFrame, brands: BrandSelection) -> DataFr
     ])
 
 
-def governed_share_detail(report: DataFrame, brands: BrandSelection) -> DataFrame:
+def governed_share_detail(report: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """Units sold, sub-class market denominator and governed share per sale."""
     return _detail(report, brands, [
         F.col("units_sold_ship_in").alias("units_sold"),
@@ -146,7 +150,7 @@ def governed_share_detail(report: DataFrame, brands: BrandSelection) -> DataFram
     ])
 
 
-def governed_revenue_detail(report: DataFrame, brands: BrandSelection) -> DataFrame:
+def governed_revenue_detail(report: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """Gross, the four deductions, net and margin per sale, as the report stores them."""
     return _detail(report, brands, [
         F.col("gross_revenue"),
@@ -170,7 +174,7 @@ def _exact_mean(column: str, scale: int, places: int) -> Column:
     return div_round(F.sum(exact), F.count(exact), places)
 
 
-def brand_summary(report: DataFrame, brands: BrandSelection) -> DataFrame:
+def brand_summary(report: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """Per brand: gross and net in millions, mean margin, units and mean share.
 
     Sums use the report's rounded figures; means are unweighted means of the
@@ -187,7 +191,7 @@ def brand_summary(report: DataFrame, brands: BrandSelection) -> DataFrame:
     return summary.orderBy(F.asc_nulls_last("brand_name"))
 
 
-def divergence_kpis(divergence: DataFrame, brands: BrandSelection) -> DataFrame:
+def divergence_kpis(divergence: DataFrame, brands: BrandSelection = None) -> DataFrame:
     """One row per scenario: mean and largest spread, brands and countries involved.
 
     Means are exact means of the non-NULL spreads rounded to 1 place; both

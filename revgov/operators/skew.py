@@ -4,7 +4,7 @@ When one key holds a large share of the driving rows (for example a sale id
 repeated by resent files), every join on that key lands in one task. The
 keys above a row threshold are found with one partial aggregate, and only
 they are salted: their driving rows are spread round-robin over
-``buckets`` salt values and the matching rows of the other side are copied
+``buckets`` salt values from 1 and the matching rows of the other side are copied
 once per salt value. Other keys keep salt 0, so their rows are not copied.
 Each driving row still meets every matching row exactly once, so joins give
 the same rows as without salting.
@@ -38,11 +38,11 @@ def hot_keys(rows: DataFrame, key: str, threshold: int) -> DataFrame | None:
 def spread(rows: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
     """Driving rows with a salt: round-robin over ``buckets`` for hot keys, else 0."""
     position = F.monotonically_increasing_id()
-    salt = F.when(F.col("_hot"), F.pmod(position, F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    salt = F.when(F.col("_hot"), F.pmod(position, F.lit(buckets)) + 1).otherwise(F.lit(0)).cast("int")
     return rows.join(hot, key, "left").select(*rows.columns, salt.alias(SALT))
 
 
 def replicate(rows: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
     """Matching rows with a salt: one copy per salt value for hot keys, else salt 0."""
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(1), F.lit(buckets))).otherwise(F.array(F.lit(0)))
     return rows.join(hot, key, "left").select(*rows.columns, F.explode(salts).alias(SALT))

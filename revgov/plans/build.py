@@ -7,6 +7,7 @@ from the stored copy, so the six per-sale joins run once per build.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 from decimal import Decimal
 
@@ -24,6 +25,8 @@ from revgov.operators.divergence import fact_as_components, metric_divergence
 from revgov.operators.governed import build_fact, governed_report
 from revgov.operators.joins import (
     EVENT_PERIOD_COLUMNS,
+    GOVERNED_VALUES,
+    REPEATS,
     attach_cell_totals,
     event_period_totals,
     attach_market_denominators,
@@ -31,21 +34,30 @@ from revgov.operators.joins import (
     sale_components,
 )
 from revgov.operators.publishing import failed_checks
-from revgov.operators.reports import BrandSelection, filter_brands, report_order
-from revgov.operators.sizing import broadcast_if_small
-from revgov.plans.storage import store, store_table
+from revgov.operators.reports import BrandSelection, filter_brands
+from revgov.plans import versions
+from revgov.plans.storage import store, store_by_brand
 from revgov.sources.catalog import publish_views
 from revgov.sources.ledger import load_ledger
 from revgov.sources.tables import RawTables, table_path
 
 log = logging.getLogger("revgov.build")
 
+#: Raw tables that the fact and both reports are built from.
+REPORT_INPUTS = (
+    "raw_sales", "raw_rebates_govt", "raw_rebates_commercial", "raw_chargebacks_accrual", "raw_chargebacks_actual",
+    "raw_returns", "raw_distributor_sellthrough", "raw_market_units", "brand_lookup", "country_lookup",
+)
+
 SPINE_START = dt.date(2024, 1, 1)
 SPINE_END = dt.date(2025, 12, 31)
 
 
-def components(t: RawTables, returns: DataFrame | None = None) -> DataFrame:
-    """Sale-component rows from the raw feeds (optionally other returns rows)."""
+def components(t: RawTables, returns: DataFrame | None = None, **options) -> DataFrame:
+    """Sale-component rows from the raw feeds (optionally other returns rows).
+
+    ``options`` go to :func:`revgov.operators.joins.sale_components`.
+    """
     return sale_components(
         t.sales,
         t.rebates_govt,
@@ -53,6 +65,7 @@ def components(t: RawTables, returns: DataFrame | None = None) -> DataFrame:
         t.chargebacks_accrual,
         t.returns if returns is None else returns,
         t.sellthrough,
+        **options,
     )
 
 
@@ -61,16 +74,15 @@ def fact(t: RawTables, returns: DataFrame | None = None) -> DataFrame:
     return build_fact(components(t, returns), t.brand_lookup, market_sub_class_totals(t.market_units))
 
 
-def of_brands(t: RawTables, brands: BrandSelection) -> RawTables:
-    """The tables with only the sales that a request for some brand names needs.
+def store_fact(t: RawTables, path: str, files: int | None = None, **options) -> DataFrame:
+    """Build the governed fact and store it by brand name.
 
-    Names become brand ids first, so the choice is made before any sale is
-    joined. Sales of other brands stay when they share a sale id with a chosen
-    one, because the divergence report pairs rows by sale id.
+    Beside the fact's columns, ``sale_repeats`` marks rows of sales with several
+    rows. Later jobs join or count only those. ``files`` and ``options`` are those of
+    :func:`revgov.plans.storage.store_by_brand` and :func:`components`.
     """
-    ids = broadcast_if_small(filter_brands(t.brand_lookup, brands).select("brand_id").distinct())
-    chosen = broadcast_if_small(t.sales.join(ids, "brand_id", "left_semi").select("sale_id").distinct())
-    return t.with_sales(t.sales.join(chosen, "sale_id", "left_semi"))
+    marked = build_fact(components(t, mark_repeats=True, **options), t.brand_lookup, market_sub_class_totals(t.market_units))
+    return store_by_brand(marked, path, files)
 
 
 def with_event_period(rows: DataFrame, t: RawTables, receipts: DataFrame | None = None) -> DataFrame:
@@ -80,27 +92,28 @@ def with_event_period(rows: DataFrame, t: RawTables, receipts: DataFrame | None
     return attach_cell_totals(rows, totals, "month", EVENT_PERIOD_COLUMNS)
 
 
-def divergence_rows(fact_df: DataFrame, t: RawTables, brands: BrandSelection | None = None) -> DataFrame:
+def divergence_rows(fact_df: DataFrame, t: RawTables, brands: BrandSelection = None) -> DataFrame:
     """Fact rows as components with event-period, class and governed columns.
 
-    With ``brands``, only the rows of those brand names are built: the
-    selection is applied before the pairing and the cell joins, and the
-    governed side is cut to the sale ids of the selected rows, so a dashboard
-    request for a few brands shuffles only their rows.
+    Each row is paired with every fact row of its sale. In a stored fact, sales with
+    one row are marked; such a row carries its governed values already, and only the
+    rows of repeated sales are joined. The brands are chosen before that, so a
+    request for a few of them handles only their rows; without ``brands`` all rows
+    stay, also those without a brand name.
     """
-    rows = fact_as_components(fact_df)
-    governed = fact_df
-    if brands is not None:
-        rows = filter_brands(rows, brands)
-        governed = fact_df.join(rows.select("sale_id").distinct(), "sale_id", "left_semi")
-    # Pair with the governed values first, while both sides are still
-    # partitioned by sale_id; the cell-level joins come after.
-    rows = join_governed_values(rows, governed)
+    chosen = (lambda rows: rows) if brands is None else (lambda rows: filter_brands(rows, brands))
+    if REPEATS in fact_df.columns:
+        single = chosen(fact_df.where(~F.col(REPEATS) & F.col("sale_id").isNotNull()))
+        rows = fact_as_components(single, *[F.col(c).alias(name) for c, name in GOVERNED_VALUES.items()])
+        repeated = fact_df.where(REPEATS)
+        rows = rows.unionByName(join_governed_values(chosen(fact_as_components(repeated)), repeated))
+    else:
+        rows = join_governed_values(chosen(fact_as_components(fact_df)), fact_df)
     rows = with_event_period(rows, t)
     return attach_market_denominators(rows, class_totals=market_class_totals(t.market_units))
 
 
-def divergence_report(fact_df: DataFrame, t: RawTables, brands: BrandSelection | None = None) -> DataFrame:
+def divergence_report(fact_df: DataFrame, t: RawTables, brands: BrandSelection = None) -> DataFrame:
     """The 41-column divergence report derived from a (stored) fact."""
     return metric_divergence(divergence_rows(fact_df, t, brands))
 
@@ -123,57 +136,62 @@ def publish_certified(t: RawTables, ledger: DataFrame, root: str, tolerance: Dec
     return certified, quarantined
 
 
-def publish_marts(
-    spark: SparkSession,
-    source_dir: str,
-    target_root: str,
-    database: str | None = None,
-    fact_buckets: int | None = None,
-) -> DataFrame:
-    """Fully rebuild and store every layer; return stored row counts.
+def publish_marts(spark: SparkSession, source_dir: str, target_root: str, database: str | None = None) -> DataFrame:
+    """Rebuild every layer as one new version; return stored row counts.
 
     Stores ``seeds/seed_finance_gl``, ``dimensions/{dim_brands, dim_countries,
     dim_market_class}``, ``facts/fct_brand_revenue``,
     ``reports/{rpt_governed_revenue, rpt_metric_divergence}`` and
-    ``metrics/time_spine`` under ``target_root``, one folder per layer, each
-    fully replaced, and registers the staging views. Rerunning after a stop
-    rewrites every table, so it leaves the same tables as one uninterrupted
-    run. Returns ``layer, table_name, row_count`` counted from the stored
-    tables.
-
-    With ``database``, every table is also registered in that catalog
-    database, and the fact is bucketed and sorted by ``sale_id`` into
-    ``fact_buckets`` buckets (default: the session's shuffle partitions), so
-    the divergence report pairs fact rows without shuffling the fact.
+    ``metrics/time_spine`` in a folder of their own and registers the staging
+    views. Only when all are complete do readers of ``target_root`` find them (see
+    :mod:`revgov.plans.versions`), so a stopped build changes nothing for them.
+    Returns ``layer, table_name, row_count`` counted from the stored tables.
+
+    With ``database``, views of that catalog database then show the new tables.
+    They change one by one; :class:`revgov.plans.dashboard.Marts` reads all from
+    one build.
     """
     t = RawTables(spark, source_dir)
-    root = target_root.rstrip("/")
-    stored: list[tuple[str, str, DataFrame]] = []
-    if database is not None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
+    inputs = input_state(t)
+    folder = versions.new_build(target_root)
+    stored: dict[str, DataFrame] = {}
 
-    def put(layer: str, name: str, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
-        back = store_table(df, f"{root}/{layer}/{name}", database, name, bucket_by, fact_buckets)
-        stored.append((layer, name, back))
-        return back
+    def put(table: str, df: DataFrame) -> None:
+        stored[table] = store(df, f"{folder}/{table}")
 
-    put("seeds", "seed_finance_gl", load_ledger(spark, table_path(source_dir, "finance_gl")))
+    put("seeds/seed_finance_gl", load_ledger(spark, table_path(source_dir, "finance_gl")))
     publish_views(spark, t)
-    put("dimensions", "dim_brands", dim_brands(t.sales, t.brand_lookup))
-    put("dimensions", "dim_countries", dim_countries(t.sales, t.country_lookup))
-    put("dimensions", "dim_market_class", dim_market_class(t.market_units))
-    stored_fact = put("facts", "fct_brand_revenue", fact(t), bucket_by="sale_id")
-    put("reports", "rpt_governed_revenue", governed_report(stored_fact, t.country_lookup).orderBy(*report_order()))
-    put("reports", "rpt_metric_divergence", divergence_report(stored_fact, t))
-    put("metrics", "time_spine", time_spine(spark, SPINE_START, SPINE_END))
+    put("dimensions/dim_brands", dim_brands(t.sales, t.brand_lookup))
+    put("dimensions/dim_countries", dim_countries(t.sales, t.country_lookup))
+    put("dimensions/dim_market_class", dim_market_class(t.market_units))
+    stored |= store_reports(t, folder)
+    put("metrics/time_spine", time_spine(spark, SPINE_START, SPINE_END))
+    versions.publish(spark, target_root, folder, list(stored), inputs)
+    if database is not None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for table in stored:
+            name = table.rsplit("/", 1)[1]
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{folder}/{table}`")
 
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
+            F.lit(table.split("/")[0]).alias("layer"), F.lit(table.split("/")[1]).alias("table_name"), "row_count"
         )
-        for layer, name, df in stored
+        for table, df in stored.items()
     ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def store_reports(t: RawTables, folder: str) -> dict[str, DataFrame]:
+    """Store the fact and, from it, both reports under ``folder``, all by brand name."""
+    fact_table, governed, divergence = "facts/fct_brand_revenue", "reports/rpt_governed_revenue", "reports/rpt_metric_divergence"
+    stored = {fact_table: store_fact(t, f"{folder}/{fact_table}")}
+    # The governed report is made row by row, so its files keep the fact's order.
+    stored[governed] = store(governed_report(stored[fact_table], t.country_lookup), f"{folder}/{governed}")
+    stored[divergence] = store_by_brand(divergence_report(stored[fact_table], t), f"{folder}/{divergence}")
+    return stored
+
+
+def input_state(t: RawTables) -> str:
+    """Changes whenever a file does from which the fact and reports are built."""
+    return versions.files_state(t.spark, [table_path(t.source_dir, name) for name in REPORT_INPUTS])

@@ -1,7 +1,8 @@
 """Answer dashboard and metric requests from stored tables.
 
-A build stores the fact and both reports under one folder (``publish_marts``
-does too). Requests read only these, so they stay the same until the next build.
+A build publishes the fact, both reports and metric rollups together
+(``publish_marts`` does the first three too). Requests read only these, so they
+stay the same until the next build.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revgov.operators import reports
-from revgov.operators.governed import governed_report
-from revgov.plans import build
-from revgov.plans.storage import store
+from revgov.operators.metrics import query_metrics
+from revgov.operators.publishing import metric_rollups, metrics_from_rollups
+from revgov.plans import build, versions
 from revgov.sources.tables import RawTables
 
 #: Scenario -> its per-sale detail of the divergence report and of the governed report.
@@ -27,6 +28,9 @@ PAGES = {
 }
 
 
+ROLLUPS = "metrics/rollups"
+
+
 class Page(NamedTuple):
     """The four panels of a scenario page, rows in reading order."""
 
@@ -37,50 +41,72 @@ class Page(NamedTuple):
 
 
 class Marts:
-    """The stored fact and reports of one build."""
+    """The stored tables of one build: by default the one published last under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        root = root.rstrip("/")
-        self.fact = spark.read.parquet(f"{root}/facts/fct_brand_revenue")
-        self.governed = spark.read.parquet(f"{root}/reports/rpt_governed_revenue")
-        self.divergence = spark.read.parquet(f"{root}/reports/rpt_metric_divergence")
+    def __init__(self, spark: SparkSession, root: str, version: versions.Version | None = None):
+        version = version or versions.current(spark, root)
+        if version is None:
+            raise FileNotFoundError(f"no build has been published under {root}")
+        self.version = version
+        read = lambda table: spark.read.parquet(version.path(table))
+        self.fact = read("facts/fct_brand_revenue")
+        self.governed = read("reports/rpt_governed_revenue")
+        self.divergence = read("reports/rpt_metric_divergence")
+        self.rollups = read(ROLLUPS) if ROLLUPS in version.tables else None
 
     @classmethod
     def build(cls, t: RawTables, root: str) -> Marts:
-        """Build the three tables from raw feeds, fully replaced."""
-        root = root.rstrip("/")
-        fact = store(build.fact(t), f"{root}/facts/fct_brand_revenue")
-        store(governed_report(fact, t.country_lookup), f"{root}/reports/rpt_governed_revenue")
-        store(build.divergence_report(fact, t), f"{root}/reports/rpt_metric_divergence")
-        return cls(t.spark, root)
+        """Build all tables from raw feeds and publish them together."""
+        inputs, folder = build.input_state(t), versions.new_build(root)
+        tables = build.store_reports(t, folder)
+        # A request reads one level and grain, so each has files of its own.
+        groups = ["dimension", "by_country", "grain"]
+        rollups = metric_rollups(tables["facts/fct_brand_revenue"])
+        spread = F.pmod(F.xxhash64("dimension_value", "country_id"), F.lit(16))
+        rollups.repartition(*groups, spread).write.partitionBy(*groups).parquet(f"{folder}/{ROLLUPS}")
+        return cls(t.spark, root, versions.publish(t.spark, root, folder, [*tables, ROLLUPS], inputs))
+
+    @classmethod
+    def up_to_date(cls, t: RawTables, root: str) -> Marts:
+        """The published tables, built anew only if a raw table has changed since."""
+        version = versions.current(t.spark, root)
+        if version is None or ROLLUPS not in version.tables or version.inputs != build.input_state(t):
+            return cls.build(t, root)
+        return cls(t.spark, root, version)
+
+    def metrics(self, metrics: list[str], group_by: list[str] = (), grain: str | None = "month", where: str | None = None) -> DataFrame:
+        """Named metrics from the smallest stored rollup that has them, else from the stored fact."""
+        if where is None and self.rollups is not None:
+            found = metrics_from_rollups(self.rollups, metrics, group_by, grain)
+            if found is not None:
+                return found
+        return query_metrics(self.fact, metrics, group_by, grain, where)
 
     def page(self, scenario: str, brands: reports.BrandSelection | None = None) -> Page:
         """A scenario's panels for the named brands, by default all in the fact."""
         if scenario not in PAGES:
             raise ValueError(f"unknown scenario {scenario!r}; known: {list(PAGES)}")
         detail, governed = PAGES[scenario]
-        picked = self.fact.select("brand_name") if brands is None else brands
         return Page(
-            reports.divergence_kpis(self.divergence, picked).where(F.col("scenario") == scenario),
-            detail(self.divergence, picked),
-            governed(self.governed, picked),
-            reports.brand_summary(self.governed, picked),
+            reports.divergence_kpis(self.divergence, brands).where(F.col("scenario") == scenario),
+            detail(self.divergence, brands),
+            governed(self.governed, brands),
+            reports.brand_summary(self.governed, brands),
         )
 
     def overview(self, brands: reports.BrandSelection | None = None) -> DataFrame:
         """One row per page: its headline figures and the rows of its other panels."""
-        picked = self.fact.select("brand_name").distinct() if brands is None else brands
         # Panels that several pages share are counted once.
-        panels = [("summary_rows", list(PAGES), reports.brand_summary(self.governed, picked))]
+        panels = [("summary_rows", list(PAGES), reports.brand_summary(self.governed, brands))]
         for panel in dict.fromkeys(governed for _, governed in PAGES.values()):
             pages = [scenario for scenario, (_, governed) in PAGES.items() if governed is panel]
-            panels.append(("governed_rows", pages, panel(self.governed, picked)))
+            panels.append(("governed_rows", pages, panel(self.governed, brands)))
         for scenario, (detail, _) in PAGES.items():
-            panels.append(("detail_rows", [scenario], detail(self.divergence, picked)))
+            panels.append(("detail_rows", [scenario], detail(self.divergence, brands)))
         counts = None
         for name, pages, rows in panels:
             part = rows.agg(F.count("*").alias(name)).select(F.explode(F.array(*map(F.lit, pages))).alias("scenario"), name)
             counts = part if counts is None else counts.unionByName(part, allowMissingColumns=True)
         names = ["detail_rows", "governed_rows", "summary_rows"]
         counts = counts.groupBy("scenario").agg(*[F.max(n).alias(n) for n in names])
-        return reports.divergence_kpis(self.divergence, picked).join(F.broadcast(counts), "scenario")  # a row per page
+        return reports.divergence_kpis(self.divergence, brands).join(F.broadcast(counts), "scenario")  # a row per page

@@ -4,9 +4,10 @@ An input folder holds the raw tables as ``<name>.parquet``. Every query
 reads whole tables and returns a DataFrame. Queries that store tables write
 to their own folder under :func:`revgov.plans.storage.warehouse_root` and
 return what they read back; incremental and streaming runs start from a
-fresh state folder on every call. Dashboard queries that take a brand
-selection use the brands of the first therapeutic class in name order,
-computed from the brand master.
+fresh state folder on every call. Dashboard and metric queries read published
+tables, which are built when there are none or the raw tables have changed.
+They cover all named brands; only ``filter_brands`` picks those of the first
+therapeutic class in name order.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revgov.operators import accounting, aggregates, checks, dimensions, divergence, governed, joins, metrics
+from revgov.operators import accounting, aggregates, checks, dimensions, divergence, governed, joins
 from revgov.operators import closing, publishing, reports, staging
 from revgov.plans import build, refresh
 from revgov.plans.dashboard import Marts
-from revgov.plans.storage import job_database, job_dir, store, store_table
+from revgov.plans.storage import job_dir, store
 from revgov.sources import catalog
 from revgov.sources.ledger import load_ledger as read_ledger
 from revgov.sources.tables import RawTables, scan_raw_table as scan_table, table_path
@@ -51,14 +52,8 @@ def _report(t: RawTables) -> DataFrame:
     return governed.governed_report(build.fact(t), t.country_lookup)
 
 
-def _brand_report(t: RawTables, brands: reports.BrandSelection) -> DataFrame:
-    return _report(build.of_brands(t, brands))
-
-
-def _brand_divergence(t: RawTables, brands: reports.BrandSelection, job: str) -> DataFrame:
-    # The brands' fact rows are stored once, because the report reads them twice.
-    path = f"{job_dir(t.spark, t.source_dir, job)}/facts/fct_brand_revenue"
-    return build.divergence_report(store(build.fact(build.of_brands(t, brands)), path), t, brands)
+def _marts(spark: SparkSession, source_dir: str) -> Marts:
+    return Marts.up_to_date(_tables(spark, source_dir), job_dir(spark, source_dir, "marts"))
 
 
 # Scans, sources and sinks ------------------------------------------------
@@ -81,8 +76,7 @@ def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and store every layer, registered in a catalog database with a
-    bucketed fact; stored row counts per table."""
+    """Rebuild and publish every layer, with views in a catalog database; stored row counts per table."""
     root = job_dir(spark, source_dir, "publish_marts")
     database = "revgov_marts_" + root.rstrip("/").split("/")[-2]
     return build.publish_marts(spark, source_dir, root, database=database)
@@ -196,17 +190,13 @@ def distinct_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def divergence_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per scenario, mean and largest spread and brands and countries involved, for the picked brands."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.divergence_kpis(_brand_divergence(t, picked, "divergence_kpis"), picked)
+    """Per scenario, mean and largest spread and brands and countries involved, over all named brands."""
+    return reports.divergence_kpis(_marts(spark, source_dir).divergence)
 
 
 def brand_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per picked brand: gross and net in millions, mean margin, units and mean share."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.brand_summary(_brand_report(t, picked), picked)
+    """Per brand: gross and net in millions, mean margin, units and mean share."""
+    return reports.brand_summary(_marts(spark, source_dir).governed)
 
 
 def gross_to_net_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -306,7 +296,7 @@ def net_revenue_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the governed fact, store it fully replaced, and read it back."""
     path = f"{job_dir(spark, source_dir, 'fct_brand_revenue')}/facts/fct_brand_revenue"
-    return store(build.fact(_tables(spark, source_dir)), path)
+    return build.store_fact(_tables(spark, source_dir), path).select(governed.FACT_COLUMNS)
 
 
 def rpt_governed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,14 +307,10 @@ def rpt_governed_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rpt_metric_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the divergence report from a stored, bucketed fact; store it and read it back."""
+    """Build the divergence report from a stored fact; store it and read it back."""
     t = _tables(spark, source_dir)
     root = job_dir(spark, source_dir, "rpt_metric_divergence")
-    database = job_database(spark, source_dir, "rpt_metric_divergence")
-    # The fact is stored bucketed by sale id, so pairing its rows needs no shuffle.
-    stored_fact = store_table(
-        build.fact(t), f"{root}/facts/fct_brand_revenue", database, "fct_brand_revenue", bucket_by="sale_id"
-    )
+    stored_fact = build.store_fact(t, f"{root}/facts/fct_brand_revenue")
     return store(build.divergence_report(stored_fact, t), f"{root}/reports/rpt_metric_divergence")
 
 
@@ -368,7 +354,7 @@ def divergence_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _metric(spark: SparkSession, source_dir: str, names, group_by, grain) -> DataFrame:
-    return metrics.query_metrics(build.fact(_tables(spark, source_dir)), names, group_by, grain)
+    return _marts(spark, source_dir).metrics(names, group_by, grain)
 
 
 def query_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -424,9 +410,8 @@ def metric_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Governed report rows of the picked brand names, all columns unchanged."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.filter_brands(_brand_report(t, picked), picked)
+    picked = first_class_brands(_tables(spark, source_dir).brand_lookup)
+    return reports.filter_brands(_marts(spark, source_dir).governed, picked)
 
 
 def sort_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -435,52 +420,38 @@ def sort_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def detail_rebate_netting(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-sale rebate-netting detail for the picked brands, in reading order."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.detail_rebate_netting(_brand_divergence(t, picked, "detail_rebate_netting"), picked)
+    """Per-sale rebate-netting detail, in reading order."""
+    return reports.detail_rebate_netting(_marts(spark, source_dir).divergence)
 
 
 def detail_chargeback_timing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-sale chargeback-timing detail for the picked brands, in reading order."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.detail_chargeback_timing(_brand_divergence(t, picked, "detail_chargeback_timing"), picked)
+    """Per-sale chargeback-timing detail, in reading order."""
+    return reports.detail_chargeback_timing(_marts(spark, source_dir).divergence)
 
 
 def detail_sellthrough(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-sale ship-in against sell-through detail for the picked brands."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.detail_sellthrough(_brand_divergence(t, picked, "detail_sellthrough"), picked)
+    """Per-sale ship-in against sell-through detail, in reading order."""
+    return reports.detail_sellthrough(_marts(spark, source_dir).divergence)
 
 
 def detail_returns_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-sale return-dating detail for the picked brands, in reading order."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.detail_returns_allocation(_brand_divergence(t, picked, "detail_returns_allocation"), picked)
+    """Per-sale return-dating detail, in reading order."""
+    return reports.detail_returns_allocation(_marts(spark, source_dir).divergence)
 
 
 def detail_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-sale market-share detail for the picked brands, in reading order."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.detail_market_share(_brand_divergence(t, picked, "detail_market_share"), picked)
+    """Per-sale market-share detail, in reading order."""
+    return reports.detail_market_share(_marts(spark, source_dir).divergence)
 
 
 def governed_share_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units, sub-class denominator and governed share per sale of the picked brands."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.governed_share_detail(_brand_report(t, picked), picked)
+    """Units, sub-class denominator and governed share per sale of a named brand."""
+    return reports.governed_share_detail(_marts(spark, source_dir).governed)
 
 
 def governed_revenue_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gross, deductions, net and margin per sale of the picked brands, as reported."""
-    t = _tables(spark, source_dir)
-    picked = first_class_brands(t.brand_lookup)
-    return reports.governed_revenue_detail(_brand_report(t, picked), picked)
+    """Gross, deductions, net and margin per sale of a named brand, as reported."""
+    return reports.governed_revenue_detail(_marts(spark, source_dir).governed)
 
 
 # Data checks -------------------------------------------------------------------
@@ -520,13 +491,7 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the fact first, run the twelve checks on it, and log
     the overall result (a warning naming each failing check)."""
     t = _tables(spark, source_dir)
-    stored_fact = store_table(
-        build.fact(t),
-        f"{job_dir(spark, source_dir, 'check_suite')}/facts/fct_brand_revenue",
-        job_database(spark, source_dir, "check_suite"),
-        "fct_brand_revenue",
-        bucket_by="sale_id",
-    )
+    stored_fact = build.store_fact(t, f"{job_dir(spark, source_dir, 'check_suite')}/facts/fct_brand_revenue")
     suite = checks.check_suite(
         stored_fact,
         t.brand_lookup.select("brand_id"),

@@ -85,6 +85,6 @@ SELECT brand_name,
        CAST(SUM(units_sold_ship_in) AS BIGINT) AS total_units_sold,
        (CASE WHEN COUNT(market_share_pct) = 0 THEN NULL ELSE CAST(CAST(sign(CAST(SUM(CAST(market_share_pct AS DECIMAL(20,2)) * 100) AS HUGEINT)) * ((2 * abs(CAST(SUM(CAST(market_share_pct AS DECIMAL(20,2)) * 100) AS HUGEINT)) * 10 + CAST(COUNT(market_share_pct) AS HUGEINT) * 100) // (2 * CAST(COUNT(market_share_pct) AS HUGEINT) * 100)) AS DECIMAL(38,0)) * 0.1 AS DOUBLE) END) AS avg_market_share_pct
 FROM rpt
-WHERE brand_name IN (SELECT brand_name FROM brand_lookup WHERE therapeutic_class = (SELECT min(therapeutic_class) FROM brand_lookup))
+WHERE brand_name IS NOT NULL
 GROUP BY brand_name
 ORDER BY brand_name

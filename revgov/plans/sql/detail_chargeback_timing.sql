@@ -132,5 +132,5 @@ SELECT brand_name, country_id, strftime(sale_month, '%Y-%m') AS month,
        CAST(round(governed_net_revenue, 0) AS DECIMAL(38,0)) AS governed_net_revenue,
        s2_variance_pct AS variance_pct
 FROM div
-WHERE brand_name IN (SELECT brand_name FROM brand_lookup WHERE therapeutic_class = (SELECT min(therapeutic_class) FROM brand_lookup))
+WHERE brand_name IS NOT NULL
 ORDER BY sale_month ASC NULLS LAST, brand_name ASC NULLS LAST, country_id ASC NULLS LAST

@@ -14,6 +14,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revgov.operators.skew import SALT
+
+#: Files that one brand's rows are spread over, at most.
+SPLITS = 8
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -58,40 +64,17 @@ def job_dir(spark: SparkSession, source_dir: str, job: str, fresh: bool = False)
     return f"{path}/{uuid.uuid4().hex}" if fresh else path
 
 
-def store_table(
-    df: DataFrame,
-    path: str,
-    database: str | None = None,
-    name: str | None = None,
-    bucket_by: str | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Store ``df`` at ``path``, fully replacing it, and read it back.
-
-    With ``database`` the table is also registered as ``database.name`` in the
-    catalog, and with ``bucket_by`` it is bucketed and sorted on that column
-    into ``buckets`` buckets (default: the session's shuffle partitions), so
-    later joins and aggregations on the column read it without a shuffle.
-    Without a database, bucketing is not possible and a plain table is stored.
+def store_by_brand(df: DataFrame, path: str, files: int | None = None) -> DataFrame:
+    """Store ``df`` with the rows of a brand name close together, and read it back.
+
+    Each brand's rows go to at most ``SPLITS`` files, sorted by name. Statistics and
+    dictionaries in the files then let a scan for some names skip all others. Rows
+    are dealt by all their columns, so neither a large brand nor a frequent sale is
+    written by one task. A salt column, which tells equal rows apart, is not stored.
+    Spark chooses the number of files by their size unless ``files`` is given.
     """
-    spark = df.sparkSession
-    if database is None:
-        return store(df, path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    if bucket_by is None:
-        writer = df.write.mode("overwrite").option("path", path)
-    else:
-        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Rows are hashed on the bucket key first, so each bucket is one file.
-        writer = (
-            df.repartition(count, bucket_by).write.mode("overwrite").option("path", path)
-            .bucketBy(count, bucket_by).sortBy(bucket_by)
-        )
-    writer.saveAsTable(f"{database}.{name}")
-    return spark.table(f"{database}.{name}")
-
-
-def job_database(spark: SparkSession, source_dir: str, job: str) -> str:
-    """A catalog database name private to one job and input folder."""
-    tag = hashlib.sha1(f"{warehouse_root(spark, source_dir)}/{job}".encode()).hexdigest()[:12]
-    return f"revgov_{job}_{tag}"
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(SPLITS))
+    rows = df.repartition("brand_name", part) if files is None else df.repartition(files, "brand_name", part)
+    rows = rows.sortWithinPartitions("brand_name").drop(SALT)
+    rows.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)

@@ -52,12 +52,6 @@ class RawTables:
             self._frames[name] = scan_raw_table(self.spark, table_path(self.source_dir, name), name)
         return self._frames[name]
 
-    def with_sales(self, sales: DataFrame) -> RawTables:
-        """The same tables with other sales rows."""
-        other = RawTables(self.spark, self.source_dir)
-        other._frames = {**self._frames, "raw_sales": sales}
-        return other
-
     @property
     def sales(self) -> DataFrame:
         return self.get("raw_sales")

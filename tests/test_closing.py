@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import copy
 import datetime as dt
-import io
-from contextlib import redirect_stdout
 
 import pytest
-from conftest import data_dir
 from tables import d, month, worked_example, write_tables
 
 from revgov.__main__ import main
@@ -60,25 +57,6 @@ def test_commands_read_published_tables(spark, example, scratch, monkeypatch):
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/metrics").collect()] == [("A", month(1), d("2129.50"), 300)]
 
 
-def test_brands_are_chosen_before_sales_are_joined(spark):
-    result = jobs.detail_rebate_netting(spark, data_dir("odd"))
-    t = RawTables(spark, data_dir("odd"))
-    fact = build.fact(build.of_brands(t, jobs.first_class_brands(t.brand_lookup)))
-
-    def plan(df):
-        out = io.StringIO()
-        with redirect_stdout(out):
-            df.explain("extended")
-        return out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
-
-    assert "receipt_month" not in plan(result)  # the scenario needs no claims
-    lines = plan(fact).splitlines()
-    for column in ("govt_rebate_amount", "commercial_rebate_amount", "chargeback_accrued", "units_sold_to_pharmacy", "return_value"):
-        assert sum("Relation [" in line and column in line for line in lines) == 1
-    indent = {kind: max(line.index("Join") for line in lines if f"Join {kind}" in line) for kind in ("LeftOuter", "LeftSemi")}
-    assert indent["LeftSemi"] > indent["LeftOuter"]
-
-
 def test_restated_month(spark, example):
     t = RawTables(spark, example)
     loads = [("w1", dt.datetime(2024, 1, 31, 23, 59), d("5.00")), ("w1", dt.datetime(2024, 3, 1), d("20.00")), ("w3", dt.datetime(2024, 3, 9), d("1.00"))]
@@ -93,6 +71,26 @@ def test_restated_month(spark, example):
     ]
 
 
+def test_returns_without_a_country_restate_their_month(spark):
+    parts = [("a", "DE", d("100.00")), ("b", None, d("100.00"))]
+    none = d("0.00")
+    parts = spark.createDataFrame(
+        [(sale, country, month(1), gross, none, none, none, none) for sale, country, gross in parts],
+        "sale_id string, country_id string, sale_month date, gross_revenue decimal(18,2), govt_rebate decimal(18,2), "
+        "commercial_rebate decimal(18,2), chargeback_accrual decimal(18,2), returns_on_booking_month decimal(38,2)",
+    )
+    returns = spark.createDataFrame([(sale, dt.datetime(2024, 2, 9), d("30.00")) for sale in "ab"], "sale_id string, loaded_at timestamp, return_value decimal(18,2)")
+    got = {(r["country_id"], r["close_month"].month): r["net_revenue"] for r in closing.period_close_restatements(parts, returns).collect()}
+    assert got == {(country, close): d(net) for country in ("DE", None) for close, net in ((1, "100.00"), (2, "70.00"))}
+
+
+def test_claims_without_a_country_are_reserved_for(spark):
+    accruals = spark.createDataFrame([(c, month(m), d("100.00")) for c in ("US", None) for m in (1, 2)], "country_id string, sale_month date, chargeback_accrued decimal(18,2)")
+    claims = spark.createDataFrame([(c, month(1), month(2), d("40.00")) for c in ("US", None)], "country_id string, original_sale_month date, receipt_month date, chargeback_actual decimal(18,2)")
+    got = {(r["country_id"], r["sale_month"].month): (r["received"], r["expected"]) for r in closing.chargeback_reserve(accruals, claims).collect()}
+    assert got == {(c, m): row for c in ("US", None) for m, row in ((1, (d("40.00"), 0.0)), (2, (d("0.00"), pytest.approx(40.0))))}
+
+
 def test_reserve_expects_what_earlier_months_brought(spark):
     accruals = spark.createDataFrame([("US", month(m), d("100.00")) for m in (1, 2, 3)], "country_id string, sale_month date, chargeback_accrued decimal(18,2)")
     claims = [("US", month(1), month(2), d("40.00")), ("US", month(1), month(3), d("30.00")), ("US", month(2), month(3), d("60.00")), ("US", month(2), month(4), d("9.00"))]

@@ -106,19 +106,19 @@ def test_declared_fact_schema_matches_the_build(spark):
     assert [(f.name, f.dataType) for f in fact.schema] == [(f.name, f.dataType) for f in FACT_SCHEMA]
 
 
-def test_published_fact_pairs_rows_without_shuffling(spark, scratch):
+def test_stored_fact_joins_only_repeated_sales(spark, scratch):
     t = RawTables(spark, data_dir("odd"))
-    counts = {r.table_name: r.row_count for r in build.publish_marts(spark, data_dir("odd"), scratch, database="marts_plan_test").collect()}
-    stored = spark.table("marts_plan_test.fct_brand_revenue")
-    assert counts["fct_brand_revenue"] == stored.count()
-    from revgov.operators.divergence import fact_as_components
-    from revgov.operators.joins import join_governed_values
+    stored = build.store_fact(t, f"{scratch}/fact")
+    plan = plan_text(build.divergence_report(stored, t))
+    pairs = [part for part in plan.split("\n\n") if "Join Inner" in part or "Join Inner" in part.replace("BroadcastHash", "")]
+    assert len([part for part in pairs if "sale_id" in part]) == 1
+    # Both sides of that join read rows marked as repeated; the others are read on their own.
+    scans = re.findall(r"PushedFilters: \[[^\n]*sale_repeats[^\n]*", plan)
+    assert sum("EqualTo(sale_repeats,true)" in scan for scan in scans) == 2
+    assert sum("EqualTo(sale_repeats,false)" in scan for scan in scans) == 1
 
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_text(join_governed_values(fact_as_components(stored), stored))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "SortMergeJoin Inner" in plan
-    assert "Exchange" not in plan.split("== Physical Plan ==")[1].split("\n\n")[0]
+
+def test_catalog_views_show_the_published_tables(spark, scratch):
+    counts = {r.table_name: r.row_count for r in build.publish_marts(spark, data_dir("odd"), scratch, database="marts_plan_test").collect()}
+    for name in ("fct_brand_revenue", "rpt_metric_divergence"):
+        assert counts[name] == spark.table(f"marts_plan_test.{name}").count()

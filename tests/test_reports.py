@@ -69,10 +69,14 @@ def test_names_with_quotes_match_literally(spark, scratch):
     assert reports.filter_brands(report, []).count() == 0
 
 
-def test_brand_summary_is_one_row_per_selected_brand(spark):
+def test_brand_summary_is_one_row_per_named_brand(spark):
+    names = [r["brand_name"] for r in jobs.brand_summary(spark, data_dir("odd")).collect()]
+    assert names == [r["brand_name"] for r in jobs.distinct_brands(spark, data_dir("odd")).collect() if r["brand_name"] is not None]
+
+
+def test_many_picked_names_are_joined(spark, monkeypatch):
     t = RawTables(spark, data_dir("odd"))
-    picked = {r[0] for r in jobs.first_class_brands(t.brand_lookup).collect()}
-    got = jobs.brand_summary(spark, data_dir("odd")).collect()
-    names = [r["brand_name"] for r in got]
-    assert names == sorted(names)
-    assert set(names) <= picked
+    picked = jobs.first_class_brands(t.brand_lookup)
+    few = rows(reports.filter_brands(t.brand_lookup, picked))
+    monkeypatch.setattr(reports, "FILTERED_NAMES", 1)
+    assert rows(reports.filter_brands(t.brand_lookup, jobs.first_class_brands(t.brand_lookup))) == few

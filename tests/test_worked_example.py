@@ -204,7 +204,8 @@ def test_check_suite_reports_overall_failure(spark, folder, caplog):
 
 def test_ledger_coverage_gaps(spark, folder):
     gaps = {(r["brand_id"], r["month"], r["side"]) for r in jobs.ledger_coverage_gaps(spark, folder).collect()}
-    assert gaps == {("B", month(1), "governed_only")}
+    # Z's only ledger figure is zero, so there is nothing to compare with.
+    assert gaps == {("B", month(1), "governed_only"), ("Z", month(1), "no_basis")}
 
 
 def test_rebate_rate_drift(spark, folder):
