@@ -110,12 +110,10 @@ def test_stored_fact_joins_only_repeated_sales(spark, scratch):
     t = RawTables(spark, data_dir("odd"))
     stored = build.store_fact(t, f"{scratch}/fact")
     plan = plan_text(build.divergence_report(stored, t))
-    pairs = [part for part in plan.split("\n\n") if "Join Inner" in part or "Join Inner" in part.replace("BroadcastHash", "")]
-    assert len([part for part in pairs if "sale_id" in part]) == 1
-    # Both sides of that join read rows marked as repeated; the others are read on their own.
-    scans = re.findall(r"PushedFilters: \[[^\n]*sale_repeats[^\n]*", plan)
-    assert sum("EqualTo(sale_repeats,true)" in scan for scan in scans) == 2
-    assert sum("EqualTo(sale_repeats,false)" in scan for scan in scans) == 1
+    # One join pairs rows by sale, and both its sides read repeated sales alone.
+    assert len(re.findall(r"Left keys \[1\]: \[sale_id#\d+\]\nRight keys \[1\]: \[_gov_sale_id#\d+\]\nJoin type: Inner", plan)) == 1
+    scans = re.findall(r"PushedFilters: \[IsNotNull\(sale_repeats\), (\S+),", plan)
+    assert sorted(scans) == ["EqualTo(sale_repeats,true)"] * 2 + ["Not(EqualTo(sale_repeats,true))"]
 
 
 def test_catalog_views_show_the_published_tables(spark, scratch):
