@@ -9,9 +9,15 @@ every table. Here two small collections of bands are computed, and every pair
 of a band from the first and one from the second is the key of one table: with
 ``m`` bands in each, ``2 m`` bands serve ``m * m`` tables. In every table each
 document is tied to the smallest id of its bucket, so a bucket of any size gives
-one tie per document. Where minhashes agree too little for a tie, the bucket's
-other documents are dealt into smaller buckets and tied there. Ties form clusters
-of documents to compare.
+one tie per document. Ties whose minhashes agree enough form clusters of documents
+to compare.
+
+A passage that very many documents share can put two like documents into buckets
+whose smallest id is unlike both. Two things prevent that they miss each other.
+Buckets hold only documents of similar size, as linked ones are, so a long text that
+quotes a short one doesn't come between its copies. And a document that is unlike its
+bucket's smallest id goes on to a smaller bucket of the same table, by one further
+minhash. It has one row per table at most, whatever the bucket's size.
 
 Within a cluster all full shingle sets are compared by matrix products over
 blocks of documents. A large cluster is split into pairs of blocks, each a task
@@ -34,14 +40,14 @@ from revgov.llm.text import constants, mix, shingle_sets, slices
 
 #: Minhashes in a band. A table's key joins two bands.
 BAND = 2
-#: Chance to miss a pair exactly at the threshold, over all tables and divisions.
-MISS = 0.001
-#: How often buckets are divided before all their ties are kept.
+#: Chance that two documents exactly at the threshold meet in no table.
+MISS = 0.0005
+#: How often buckets are made before all their ties are kept.
 LEVELS = 4
-#: Share of equal minhashes from which a document stays with its bucket's head,
-#: and from which it is not dealt again. They lie so far apart that of two like
-#: documents one is hardly ever only kept and the other only dealt.
-KEPT, SETTLED = 0.3, 0.75
+#: Share of equal minhashes from which a document is tied to its bucket's smallest id,
+#: and from which it doesn't go on to a smaller bucket. They lie so far apart that of two
+#: like documents one is hardly ever only tied and the other only sent on.
+TIED, SETTLED = 0.3, 0.75
 #: Documents of one cluster that a task compares with as many others.
 BLOCK = 512
 
@@ -60,14 +66,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if it is the group's smallest. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bands = math.ceil(math.log(MISS / 6) / math.log(1 - (percent / 100) ** BAND))  # a third, for two collections
+    bands = math.ceil(math.log(MISS / 2) / math.log(1 - (percent / 100) ** BAND))  # for either collection
     signed = stored(
-        docs.mapInArrow(_signer(words, bands, percent), "doc_id long, n_shingles long, content binary, minhashes binary"), "signed"
+        docs.mapInArrow(_signer(words, 2 * bands * BAND + (LEVELS - 1) * bands), "doc_id long, n_shingles long, content binary, minhashes binary"), "signed"
     )
     # Equal sets need no comparison: one document stands for all of them.
     distinct = stored(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("content")
-        .agg(F.min("doc_id").alias("node"), F.min("minhashes").alias("minhashes")), "distinct",
+        .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("size"), F.min("minhashes").alias("minhashes")), "distinct",
     )
     links = _links(docs, _clusters(distinct, bands, percent), words, percent)
     groups = components(links)
@@ -84,24 +90,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _ways(percent: int) -> list[int]:
-    """In how many ways each level but the last deals documents again.
-
-    A way of a level joins ``2 * level`` minhashes that nothing else uses. So a
-    pair at the threshold fails to meet at each level independently, with a
-    chance of a sixth of ``MISS``, even if it meets the same heads everywhere.
-    """
-    return [math.ceil(math.log(MISS / 6) / math.log(1 - (percent / 100) ** (2 * level))) for level in range(1, LEVELS)]
-
-
-def _signer(words: int, bands: int, percent: int):
-    """Sizes, fingerprints and minhashes of shingle sets.
-
-    After the minhashes of the bands comes one value for each way of each level.
-    """
-    joined = [1] * (2 * bands * BAND) + [2 * level for level, count in enumerate(_ways(percent), 1) for _ in range(count)]
-    factors, offsets, weights = (constants(sum(joined), seed) for seed in (11, 12, 13))
-    firsts = np.cumsum([0, *joined[:-1]])
+def _signer(words: int, count: int):
+    """Sizes, fingerprints and ``count`` minhashes of shingle sets."""
+    factors, offsets = constants(count, 11), constants(count, 12)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +105,6 @@ def _signer(words: int, bands: int, percent: int):
                     every = np.concatenate([sets[k] for k in full])
                     starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
                     least = np.stack([np.minimum.reduceat((every ^ b) * a, starts) for a, b in zip(factors, offsets, strict=True)], axis=1)
-                    least = np.add.reduceat(least * weights, firsts, axis=1)
                     prints = np.stack([np.add.reduceat(every, starts), np.add.reduceat(mix(every), starts)], axis=1)
                     for k, row, mark in zip(full.tolist(), least, prints, strict=True):
                         content[k], minhashes[k] = mark.tobytes(), row.tobytes()
@@ -139,67 +129,74 @@ def _clusters(distinct: DataFrame, bands: int, percent: int) -> DataFrame:
                 least = _matrix(part.column("minhashes"))[:, :width].reshape(part.num_rows, 2, bands, BAND)
                 left = mix((least[:, 0] * first).sum(axis=2, dtype=np.uint64))
                 right = mix((least[:, 1] * second).sum(axis=2, dtype=np.uint64) + np.uint64(1))
-                keys = mix(left[:, :, None] * np.uint64(3) + right[:, None, :])
+                keys = mix(left[:, :, None] * np.uint64(3) + right[:, None, :]).reshape(part.num_rows, -1)
+                row, group = size_groups(np.asarray(part.column("size")), percent)
+                keys = mix(keys[row] + mix(group.astype(np.uint64))[:, None])
+                number = np.tile(np.arange(bands * bands, dtype=np.int16), len(row))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(np.asarray(part.column("node")), bands * bands))],
-                    names=["key", "node"],
+                    [pa.array(keys.reshape(-1).view(np.int64)), pa.array(number), pa.array(np.repeat(np.asarray(part.column("node"))[row], bands * bands))],
+                    names=["key", "number", "node"],
                 )
 
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, others = _matrix(batch.column("minhashes")), _matrix(batch.column("others"))
+            same = (own == others)[:, :width].mean(axis=1) if len(own) else np.empty(0)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("head"), pa.array(same)], names=["node", "head", "same"])
+
     marks = distinct.select("node", "minhashes")
-    keyed = stored(marks.mapInArrow(tables, "key long, node long"), "keyed")
-    near, at = None, width
-    for level, count in enumerate([*_ways(percent), 0], 1):
-        buckets = stored(
-            keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-            .where("head < last").select("key", "head"), "buckets",
-        )
-        ties = stored(keyed.join(buckets, "key").where("node > head").select("node", "head").distinct(), "ties")
-        plain, ways = F.substring("minhashes", 1, 8 * width), F.substring("minhashes", 8 * at + 1, 8 * count)
-        at += count
-        compared = ties.join(marks.select("node", plain.alias("minhashes"), ways.alias("ways")), "node").join(
-            marks.select(F.col("node").alias("head"), plain.alias("others")), "head"
-        ).select("node", "head", "minhashes", "others", "ways")
-        divided = stored(compared.mapInArrow(_divider(count), "node long, head long, key long"), "divided")
-        close = divided.where("head is not null").select(F.col("node").alias("a"), F.col("head").alias("b"))
+    keyed = stored(distinct.select("node", "size", "minhashes").mapInArrow(tables, "key long, number short, node long"), "keyed")
+    near = None
+    for level in range(LEVELS):
+        buckets = keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").select("key", "head")
+        met = stored(keyed.join(buckets, "key").where("node > head"), "met")
+        ties = met.select("node", "head").distinct().join(marks, "node")
+        ties = ties.join(marks.select(F.col("node").alias("head"), F.col("minhashes").alias("others")), "head")
+        ties = stored(ties.select("node", "head", "minhashes", "others").mapInArrow(alike, "node long, head long, same double"), "ties")
+        last = level == LEVELS - 1
+        close = ties.where(F.lit(last) | (F.col("same") >= TIED)).select(F.col("node").alias("a"), F.col("head").alias("b"))
         near = close if near is None else near.unionByName(close)
-        keyed = divided.where("key is not null").select("key", "node")
-        if keyed.isEmpty():
+        unlike = ties.where(F.col("same") < SETTLED).select("node", "head")
+        if last or unlike.isEmpty():
             break
+        again = met.join(unlike, ["node", "head"]).select("node", "key", "number")
+        again = again.join(marks.select("node", F.substring("minhashes", 8 * (width + level * bands) + 1, 8 * bands).alias("more")), "node")
+        keyed = stored(again.mapInArrow(_divider(level, bands), "key long, number short, node long"), "keyed")
     return components(near).withColumnRenamed("component", "cluster")
 
 
-def _divider(count: int):
-    """Ties to keep, with a ``head``, and smaller buckets for documents unlike theirs, with a ``key``.
+def _divider(level: int, bands: int):
+    """Keys of smaller buckets: a table's next key joins one more minhash to the one before.
 
-    What documents have in common with many others can put them into one bucket
-    with a head that is like none of them. They are dealt again by that head and
-    each of ``count`` ways. Documents somewhat like the head do both, so that two
-    like documents don't part there. The last level has no ways and keeps all
-    ties, and full sets decide.
+    Each level has as many further minhashes as there are bands. Tables share them by
+    their first band, then by their second, then by both, so that one unequal minhash
+    never parts a pair in all tables.
     """
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
-                same = (_matrix(part.column("minhashes")) == _matrix(part.column("others"))).mean(axis=1)
-                nodes, heads = np.asarray(part.column("node")), np.asarray(part.column("head"))
-                keep, again = (same >= KEPT) | (not count), (same < SETTLED) & (count > 0)
-                ways = _matrix(part.column("ways")).reshape(len(same), count)[again]
-                keys = mix(ways + mix(heads[again].astype(np.uint64))[:, None] + constants(count, 24))
-                none = lambda size: pa.nulls(size, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([nodes[keep], np.repeat(nodes[again], count)])),
-                        pa.concat_arrays([pa.array(heads[keep]), none(keys.size)]),
-                        pa.concat_arrays([none(int(keep.sum())), pa.array(keys.reshape(-1).view(np.int64))]),
-                    ],
-                    names=["node", "head", "key"],
-                )
+            number = np.asarray(batch.column("number")).astype(np.int64)
+            one, two = number // bands, number % bands
+            more = _matrix(batch.column("more"))
+            chosen = more[np.arange(len(number)), (one, two, (one + two) % bands)[level % 3]] if len(number) else np.empty(0, np.uint64)
+            keys = mix(np.asarray(batch.column("key")).view(np.uint64) + mix(chosen))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("number"), batch.column("node")], names=["key", "number", "node"])
 
     return divide
 
 
+def size_groups(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their groups, such that sizes of which one is ``percent`` or more of the other share a group.
+
+    On a scale where such sizes are at most 1 apart, group k reaches from 2 k to 2 k + 3.
+    So every second size, on average, is in two groups.
+    """
+    place = np.log(sizes) / (math.log(100 / percent) * (1 + 1e-9)) + 2 if percent < 100 else 2.0 * sizes
+    group = (place // 2).astype(np.int64)
+    also = np.flatnonzero(place - 2 * group < 1) if percent < 100 else np.empty(0, np.int64)
+    return np.concatenate([np.arange(len(sizes)), also]), np.concatenate([group, group[also] - 1])
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     """The rows of a column of equally long binaries, as 64-bit values."""
     if not len(column):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from revgov.llm.near_dedup import BAND, MISS, _clusters, _signer, _ways
+from revgov.llm.near_dedup import BAND, LEVELS, MISS, _clusters, _divider, _signer, near_duplicates, size_groups
 
 
 def test_unlike_documents_do_not_part_like_ones(spark):
@@ -21,26 +21,71 @@ def test_unlike_documents_do_not_part_like_ones(spark):
             other = values()
             other[0, i], other[1, j] = first[0, i], first[1, j]
             rows.append((i * bands + j, other))
-    # The two meet again in one way of each level, and the others in none.
-    again = random.integers(1, 1 << 62, (len(rows), sum(_ways(85)))).astype(np.uint64)
-    met = np.cumsum([0, *_ways(85)[:-1]])
-    again[1, met] = again[0, met]
+    # Of the further minhashes, the two share one at each level, and the others none.
+    again = random.integers(1, 1 << 62, (len(rows), LEVELS - 1, bands)).astype(np.uint64)
+    again[1, :, 2] = again[0, :, 2]
     distinct = spark.createDataFrame(
-        [(node, bytearray(x.tobytes() + y.tobytes())) for (node, x), y in zip(rows, again, strict=True)], "node long, minhashes binary"
+        [(node, 100, bytearray(x.tobytes() + y.tobytes())) for (node, x), y in zip(rows, again, strict=True)], "node long, size long, minhashes binary"
     )
     cluster = {row.node: row.cluster for row in _clusters(distinct, bands, 85).collect()}
     assert cluster[1000] == cluster[1001]
 
 
-def test_pairs_at_the_threshold_meet_again_at_every_level():
-    percent, pairs, bands = 85, 4000, 7
+def test_pairs_at_the_threshold_share_buckets_at_every_level():
+    pairs, bands = 4000, 7
     texts = []
     for k in range(pairs):  # 170 of 200 words are in both texts
         shared = " ".join(f"s{k}x{i}" for i in range(170))
         texts += [" ".join([shared, *(f"{own}{k}x{i}" for i in range(15))]) for own in "ab"]
     rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
-    signed = pa.Table.from_batches(_signer(1, bands, percent)([rows]))["minhashes"].to_pylist()
-    values = np.stack([np.frombuffer(x, np.uint64) for x in signed])[:, 2 * bands * BAND :]
-    equal = values[::2] == values[1::2]
-    met = np.logical_or.reduceat(equal, np.cumsum([0, *_ways(percent)[:-1]]), axis=1)
-    assert (~met.all(axis=1)).sum() <= MISS * pairs
+    width = 2 * bands * BAND
+    signed = pa.Table.from_batches(_signer(1, width + (LEVELS - 1) * bands)([rows]))["minhashes"].to_pylist()
+    values = np.stack([np.frombuffer(x, np.uint64) for x in signed])
+    bands_equal = (values[::2] == values[1::2])[:, :width].reshape(pairs, 2, bands, BAND).all(axis=3)
+    meet = bands_equal[:, 0, :, None] & bands_equal[:, 1, None, :]
+    lost = [(~meet.any(axis=(1, 2))).sum()]
+    number = np.tile(np.arange(bands * bands, dtype=np.int16), len(texts))
+    for level in range(LEVELS - 1):
+        more = np.repeat(values[:, width + level * bands :][:, :bands], bands * bands, axis=0)
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(np.zeros(len(number), np.int64)), pa.array(number), pa.array(np.zeros(len(number), np.int64)), pa.array([x.tobytes() for x in more])],
+            names=["key", "number", "node", "more"],
+        )
+        keys = np.asarray(next(_divider(level, bands)([batch])).column("key")).reshape(pairs, 2, bands, bands)
+        meet &= keys[:, 0] == keys[:, 1]
+        lost.append((~meet.any(axis=(1, 2))).sum())
+    # Those few more are lost only if what comes between two texts does so in every table.
+    assert lost[0] <= 3 * MISS * pairs and lost[-1] <= 0.01 * pairs
+
+
+def test_like_sizes_share_a_group():
+    sizes = np.arange(1, 3000)
+    for percent in (50, 80, 85, 99):
+        row, group = size_groups(sizes, percent)
+        groups = [set() for _ in sizes]
+        for r, g in zip(row.tolist(), group.tolist(), strict=True):
+            groups[r].add(g)
+        assert min(group) >= 0 and len(row) < 2 * len(sizes)
+        for small in (1, 2, 17, 100, 850, 999, 1500):
+            for large in range(small, min(3000, 100 * small // percent + 1)):
+                assert groups[small - 1] & groups[large - 1], (percent, small, large)
+
+
+def test_short_copies_are_found_beside_long_texts_that_quote_them(spark):
+    """A made-up notice, copied with small changes, is also quoted in long texts with smaller ids."""
+    draw = np.random.default_rng(3)
+    words = lambda n: " ".join(f"w{k}" for k in draw.integers(0, 10**6, n))
+    notice = words(200)
+    texts = [words(700) + " " + notice + " " + words(700) for _ in range(40)] + [notice + f" signed {k} {k}" for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {k: min(k, 40) for k in range(80)}
+
+
+def test_like_pages_without_links_make_few_rows(spark):
+    """Made-up pages of one site share half their shingles; no two of them are linked."""
+    draw = np.random.default_rng(4)
+    words = lambda n: " ".join(f"w{k}" for k in draw.integers(0, 10**6, n))
+    frame = words(200)
+    docs = spark.createDataFrame([(k, frame + " " + words(100)) for k in range(600)], "doc_id long, text string")
+    assert near_duplicates(docs).where("kept").count() == 600
