@@ -103,14 +103,17 @@ def drop_repeated_lines(docs: DataFrame, known: Column, least: int = 40, documen
     drops = held.join(last, "line").where("doc_id < last").groupBy("doc_id").agg(F.collect_set("line").alias("dropped_lines"))
     drops = stored(drops.withColumnRenamed("doc_id", "dropped_id"), "drops")
     names = docs.columns
-    found = docs.join(per_document(drops), docs["doc_id"].cast("long") == drops["dropped_id"], "left").drop("dropped_id")
+    # The lists come last under names that no column of ``docs`` has.
+    free = "_" * (1 + max(len(name) for name in names))
+    drops = drops.select(F.col("dropped_id").alias(free), F.col("dropped_lines").alias(free + "lines"))
+    found = docs.join(per_document(drops), F.col("doc_id").cast("long") == F.col(free), "left").drop(free)
     schema = docs.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
     text_at = names.index("text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for text, drop in zip(batch.column("text").to_pylist(), batch.column("dropped_lines").to_pylist(), strict=True):
+            for text, drop in zip(batch.column("text").to_pylist(), batch.column(len(names)).to_pylist(), strict=True):
                 n_lines.append((text or "").count("\n") + 1)
                 n_dropped.append(0)
                 if drop:
