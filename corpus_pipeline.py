@@ -59,7 +59,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents so that sources reach their weights; one taken twice comes twice.
 
     Documents without a source are a source of their own. Texts without words add
-    nothing to a source, and are not taken.
+    nothing to a source; they come as often as the source is taken whole.
     """
     copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
     taken = docs.select(COLUMNS).join(per_document(stored(copies.where("copies > 0"), "copies")), F.col("doc_id").eqNullSafe(F.col("taken_id")))
