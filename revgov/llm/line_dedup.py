@@ -6,6 +6,7 @@ arrive or leave are counted per batch first. The filter tells which of them can
 known at all; only those are looked up in the table. Adding documents raises the
 counts and inserts new lines, and removing documents lowers them and deletes
 lines that no document holds any more, so a removal undoes an addition exactly.
+When the lines outgrow the shards, each shard is split into equal parts.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from revgov.llm.cuckoo import CuckooFilter
 from revgov.llm.storage import per_document, stored
 from revgov.llm.text import WHITE_SPACE
 
-#: Number of shards; each update rewrites those that it touches.
+#: Least number of shards, a power of two.
 SHARDS = 512
+#: Lines in a shard, on average at most: about 16 MB with their counts and filter.
+SHARD_LINES = 1 << 19
 
-_STATE = "shard int, filter binary, lines binary, counts binary"
+_STATE = "shard int, shards int, size long, filter binary, lines binary, counts binary"
 
 
 def line_keys(text: str, least: int) -> list[bytes | None]:
@@ -54,16 +57,25 @@ def document_lines(docs: DataFrame, least: int) -> DataFrame:
     return docs.mapInArrow(lines, "doc_id long, line binary")
 
 
-def update_counts(state: DataFrame | None, lines: DataFrame, change: int = 1) -> DataFrame:
+def update_counts(state: DataFrame | None, lines: DataFrame, change: int = 1, shard_lines: int = SHARD_LINES) -> DataFrame:
     """The state after adding (``change`` 1) or removing (-1) documents.
 
     ``lines`` has the lines of whole documents: none that is already counted
     when adding, and only counted ones when removing. Store the state to keep it.
+    Before lines are added, shards are split until they hold ``shard_lines`` each
+    or fewer on average.
     """
-    counts = lines.groupBy("line").agg((F.count("*") * change).alias("change")).withColumn("shard", _shard())
+    known, old = (0, SHARDS) if state is None else state.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("shards"), F.lit(SHARDS))).first()
+    added = lines.agg(F.approx_count_distinct("line")).first()[0] if change > 0 else 0
+    shards = old
+    while shards * shard_lines < known + added:
+        shards *= 2
+    counts = lines.groupBy("line").agg((F.count("*") * change).alias("change")).withColumn("shard", _shard(shards))
     if state is None:
-        return counts.groupBy("shard").applyInArrow(lambda table: _update(None, table), _STATE)
-    return state.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(_update, _STATE)
+        return counts.groupBy("shard").applyInArrow(lambda table: _update(None, table, shards), _STATE)
+    if shards > old:
+        state = state.mapInArrow(_splitter(shards), _STATE)
+    return state.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(lambda held, changes: _update(held, changes, shards), _STATE)
 
 
 def repeated_lines(state: DataFrame, documents: int) -> DataFrame:
@@ -129,11 +141,39 @@ def drop_repeated_lines(docs: DataFrame, known: Column, least: int = 40, documen
     return found.mapInArrow(rewrite, schema)
 
 
-def _shard() -> Column:
-    return F.pmod(F.xxhash64("line"), F.lit(SHARDS)).cast("int")
+def _shard(shards: int) -> Column:
+    """A line's shard, from bytes of its key that the filter's buckets don't depend on."""
+    return (F.conv(F.hex(F.substring("line", 5, 4)), 16, 10).cast("long") % shards).cast("int")
 
 
-def _update(state: pa.Table | None, changes: pa.Table) -> pa.Table:
+def _splitter(shards: int):
+    """Deals the lines of each shard to those of ``shards`` that take its place."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                lines = np.frombuffer(batch.column("lines")[row].as_py(), "V16")
+                counts = np.frombuffer(batch.column("counts")[row].as_py(), np.int64)
+                place = np.frombuffer(lines.tobytes(), ">u4").reshape(-1, 4)[:, 1] % shards
+                order = np.argsort(place, kind="stable")
+                parts, starts = np.unique(place[order], return_index=True)
+                for part, chosen in zip(parts.tolist(), np.split(order, starts[1:]), strict=False):
+                    known = CuckooFilter.holding(_pairs(lines[chosen]))
+                    yield from _state(part, shards, known, lines[chosen], counts[chosen]).to_batches()
+
+    return split
+
+
+def _state(shard: int, shards: int, known: CuckooFilter, lines: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "shard": pa.array([shard], pa.int32()), "shards": pa.array([shards], pa.int32()), "size": pa.array([len(lines)], pa.int64()),
+            "filter": [known.to_bytes()], "lines": [lines.tobytes()], "counts": [counts.tobytes()],
+        }
+    )
+
+
+def _update(state: pa.Table | None, changes: pa.Table, shards: int) -> pa.Table:
     """One shard's state after its lines' changes."""
     shard = (changes if changes.num_rows else state)["shard"][0].as_py()
     lines, counts, known = np.empty(0, "V16"), np.empty(0, np.int64), CuckooFilter.holding(np.empty((0, 2), np.uint64))
@@ -155,10 +195,7 @@ def _update(state: pa.Table | None, changes: pa.Table) -> pa.Table:
     lines, counts = np.concatenate([lines[~gone], asked[fresh]]), np.concatenate([counts[~gone], change[fresh]])
     if not known.insert(_pairs(asked[fresh])):
         known = CuckooFilter.holding(_pairs(lines))
-    return pa.table(
-        {"shard": [shard], "filter": [known.to_bytes()], "lines": [lines.tobytes()], "counts": [counts.tobytes()]},
-        schema=pa.schema([("shard", pa.int32()), ("filter", pa.binary()), ("lines", pa.binary()), ("counts", pa.binary())]),
-    )
+    return _state(shard, shards, known, lines, counts)
 
 
 def _pairs(lines: np.ndarray) -> np.ndarray:

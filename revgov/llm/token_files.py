@@ -15,8 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revgov.llm.storage import stored
 from revgov.llm.text import slices
 from revgov.llm.tokens import encoder
+from revgov.operators.sizing import broadcast_if_small
+
+#: Bytes of text that a file gets on average, at most.
+FILE_BYTES = 128 << 20
 
 _SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
@@ -37,6 +42,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     ``vocabulary`` is a tokenizer file. A null text counts as empty, and every
     document ends with ``end_id``. Rows with a null ``doc_id`` come first; rows
     that share one are all kept, in no fixed order. Other columns are ignored.
+    The number of files grows with the texts.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,17 +60,22 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
                 )
                 start += int(ends[-1])
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(size // FILE_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(files, "doc_id")
     rows = ordered.sortWithinPartitions("doc_id").mapInArrow(encode, _SCHEMA)
     rows.write.option("orc.bloom.filter.columns", "doc_id").option("compression", "zstd").orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids``; ``start`` counts the ids of all documents before."""
+    """``doc_id, start, n_tokens, ids``; ``start`` counts the ids of all documents before.
+
+    Only the files' totals are moved between tasks, not the ids.
+    """
     rows = spark.read.schema(_SCHEMA).orc(path)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))  # one row per file
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
-    return rows.join(parts, "part").select(
+    return rows.join(broadcast_if_small(stored(parts, "totals")), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids"
     )
