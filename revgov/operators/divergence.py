@@ -190,6 +190,26 @@ def fact_as_components(fact: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def _all_figures() -> dict[str, Column]:
+    return {
+        **rebate_netting_figures(),
+        **chargeback_timing_figures(),
+        **sellthrough_figures(),
+        **returns_allocation_figures(),
+        **market_share_figures(),
+    }
+
+
+def scenario_spreads(rows: DataFrame) -> DataFrame:
+    """``sale_id``, ``brand_id``, ``brand_name`` and the spread of every scenario.
+
+    ``rows`` are those of :func:`metric_divergence`; the governed values aren't needed.
+    """
+    figures = _all_figures()
+    spreads = {name: figures[name] for name in SCENARIO_SPREADS.values()}
+    return rows.select("sale_id", "brand_id", "brand_name", *_present(spreads))
+
+
 def metric_divergence(rows: DataFrame) -> DataFrame:
     """The 41-column divergence report from fully attached rows.
 
@@ -198,13 +218,7 @@ def metric_divergence(rows: DataFrame) -> DataFrame:
     ``branded_class_units``, ``total_class_units`` and the three governed
     values (see :func:`revgov.plans.build.divergence_rows`).
     """
-    figures = {
-        **rebate_netting_figures(),
-        **chargeback_timing_figures(),
-        **sellthrough_figures(),
-        **returns_allocation_figures(),
-        **market_share_figures(),
-    }
+    figures = _all_figures()
     presented = dict(zip(figures, _present(figures)))
     return rows.select(
         "sale_id", "brand_id", "brand_name", "therapeutic_class", "sub_class", "country_id", "sale_month",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revgov.functions import z
 from revgov.operators.aggregates import returns_by_booking_month
 from revgov.operators.sizing import broadcast_if_small
-from revgov.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_ROWS, SALT, hot_keys, replicate, spread
+from revgov.operators.skew import DEFAULT_BUCKETS, DEFAULT_HOT_ROWS, SALT, SPREAD, hot_keys, salted
 from revgov.schemas import MONEY, MONEY_SUM
 
 #: Marks rows whose sale id other rows have too.
@@ -63,9 +63,9 @@ def sale_components(
     sale first. Missing deductions become 0; missing sell-through falls back
     to the paid units. Keeps ``net_price_per_unit`` for the fact.
 
-    A sale id with more than ``hot_sale_rows`` sales rows is split over
-    ``salt_buckets`` tasks in every join of the chain (see
-    :mod:`revgov.operators.skew`); ``None`` turns the split off.
+    A sale id with more than ``hot_sale_rows`` rows in the sales or in any feed
+    joined to them is split over ``salt_buckets`` tasks in every join of the chain
+    (see :mod:`revgov.operators.skew`); ``None`` turns the split off.
 
     ``mark_repeats`` adds the boolean ``sale_repeats`` and the number of the part
     that a split sale's row is in. Rows of one sale are together after the joins,
@@ -78,14 +78,20 @@ def sale_components(
         sellthrough.select("sale_id", "units_sold_to_pharmacy"),
         returns_by_booking_month(returns),
     ]
-    hot = None if hot_sale_rows is None else hot_keys(sales, "sale_id", hot_sale_rows)
+    feeds = [sales, *children]
+    # Returns have one row per sale, so no sale id is hot in them.
+    hot = None if hot_sale_rows is None else hot_keys(feeds[:-1], "sale_id", hot_sale_rows)
     if hot is None:
         joined, keys = sales, ["sale_id"]
+        for child in children:
+            joined = joined.join(child, keys, "left")
     else:
-        joined, keys = spread(sales, "sale_id", hot, salt_buckets), ["sale_id", SALT]
-        children = [replicate(child, "sale_id", hot, salt_buckets) for child in children]
-    for child in children:
-        joined = joined.join(child, keys, "left")
+        joined, keys = salted(sales, 0, "sale_id", hot, salt_buckets), ["sale_id", SALT]
+        for position, child in enumerate(children, start=1):
+            part = salted(child, position, "sale_id", hot, salt_buckets).drop(SPREAD)
+            joined = joined.join(part.withColumn("_met", F.col("sale_id")), keys, "left")
+            # A copied sale may find none of the spread rows in its part; other parts have them.
+            joined = joined.where(~F.col(SPREAD).eqNullSafe(position) | F.col("_met").isNotNull()).drop("_met")
     marks = []
     if mark_repeats:
         together = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1

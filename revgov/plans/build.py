@@ -21,7 +21,7 @@ from revgov.operators.aggregates import (
     returns_by_return_month,
 )
 from revgov.operators.dimensions import dim_brands, dim_countries, dim_market_class, time_spine
-from revgov.operators.divergence import fact_as_components, metric_divergence
+from revgov.operators.divergence import fact_as_components, metric_divergence, scenario_spreads
 from revgov.operators.governed import build_fact, governed_report
 from revgov.operators.joins import (
     EVENT_PERIOD_COLUMNS,
@@ -109,8 +109,20 @@ def divergence_rows(fact_df: DataFrame, t: RawTables, brands: BrandSelection = N
         rows = rows.unionByName(join_governed_values(chosen(fact_as_components(repeated)), repeated))
     else:
         rows = join_governed_values(chosen(fact_as_components(fact_df)), fact_df)
-    rows = with_event_period(rows, t)
-    return attach_market_denominators(rows, class_totals=market_class_totals(t.market_units))
+    return _with_cell_totals(rows, t)
+
+
+def _with_cell_totals(rows: DataFrame, t: RawTables) -> DataFrame:
+    """Add what the rival definitions need of each row's month and market."""
+    return attach_market_denominators(with_event_period(rows, t), class_totals=market_class_totals(t.market_units))
+
+
+def sale_spreads(fact_df: DataFrame, t: RawTables) -> DataFrame:
+    """The spread of every scenario for each fact row with a sale id.
+
+    Spreads don't depend on governed values, so rows are not paired and the fact is read once.
+    """
+    return scenario_spreads(_with_cell_totals(fact_as_components(fact_df.where("sale_id is not null")), t))
 
 
 def divergence_report(fact_df: DataFrame, t: RawTables, brands: BrandSelection = None) -> DataFrame:

@@ -207,7 +207,7 @@ def gross_to_net_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
 def divergence_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and largest spread of every scenario, per brand."""
     t = _tables(spark, source_dir)
-    return reports.divergence_by_brand(build.divergence_report(build.fact(t), t))
+    return reports.divergence_by_brand(build.sale_spreads(build.fact(t), t))
 
 
 def chargeback_claim_lag(spark: SparkSession, source_dir: str) -> DataFrame:
