@@ -15,6 +15,25 @@ from revgov.operators.sizing import broadcast_if_small
 from revgov.schemas import MONEY_SUM
 
 CELL = ["brand_id", "country_id", "sale_month"]
+MISSING = ["missing_govt_rebate", "missing_commercial_rebate", "missing_chargeback"]
+
+
+def missing_deductions(
+    sales: DataFrame, rebates_govt: DataFrame, rebates_commercial: DataFrame, accruals: DataFrame, contract_terms: DataFrame
+) -> DataFrame:
+    """Sales rows with the contract accrual of each deduction for which the feeds know no amount, else 0."""
+    feeds = (("govt", rebates_govt, "govt_rebate_amount"), ("comm", rebates_commercial, "commercial_rebate_amount"),
+             ("cback", accruals, "chargeback_accrued"))
+    known = None
+    for name, feed, amount in feeds:
+        part = feed.where(F.col(amount).isNotNull()).select("sale_id", *[F.lit(n == name).alias(n) for n, _, _ in feeds])
+        known = part if known is None else known.unionByName(part)
+    known = known.groupBy("sale_id").agg(*[F.max(n).alias(n) for n, _, _ in feeds])
+    accrued = zip(MISSING, ("govt", "comm", "cback"), ("govt_rebate_accrued", "commercial_rebate_accrued", "chargeback_accrued"))
+    return with_contract_accruals(sales, contract_terms).join(known, "sale_id", "left").select(
+        *sales.columns,
+        *[F.when(F.coalesce(flag, F.lit(False)), 0).otherwise(z(amount)).cast(MONEY_SUM).alias(name) for name, flag, amount in accrued],
+    )
 
 
 def explain_ledger_breaks(
@@ -36,34 +55,20 @@ def explain_ledger_breaks(
     ``explained`` tells whether the adjusted figure is within ``tolerance``.
     """
     cells = broadcast_if_small(breaks.select(CELL).distinct())
-    feeds = (("govt", rebates_govt, "govt_rebate_amount"), ("comm", rebates_commercial, "commercial_rebate_amount"),
-             ("cback", accruals, "chargeback_accrued"))
-    known = None
-    for name, feed, amount in feeds:
-        part = feed.where(F.col(amount).isNotNull()).select("sale_id", *[F.lit(n == name).alias(n) for n, _, _ in feeds])
-        known = part if known is None else known.unionByName(part)
-    known = known.groupBy("sale_id").agg(*[F.max(n).alias(n) for n, _, _ in feeds])
-    sold = with_contract_accruals(sales.join(cells, CELL, "left_semi"), contract_terms).join(known, "sale_id", "left")
-
-    def missing(flag: str, accrued: str) -> F.Column:
-        return F.sum(F.when(F.coalesce(flag, F.lit(False)), F.lit(0)).otherwise(z(accrued))).cast(MONEY_SUM)
-
-    lacking = sold.groupBy(CELL).agg(
-        missing("govt", "govt_rebate_accrued").alias("missing_govt_rebate"),
-        missing("comm", "commercial_rebate_accrued").alias("missing_commercial_rebate"),
-        missing("cback", "chargeback_accrued").alias("missing_chargeback"),
+    missing = missing_deductions(
+        sales.join(cells, CELL, "left_semi"), rebates_govt, rebates_commercial, accruals, contract_terms
     )
+    lacking = missing.groupBy(CELL).agg(*[F.sum(c).cast(MONEY_SUM).alias(c) for c in MISSING])
     # One row per sale before counting, so a repeated sale costs one row per task.
     per_sale = fact.join(cells, CELL, "left_semi").groupBy(*CELL, "sale_id").agg(F.count("*").alias("_rows"))
     extra = per_sale.groupBy(CELL).agg((F.sum("_rows") - F.count("sale_id")).alias("extra_rows"))
     adjusted = F.col("governed_net_revenue")
-    for column in ("missing_govt_rebate", "missing_commercial_rebate", "missing_chargeback"):
+    for column in MISSING:
         adjusted = adjusted - F.col(column)
     off = F.abs(F.col("adjusted_net_revenue") - F.col("gl_net_revenue"))
     return breaks.join(lacking, CELL).join(extra, CELL).select(
         *CELL, "governed_net_revenue", "gl_net_revenue",
-        "missing_govt_rebate", "missing_commercial_rebate", "missing_chargeback",
-        adjusted.cast(MONEY_SUM).alias("adjusted_net_revenue"), "extra_rows",
+        *MISSING, adjusted.cast(MONEY_SUM).alias("adjusted_net_revenue"), "extra_rows",
     ).withColumn("explained", off <= F.lit(tolerance) * F.col("gl_net_revenue"))
 
 
@@ -106,6 +111,22 @@ def period_close_restatements(components: DataFrame, returns: DataFrame) -> Data
     )
 
 
+def _rate_to_come(cells: DataFrame, events: DataFrame, base: str, value: str) -> DataFrame:
+    """Per country and sale month, the share of ``base`` expected at ages it has not reached.
+
+    ``cells`` are months with the number of months they have been ``open_for``. The share
+    at an age is that of all months of the country which have reached it.
+    """
+    by_age = events.groupBy("country_id", "age").agg(F.sum(value).alias("_value"))
+    reached = cells.select(F.col("country_id").alias("_country"), "open_for", base)
+    rates = by_age.join(reached, F.col("country_id").eqNullSafe(F.col("_country")) & (F.col("open_for") >= F.col("age")))
+    rates = rates.groupBy("country_id", "age").agg(F.first("_value").alias("_value"), F.sum(base).alias("_base"))
+    rate = F.col("_value").cast("double") / F.when(F.col("_base") != 0, F.col("_base")).cast("double")
+    rates = rates.select(F.col("country_id").alias("_country"), "age", z(rate).alias("rate"))
+    to_come = cells.join(rates, F.col("country_id").eqNullSafe(F.col("_country")) & (F.col("age") > F.col("open_for")))
+    return to_come.groupBy("country_id", "sale_month").agg(F.sum("rate").alias("rate"))
+
+
 def chargeback_reserve(accruals: DataFrame, receipts: DataFrame, valuation_month: dt.date | None = None) -> DataFrame:
     """Whether accrued chargebacks cover the claims still to come.
 
@@ -126,15 +147,7 @@ def chargeback_reserve(accruals: DataFrame, receipts: DataFrame, valuation_month
     claims = _join(claims, cells.select("country_id", "sale_month"), ["country_id", "sale_month"])
     received = claims.groupBy("country_id", "sale_month").agg(F.sum("claimed").cast(MONEY_SUM).alias("received"))
 
-    by_age = claims.groupBy("country_id", "age").agg(F.sum("claimed").alias("claimed"))
-    reached = cells.select(F.col("country_id").alias("_country"), "open_for", "accrued")
-    rates = by_age.join(reached, F.col("country_id").eqNullSafe(F.col("_country")) & (F.col("open_for") >= F.col("age")))
-    rates = rates.groupBy("country_id", "age").agg(F.first("claimed").alias("claimed"), F.sum("accrued").alias("base"))
-    rate = F.col("claimed").cast("double") / F.when(F.col("base") != 0, F.col("base")).cast("double")
-    rates = rates.select(F.col("country_id").alias("_country"), "age", z(rate).alias("rate"))
-
-    to_come = cells.join(rates, F.col("country_id").eqNullSafe(F.col("_country")) & (F.col("age") > F.col("open_for")))
-    to_come = to_come.groupBy("country_id", "sale_month").agg(F.sum("rate").alias("rate"))
+    to_come = _rate_to_come(cells, claims, "accrued", "claimed")
     rows = _join(_join(cells, received, ["country_id", "sale_month"], "left"), to_come, ["country_id", "sale_month"], "left")
     rows = rows.select(
         "country_id", "sale_month", "accrued", z("received").cast(MONEY_SUM).alias("received"),
@@ -143,6 +156,35 @@ def chargeback_reserve(accruals: DataFrame, receipts: DataFrame, valuation_month
     return rows.withColumn("reserve_gap", (F.col("accrued") - F.col("received")).cast("double") - F.col("expected"))
 
 
+def expected_final_net_revenue(components: DataFrame, missing: DataFrame, returns: DataFrame, valuation_month: dt.date) -> DataFrame:
+    """Where each country's months will end once late deductions and returns are in.
+
+    ``components`` and ``returns`` hold returns up to ``valuation_month`` only, and
+    ``missing`` are rows of :func:`missing_deductions` for the same sales. Returns still
+    to come are expected at the rates at which earlier months' goods came back at each
+    age. Unknown amounts count as 0. After the first sums only countries, months and
+    ages are left.
+    """
+    month, valued = ["country_id", "sale_month"], F.lit(valuation_month).cast("date")
+    net = (F.col("gross_revenue") - total_deductions_expr()).cast(MONEY_SUM)
+    known = components.where(F.col("sale_month") <= valued).groupBy(month).agg(
+        z(F.sum(net)).cast(MONEY_SUM).alias("known_net_revenue")
+    )
+    lacking = F.col(MISSING[0]) + F.col(MISSING[1]) + F.col(MISSING[2])
+    cells = missing.where(F.col("sale_month") <= valued).groupBy(month).agg(
+        z(F.sum("gross_revenue")).cast(MONEY_SUM).alias("gross"), F.sum(lacking).cast(MONEY_SUM).alias("missing_deductions")
+    ).withColumn("open_for", month_index(valued) - month_index("sale_month"))
+    age = F.greatest(F.lit(0), month_index("return_month") - month_index("original_sale_month"))
+    returned = returns.groupBy("country_id", F.col("original_sale_month").alias("sale_month"), age.alias("age"))
+    returned = _join(returned.agg(z(F.sum("return_value")).cast(MONEY_SUM).alias("returned")), cells.select(month), month)
+    rows = _join(_join(cells, known, month), _rate_to_come(cells, returned, "gross", "returned"), month, "left").select(
+        *month, "known_net_revenue", "missing_deductions",
+        (F.col("gross").cast("double") * F.coalesce("rate", F.lit(0.0))).alias("expected_returns"),
+    )
+    settled = (F.col("known_net_revenue") - F.col("missing_deductions")).cast("double")
+    return rows.withColumn("final_net_revenue", settled - F.col("expected_returns"))
+
+
 def demand_signal_conflicts(sellthrough: DataFrame) -> DataFrame:
     """Runs of months in which shipments and pharmacy sales moved in opposite directions.
 

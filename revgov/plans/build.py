@@ -11,7 +11,7 @@ import functools
 import logging
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revgov.operators.aggregates import (
@@ -148,6 +148,16 @@ def publish_certified(t: RawTables, ledger: DataFrame, root: str, tolerance: Dec
     return certified, quarantined
 
 
+def store_apart(df: DataFrame, accepted: Column, root: str, names: tuple[str, str]) -> DataFrame:
+    """Store the rows that are accepted apart from all others; return both together.
+
+    They are tables under ``root`` with the two ``names``, in that order. A rerun replaces both.
+    """
+    checked = store(df, f"{root}/checked")
+    good = store(checked.where(accepted), f"{root}/{names[0]}")
+    return good.unionByName(store(checked.where(~accepted), f"{root}/{names[1]}"))
+
+
 def publish_marts(spark: SparkSession, source_dir: str, target_root: str, database: str | None = None) -> DataFrame:
     """Rebuild every layer as one new version; return stored row counts.
 

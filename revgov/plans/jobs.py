@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revgov.operators import accounting, aggregates, checks, dimensions, divergence, governed, joins
-from revgov.operators import closing, publishing, reports, staging
+from revgov.operators import closing, comparisons, corrections, publishing, reports, staging
 from revgov.plans import build, refresh
 from revgov.plans.dashboard import Marts
 from revgov.plans.storage import job_dir, store
@@ -558,6 +558,57 @@ def demand_signal_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return closing.demand_signal_conflicts(_tables(spark, source_dir).sellthrough)
 
 
+def expected_final_net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each country's months will end, seen from the latest sale month."""
+    t = _tables(spark, source_dir)
+    valued = t.sales.agg(F.max("sale_month")).first()[0]
+    returns = t.returns.where(F.col("return_month") <= F.lit(valued).cast("date"))
+    missing = closing.missing_deductions(t.sales, t.rebates_govt, t.rebates_commercial, t.chargebacks_accrual, t.contract_terms)
+    return closing.expected_final_net_revenue(build.components(t, returns), missing, returns, valued)
+
+
+# Corrections and comparisons ------------------------------------------------------
+
+
+def validate_chargeback_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the claims fit to pay apart from those held back; both, with the reasons."""
+    t = _tables(spark, source_dir)
+    claims = corrections.validate_chargeback_claims(t.chargebacks_actual, t.sales, t.chargebacks_accrual)
+    root = job_dir(spark, source_dir, "validate_chargeback_claims")
+    return build.store_apart(claims, F.col("problems") == "", root, ("payable", "held_back"))
+
+
+def repair_repeated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store sales that count once apart from those whose rows disagree; both, with the conflicts."""
+    t = _tables(spark, source_dir)
+    repaired = corrections.repair_repeated_sales(
+        t.sales, t.rebates_govt, t.rebates_commercial, t.chargebacks_accrual, t.returns, t.sellthrough
+    )
+    root = job_dir(spark, source_dir, "repair_repeated_sales")
+    return build.store_apart(repaired, F.col("conflicts") == "", root, ("repaired", "conflicting"))
+
+
+def competitor_share_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Molecules' shares of their sub-class market per country and quarter, against a year earlier."""
+    return comparisons.competitor_share_shift(_tables(spark, source_dir).market_units)
+
+
+def revenue_change_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in net revenue on a year earlier by volume, price and deductions, from stored quarters."""
+    quarters = comparisons.quarterly_revenue(build.components(_tables(spark, source_dir)))
+    path = f"{job_dir(spark, source_dir, 'revenue_change_bridge')}/quarters"
+    return comparisons.revenue_change_bridge(store(quarters, path))
+
+
+def match_reported_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which team's definition of net revenue the finance ledger follows, per brand."""
+    t = _tables(spark, source_dir)
+    ledger = _ledger(spark, source_dir).select(
+        "brand_id", "country_id", F.col("gl_month").alias("sale_month"), F.col("gl_net_revenue").alias("reported")
+    )
+    return comparisons.match_reported_figures(build.with_event_period(build.components(t), t), ledger, RECONCILE_TOLERANCE)
+
+
 # Accounting rules --------------------------------------------------------------
 
 
