@@ -9,6 +9,7 @@ Spark session comes from the launcher's configuration.
     python -m revgov refresh-chargebacks  --input DIR --store DIR --cutoff 2026-01-31T00:00:00
     python -m revgov stream-chargebacks   --input DIR --output DIR --checkpoint DIR
     python -m revgov stream-returns       --input DIR --output DIR --checkpoint DIR
+    python -m revgov stream-stock         --input DIR --output DIR --checkpoint DIR
     python -m revgov dashboard SCENARIO --store DIR [--brand NAME]... --output DIR
     python -m revgov metrics METRIC... --store DIR [--by DIMENSION]... [--grain month] [--where SQL] --output DIR
     python -m revgov query NAME --input DIR --output DIR   (writes the result as Parquet)
@@ -44,8 +45,8 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--input", required=True)
         p.add_argument("--store", required=True)
         p.add_argument("--cutoff", required=True, type=dt.datetime.fromisoformat)
-    for name in ("stream-chargebacks", "stream-returns"):
-        p = sub.add_parser(name, help="process newly landed files into running totals")
+    for name in ("stream-chargebacks", "stream-returns", "stream-stock"):
+        p = sub.add_parser(name, help="process newly landed files into running totals or stock balances")
         p.add_argument("--input", required=True)
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint", required=True)
@@ -89,6 +90,8 @@ def main(argv: list[str] | None = None) -> int:
         streaming.stream_chargebacks_by_receipt_month(spark, args.input, args.output, args.checkpoint)
     elif args.command == "stream-returns":
         streaming.stream_returns_by_return_month(spark, args.input, args.output, args.checkpoint)
+    elif args.command == "stream-stock":
+        streaming.stream_stock_balances(spark, args.input, args.output, args.checkpoint)
     elif args.command == "dashboard":
         page = Marts(spark, args.store).page(args.scenario, args.brand)
         for panel, rows in page._asdict().items():

@@ -117,13 +117,41 @@ def inventory_rollforward(sellthrough: DataFrame) -> DataFrame:
     month, however many movement rows the feed has. Closing stock is the
     running total of shipped - sold and may go negative.
     """
-    monthly = sellthrough.groupBy("brand_id", "country_id", "month").agg(
+    return _rolled(_monthly_movements(sellthrough))
+
+
+def balances_after(balances: DataFrame, late: DataFrame) -> DataFrame:
+    """Month-end balances after further movements, from the earliest month that these change.
+
+    ``balances`` are rows of :func:`inventory_rollforward`, ``late`` movements that they
+    don't hold yet. Earlier months stay as they are, so they are not in the result; only
+    the last balance before it is read of each brand and country. Movements without a
+    month come before all others.
+    """
+    moved = _monthly_movements(late)
+    at = F.coalesce("month", F.lit("0001-01-01").cast("date"))
+    first = F.lit(moved.agg(F.min(at).cast("string")).first()[0]).cast("date")
+    later = balances.where(at >= first).select(moved.columns).unionByName(moved).groupBy("brand_id", "country_id", "month")
+    later = later.agg(F.sum("shipped").alias("shipped"), F.sum("sold").alias("sold"))
+    before = balances.where(at < first).groupBy("brand_id", "country_id").agg(F.max_by("closing_units", at).alias("shipped"))
+    # What was in stock counts as shipped in before the first month.
+    before = before.withColumns({"month": F.lit(None).cast("date"), "sold": F.lit(0).cast("bigint"), "_later": F.lit(False)})
+    rows = later.withColumn("_later", F.lit(True)).unionByName(before)
+    return _rolled(rows, "_later").where("_later").drop("_later")
+
+
+def _monthly_movements(sellthrough: DataFrame) -> DataFrame:
+    return sellthrough.groupBy("brand_id", "country_id", "month").agg(
         z(F.sum("units_shipped_to_distributor")).cast("bigint").alias("shipped"),
         z(F.sum("units_sold_to_pharmacy")).cast("bigint").alias("sold"),
     )
+
+
+def _rolled(monthly: DataFrame, *order: str) -> DataFrame:
+    """Opening, available and closing stock of each month; ``order`` comes before the month and is kept."""
     running = (
         Window.partitionBy("brand_id", "country_id")
-        .orderBy(F.asc_nulls_first("month"))
+        .orderBy(*order, F.asc_nulls_first("month"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     closing = F.sum(F.col("shipped") - F.col("sold")).over(running)
@@ -138,6 +166,7 @@ def inventory_rollforward(sellthrough: DataFrame) -> DataFrame:
         opening.alias("opening_units"),
         (opening + F.col("shipped")).alias("available_units"),
         "closing_units",
+        *order,
     )
 
 

@@ -703,3 +703,9 @@ def stream_returns_by_return_month(spark: SparkSession, source_dir: str) -> Data
     """Stream the returns table into totals per return month; read them back."""
     root = job_dir(spark, source_dir, "stream_returns_by_return_month", fresh=True)
     return streaming.stream_returns_by_return_month(spark, source_dir, f"{root}/totals", f"{root}/checkpoint")
+
+
+def stream_stock_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream distributor movements into month-end stock balances; read them back."""
+    root = job_dir(spark, source_dir, "stream_stock_balances", fresh=True)
+    return streaming.stream_stock_balances(spark, source_dir, f"{root}/balances", f"{root}/checkpoint")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,14 +84,18 @@ def _merge_changed_groups(table: PartitionedTable, keys: list[str], run_id: str)
     return merge
 
 
-def run_totals(totals: DataFrame, table: PartitionedTable, keys: list[str], checkpoint_path: str, query_name: str) -> None:
+def run_name(checkpoint_path: str) -> str:
+    """Tells the batches of streams with different checkpoints apart."""
+    return hashlib.sha1(checkpoint_path.encode()).hexdigest()[:16]
+
+
+def run_batches(rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_path: str, query_name: str) -> None:
     """Process everything available now, then stop; resumable from the checkpoint."""
-    run_id = hashlib.sha1(checkpoint_path.encode()).hexdigest()[:16]
     query = (
-        totals.writeStream.queryName(query_name)
+        rows.writeStream.queryName(query_name)
         .option("checkpointLocation", checkpoint_path)
         .outputMode("update")
-        .foreachBatch(_merge_changed_groups(table, keys, run_id))
+        .foreachBatch(sink)
         .trigger(availableNow=True)
         .start()
     )
@@ -99,6 +104,11 @@ def run_totals(totals: DataFrame, table: PartitionedTable, keys: list[str], chec
         raise RuntimeError(f"stream {query_name} failed: {query.exception()}")
 
 
+def run_totals(totals: DataFrame, table: PartitionedTable, keys: list[str], checkpoint_path: str, query_name: str) -> None:
+    """Merge the totals that new rows change into ``table``."""
+    run_batches(totals, _merge_changed_groups(table, keys, run_name(checkpoint_path)), checkpoint_path, query_name)
+
+
 CHARGEBACK_TOTALS_SCHEMA = T.StructType([
     T.StructField("brand_id", T.StringType()),
     T.StructField("country_id", T.StringType()),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 import pytest
 
+from revgov.operators.accounting import inventory_rollforward
 from revgov.operators.aggregates import chargebacks_by_receipt_month, returns_by_return_month
 from revgov.sources.partitioned import PartitionedTable
 from revgov.sources.tables import scan_raw_table, table_path
-from revgov.streaming import stream_chargebacks_by_receipt_month, stream_returns_by_return_month
+from revgov.streaming import stream_chargebacks_by_receipt_month, stream_returns_by_return_month, stream_stock_balances
 
 
 def rows(df):
@@ -90,3 +91,33 @@ def test_stream_restart_after_a_failed_batch(spark, scratch, monkeypatch, stop_i
     monkeypatch.undo()
     got = stream_returns_by_return_month(spark, source, out, ckpt)
     assert rows(got) == rows(returns_by_return_month(returns))
+
+
+def test_late_movements_change_only_later_months(spark, scratch, monkeypatch):
+    name = "raw_distributor_sellthrough"
+    movements = scan_raw_table(spark, table_path(data_dir("odd"), name), name)
+    source, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    # Late: some movements of summer 2024, and all from 2025 on.
+    is_late = (F.col("month") >= "2025-01-01") | ((F.col("month") >= "2024-06-01") & F.col("sale_id").rlike("[05]$|A"))
+    late = F.coalesce(is_late, F.lit(False))
+    land(movements.where(~late), source, name)
+    got = stream_stock_balances(spark, source, out, ckpt)
+    assert rows(got) == rows(inventory_rollforward(movements.where(~late)))
+    early_files = sorted(set(got.where(F.col("month") < "2024-06-01").select(F.input_file_name()).toPandas().iloc[:, 0]))
+    assert early_files
+
+    # The job stops after it has stored the late movements, before the stream notes that.
+    land(movements.where(late), source, name)
+    publish = PartitionedTable.publish
+
+    def stop(self):
+        publish(self)
+        raise Stop()
+
+    monkeypatch.setattr(PartitionedTable, "publish", stop)
+    with pytest.raises(Exception):
+        stream_stock_balances(spark, source, out, ckpt)
+    monkeypatch.undo()
+    got = stream_stock_balances(spark, source, out, ckpt)
+    assert rows(got) == rows(inventory_rollforward(movements))
+    assert early_files == sorted(set(got.where(F.col("month") < "2024-06-01").select(F.input_file_name()).toPandas().iloc[:, 0]))
