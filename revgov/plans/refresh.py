@@ -85,9 +85,13 @@ def _run(
 
 
 def _months_holding(current: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """All stored rows of the months that hold at least one affected key."""
-    months = current.join(keys, on, "left_semi").select("sale_month").distinct()
-    return current.join(broadcast_if_small(months), "sale_month", "left_semi")
+    """All stored rows of the months that hold at least one affected key.
+
+    The months are found once and named in the filter, so other months' partitions are
+    not read. There are as many as calendar months with sales, however much data there is.
+    """
+    months = current.join(keys, on, "left_semi").select("sale_month").distinct().collect()
+    return current.where(F.col("sale_month").isin([row[0] for row in months]))
 
 
 def refresh_fact_late_returns(spark: SparkSession, source_dir: str, store_dir: str, cutoff: dt.datetime) -> DataFrame:

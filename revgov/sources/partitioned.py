@@ -63,7 +63,10 @@ class PartitionedTable:
         if staged and staged[0] == token:
             return
         slot = "b" if staged and staged[1] == "a" else "a"
-        compute().select([f.name for f in self.schema]).write.mode("overwrite").partitionBy(
+        # Rows of a partition are put together first, or every task would write a file for each;
+        # Spark splits those that are too large for one task.
+        rows = compute().select([f.name for f in self.schema]).hint("rebalance", self.partition_column)
+        rows.write.mode("overwrite").partitionBy(
             self.partition_column
         ).parquet(f"{self.path}/_staging/{slot}")
         marker = self.spark.createDataFrame([(token, slot)], _MARKER_SCHEMA)

@@ -40,6 +40,9 @@ def test_fact_refresh_matches_full_build_at_each_cutoff(spark, scratch):
     for cutoff in CUTOFFS:
         got = refresh.refresh_fact_late_returns(spark, data_dir("odd"), scratch, cutoff)
         assert rows(got) == expected_fact(spark, cutoff)
+    # Each month of this small table is one file, however many tasks made its rows.
+    files = got.select("sale_month", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("sale_month").count().where("count > 1").count() == 0
 
 
 @pytest.mark.parametrize("stop_at", ["replace", "commit"])
