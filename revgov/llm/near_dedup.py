@@ -149,18 +149,21 @@ def _clusters(distinct: DataFrame, bands: int, percent: int) -> DataFrame:
     near = None
     for level in range(LEVELS):
         buckets = keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").select("key", "head")
-        met = stored(keyed.join(buckets, "key").where("node > head"), "met")
-        ties = met.select("node", "head").distinct().join(marks, "node")
+        # A document is one row with all its tables, so joins don't repeat it for each of them.
+        met = keyed.join(buckets, "key").where("node > head")
+        met = stored(met.groupBy("node").agg(F.collect_list(F.struct("head", "key", "number")).alias("tables")), "met")
+        ties = met.join(marks, "node").select("node", "minhashes", F.explode(F.array_distinct("tables.head")).alias("head"))
         ties = ties.join(marks.select(F.col("node").alias("head"), F.col("minhashes").alias("others")), "head")
         ties = stored(ties.select("node", "head", "minhashes", "others").mapInArrow(alike, "node long, head long, same double"), "ties")
         last = level == LEVELS - 1
         close = ties.where(F.lit(last) | (F.col("same") >= TIED)).select(F.col("node").alias("a"), F.col("head").alias("b"))
         near = close if near is None else near.unionByName(close)
-        unlike = ties.where(F.col("same") < SETTLED).select("node", "head")
+        unlike = ties.where(F.col("same") < SETTLED).groupBy("node").agg(F.collect_list("head").alias("unlike"))
         if last or unlike.isEmpty():
             break
-        again = met.join(unlike, ["node", "head"]).select("node", "key", "number")
+        again = met.join(unlike, "node").select("node", F.filter("tables", lambda t: F.array_contains("unlike", t["head"])).alias("tables"))
         again = again.join(marks.select("node", F.substring("minhashes", 8 * (width + level * bands) + 1, 8 * bands).alias("more")), "node")
+        again = again.select("node", "more", F.inline("tables")).select("node", "key", "number", "more")
         keyed = stored(again.mapInArrow(_divider(level, bands), "key long, number short, node long"), "keyed")
     return components(near).withColumnRenamed("component", "cluster")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from revgov.llm import near_dedup
 from revgov.llm.near_dedup import BAND, LEVELS, MISS, _clusters, _divider, _signer, near_duplicates, size_groups
 
 
@@ -89,3 +90,20 @@ def test_like_pages_without_links_make_few_rows(spark):
     frame = words(200)
     docs = spark.createDataFrame([(k, frame + " " + words(100)) for k in range(600)], "doc_id long, text string")
     assert near_duplicates(docs).where("kept").count() == 600
+
+
+def test_a_document_is_joined_once_however_many_buckets_it_shares(spark, monkeypatch):
+    """Made-up copies of one notice, each with a few words of its own, meet in most tables."""
+    met, real = [], near_dedup.stored
+
+    def noted(df, name):
+        result = real(df, name)
+        if name == "met":
+            met.append(result)
+        return result
+
+    monkeypatch.setattr(near_dedup, "stored", noted)
+    notice = " ".join(f"w{k}" for k in range(300))
+    docs = spark.createDataFrame([(k, f"{notice} signed {k}") for k in range(30)], "doc_id long, text string")
+    assert near_duplicates(docs).where("kept").count() == 1
+    assert met[0].count() == met[0].select("node").distinct().count() == 29
