@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from revgov.operators.publishing import metric_rollups
 from revgov.plans import build, jobs
 from revgov.sources.tables import RawTables
 
@@ -68,6 +69,14 @@ def test_returns_are_aggregated_before_the_shuffle(spark, large_input_planning):
     assert "partial_sum(return_value" in plan
 
 
+def test_rollups_sum_all_periods_of_a_product_in_place(spark, large_input_planning):
+    plan = plan_text(metric_rollups(build.fact(RawTables(spark, data_dir("sf0.001")))))
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)
+    # Rows are copied for each country and grain after the last shuffle.
+    assert any(re.fullmatch(r"dimension#\d+, dimension_value#\d+", keys) for keys in shuffles)
+    assert not any("grain" in keys or "metric_time" in keys for keys in shuffles)
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_text(build.fact(RawTables(spark, data_dir("sf0.001"))))
     assert "ReadSchema: struct<sale_id:string,units_sold_to_pharmacy:bigint>" in plan
