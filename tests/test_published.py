@@ -69,6 +69,21 @@ def test_divergence_from_a_stored_fact_equals_pairing_all_rows(spark, marts):
     assert counts.where("sale_id is not null and sale_repeats <> (count > 1)").isEmpty()
 
 
+def test_divergence_figures_are_derived_after_rows_are_dealt_to_files(spark, scratch, monkeypatch):
+    dealt, real = [], build.store_by_brand
+
+    def noted(df, *args, **options):
+        dealt.append(df.columns)
+        return real(df, *args, **options)
+
+    monkeypatch.setattr(build, "store_by_brand", noted)
+    t = RawTables(spark, write_tables(spark, f"{scratch}/in", worked_example()))
+    report = build.store_reports(t, f"{scratch}/out")["reports/rpt_metric_divergence"]
+    figures = {c for c in report.columns if c[:2] in ("s1", "s2", "s3", "s4", "s5")}
+    assert len(figures) == 18 and not figures & set(dealt[-1])
+    assert rows(report) == rows(build.divergence_report(build.fact(t), t))
+
+
 def test_a_frequent_sale_is_stored_in_several_files(spark, scratch):
     tables = copy.deepcopy(worked_example())
     # Made-up resent files: one sale arrives 400 times.
