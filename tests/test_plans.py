@@ -77,6 +77,13 @@ def test_rollups_sum_all_periods_of_a_product_in_place(spark, large_input_planni
     assert not any("grain" in keys or "metric_time" in keys for keys in shuffles)
 
 
+def test_rollups_take_the_months_of_countries_as_they_are(spark, large_input_planning):
+    plan = plan_text(metric_rollups(build.fact(RawTables(spark, data_dir("sf0.001")))))
+    copies = re.findall(r"Arguments: explode\(.*\), ", plan)
+    # One copy for each product level, then one for each other country and grain combination.
+    assert sorted({text.count("by_country") for text in copies}) == [0, 5]
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_text(build.fact(RawTables(spark, data_dir("sf0.001"))))
     assert "ReadSchema: struct<sale_id:string,units_sold_to_pharmacy:bigint>" in plan

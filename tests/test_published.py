@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tables import d, worked_example, write_tables
 
 from revgov.functions import GRAINS
+from revgov.operators.aggregates import market_class_totals, market_sub_class_totals
 from revgov.operators.metrics import METRICS, query_metrics
 from revgov.operators.publishing import metrics_from_rollups
 from revgov.operators.reports import filter_brands
@@ -128,3 +129,11 @@ def test_other_requests_are_answered_from_the_stored_fact(marts):
         assert rows(got) == rows(query_metrics(marts.fact, ["net_revenue"], group_by, "year", where))
     with pytest.raises(ValueError):
         marts.metrics(["no such metric"])
+
+
+def test_market_totals_are_taken_from_few_stored_rows(spark, marts):
+    panel = RawTables(spark, data_dir("odd")).market_units
+    stored = spark.read.parquet(f"{marts.version.folder}/work/market_units")
+    assert stored.count() < panel.count()
+    for totals in (market_sub_class_totals, market_class_totals):
+        assert rows(totals(stored)) == rows(totals(panel))
