@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from revgov.operators.divergence import metric_divergence
 from revgov.operators.publishing import metric_rollups
 from revgov.plans import build, jobs
 from revgov.sources.tables import RawTables
@@ -84,6 +85,17 @@ def test_rollups_take_the_months_of_countries_as_they_are(spark, large_input_pla
     assert sorted({text.count("by_country") for text in copies}) == [0, 5]
 
 
+def test_divergence_figures_stay_small_enough_to_be_compiled(spark, large_input_planning, scratch):
+    t = RawTables(spark, data_dir("sf0.001"))
+    build.divergence_rows(build.fact(t), t).write.parquet(f"{scratch}/rows")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        metric_divergence(spark.read.parquet(f"{scratch}/rows")).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_text(build.fact(RawTables(spark, data_dir("sf0.001"))))
     assert "ReadSchema: struct<sale_id:string,units_sold_to_pharmacy:bigint>" in plan
